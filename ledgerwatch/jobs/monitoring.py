@@ -11,7 +11,6 @@ from ledgerwatch.functions.times import at, stamp
 from ledgerwatch.operators import alerts, anomalies, dashboard, rules, task_history
 from ledgerwatch.scaling.actions import run_together
 from ledgerwatch.storage.exports import export_json, read_export
-from ledgerwatch.storage.scratch import cached
 from ledgerwatch.storage.warehouse import Warehouse
 
 
@@ -32,8 +31,8 @@ def check_rules(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 def export_alerts(warehouse: Warehouse, as_of: datetime) -> str | None:
     """Write the last hour's alerts as JSON and return the path, or ``None`` if there are none."""
-    with cached(alerts.for_export(warehouse.alert_log.read_recent(as_of, 1), as_of)) as rows:
-        return export_json(rows, warehouse.output_folder("alerts"), f"alerts_{stamp(as_of)}")
+    rows = alerts.for_export(warehouse.alert_log.read_recent(as_of, 1), as_of)
+    return export_json(rows, warehouse.output_folder("alerts"), f"alerts_{stamp(as_of)}")
 
 
 def read_alert_export(spark: SparkSession, path: str | None) -> DataFrame:
@@ -45,8 +44,8 @@ def read_alert_export(spark: SparkSession, path: str | None) -> DataFrame:
 def report_anomalies(warehouse: Warehouse, as_of: datetime) -> str | None:
     """Write the last month's anomalies as JSON and return the path, or ``None`` without any."""
     recent = warehouse.transactions.read_recent(as_of, anomalies.LOOKBACK_DAYS)
-    with cached(anomalies.all_anomalies(recent, as_of)) as rows:
-        return export_json(rows, warehouse.output_folder("anomalies"), f"anomalies_{stamp(as_of)}")
+    rows = anomalies.all_anomalies(recent, as_of)
+    return export_json(rows, warehouse.output_folder("anomalies"), f"anomalies_{stamp(as_of)}")
 
 
 def log_failures(warehouse: Warehouse, runs: DataFrame, as_of: datetime) -> None:

@@ -40,11 +40,13 @@ def to_table_rows(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     return rows.withColumns(cleaned).withColumnRenamed("transaction_id", "tx_id")
 
 
-def newer_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """For each key the row of the later pull; the batch wins ties and beats rows of no pull."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        batch.withColumn("is_new", F.lit(True))
+def not_superseded(rows: DataFrame, merge_log: DataFrame) -> DataFrame:
+    """The rows for whose key no later record has been merged. ``is_news`` if not even this one."""
+    merged = merge_log.groupBy(*KEY).agg(F.max(F.struct(*WRITE_ORDER)).alias("merged"))
+    own, unseen = F.struct(*WRITE_ORDER), F.col("merged").isNull()
+    return (
+        rows.join(merged, list(KEY), "left")
+        .where(unseen | (own >= F.col("merged")))
+        .withColumn("is_news", unseen | (own > F.col("merged")))
+        .drop("merged")
     )
-    values = [name for name in batch.columns if name not in KEY]
-    winner = F.max_by(F.struct(*values), F.struct(*WRITE_ORDER, "is_new"))
-    return both.groupBy(*KEY).agg(winner.alias("winner")).select(*KEY, "winner.*")

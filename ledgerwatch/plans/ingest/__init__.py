@@ -11,7 +11,6 @@ from ledgerwatch.functions.amounts import parse_decimal
 from ledgerwatch.functions.times import stamp
 from ledgerwatch.jobs import archive, cycle, load, setup
 from ledgerwatch.operators import load_checks, normalize, pulls, record_details
-from ledgerwatch.operators.merge import WRITE_ORDER
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import read_pulls, read_table
 from ledgerwatch.sources.watchlist import read_watchlist
@@ -111,7 +110,7 @@ def upsert_transactions(
     warehouse = Warehouse.temporary(spark)
     setup.seed(warehouse, transactions=read_table(spark, data_dir, "wallet_transactions"))
     load.load_structured(warehouse, read_table(spark, data_dir, "structured_records"), stamp(as_of))
-    return warehouse.transactions.read().drop(*WRITE_ORDER)
+    return warehouse.transactions.read()
 
 
 def load_with_raw_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.jobs import setup
-from ledgerwatch.operators.merge import WRITE_ORDER
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import read_table, stream_pulls, stream_table
 from ledgerwatch.sources.watchlist import read_watchlist
@@ -23,7 +22,7 @@ def etl_service(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: read_watchlist(spark, f"{data_dir}/watched_wallets.parquet"),
         every=None,
     )
-    return stream.finish().drop(*WRITE_ORDER)
+    return stream.finish()
 
 
 def stream_deduplicate_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,9 @@ TRANSACTIONS = f"""
     token string, amount {AMOUNT}, observed_wallet string
 """
 
-# A stored row remembers the record that wrote it, so that an older pull can't undo a newer one.
-STORED_TRANSACTIONS = f"{TRANSACTIONS}, pulled_at timestamp_ntz, record_pos int"
+TRANSACTIONS_WITH_RAW = f"{TRANSACTIONS}, raw variant"
 
-STORED_TRANSACTIONS_WITH_RAW = f"{STORED_TRANSACTIONS}, raw variant"
+MERGE_LOG = "tx_id string, observed_wallet string, pulled_at timestamp_ntz, record_pos int"
 
 QUARANTINE = "file_name string, record_pos int, stage string, reason string, raw_text string"
 

@@ -1,10 +1,11 @@
 """JSON exports for other systems: one folder of JSON Lines files for each run."""
 
-import uuid
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerwatch.storage.files import Location
+from ledgerwatch.storage.files import Location, WorkFolder
 from ledgerwatch.storage.table import no_rows
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
@@ -16,13 +17,17 @@ def export_json(rows: DataFrame, folder: str, name: str) -> str | None:
     The export appears whole or not at all. Others may have read it by the time a run is repeated,
     so an existing export stays as it is.
     """
-    parent = Location(rows.sparkSession, folder)
-    target = parent / name
-    if not target.exists():
-        if rows.isEmpty():
+    spark = rows.sparkSession
+    target = Location(spark, f"{folder}/{name}")
+    if target.exists():
+        return str(target)
+    # Counting while writing a draft spares computing the rows twice, once just to see if any exist.
+    with WorkFolder(spark, posixpath.dirname(folder.rstrip("/")) or ".") as work:
+        draft, written = work / name, Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.options(**JSON_OPTIONS).json(str(draft))
+        if not written.get["rows"]:
             return None
-        draft = parent / f"_draft-{uuid.uuid4().hex}"
-        rows.write.options(**JSON_OPTIONS).json(str(draft))
         draft.publish_as(target)
     return str(target)
 

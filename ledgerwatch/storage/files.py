@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -43,12 +45,25 @@ class Location:
 
     def publish_as(self, target: "Location") -> None:
         """Give finished work its final name in one step. An existing target is an error."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
-    def create_until_exit(self) -> None:
-        """Make this folder and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self} exists already")
+
+class WorkFolder(Location):
+    """A folder that this run makes for itself, and the only kind that the library ever removes.
+
+    It goes at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/ledgerwatch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> "WorkFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

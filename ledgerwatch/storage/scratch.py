@@ -1,14 +1,13 @@
 """Intermediate results that outlive the loss of any executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.storage.files import Location
+from ledgerwatch.storage.files import WorkFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,43 +25,49 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/ledgerwatch-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return str(folder)
+def scratch_folder(spark: SparkSession) -> WorkFolder:
+    """A new, empty folder in the shared folder."""
+    return WorkFolder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table.
+    """Compute ``rows`` once, into a table that lasts as long as the application, and return it.
 
     This cuts the lineage. Unlike ``checkpoint()`` it also gives Spark the true size of the rows,
     whereas the estimates that a checkpoint inherits multiply with every join of a loop.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return materialize_with(rows)[0]
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:
-    """Like ``materialize``, and take one figure from the rows while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("figure")))
-    return stored, observation.get["figure"]
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized rows, followed by aggregates that are taken while they are written."""
+    return _store(rows, scratch_folder(rows.sparkSession), aggregates)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows."""
+    """The materialized rows and their number."""
     return materialize_with(rows, F.count("*"))
 
 
+@contextmanager
+def staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
+    """``materialize_with`` for the length of a block, so that a service leaves nothing behind."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _store(rows, folder, aggregates)
+
+
+def _store(rows: DataFrame, folder: WorkFolder, aggregates: Sequence[Column]) -> tuple:
+    observation = Observation()
+    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
+    path = f"{folder}/rows"
+    (rows.observe(observation, *named) if named else rows).write.parquet(path)
+    figures = observation.get.values() if named else ()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), *figures
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in a block. Lost blocks are recomputed from their lineage."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

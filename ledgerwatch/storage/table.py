@@ -8,6 +8,7 @@ at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from datetime import date, datetime
 from typing import NamedTuple
@@ -19,12 +20,15 @@ from pyspark.sql.types import StructType
 from ledgerwatch.functions.times import as_utc
 from ledgerwatch.storage.files import Location
 
+# A day that has been appended to this often is worth rewriting as a whole.
+MAX_PARTS_PER_DAY = 16
+
 
 class Part(NamedTuple):
     """A folder of Parquet files, the day that its rows belong to and the run that wrote it."""
 
     folder: str
-    day: str | None
+    day: str
     run: str | None
 
 
@@ -40,7 +44,8 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self.day_column = day_column
 
     def exists(self) -> bool:
@@ -51,8 +56,11 @@ class Table:
         if not self.exists():
             self._publish(1, [])
 
+    def has_files(self) -> bool:
+        return bool(self._current()[1])
+
     def is_empty(self) -> bool:
-        return not self._current()[1] or self.read().isEmpty()
+        return not self.has_files() or self.read().isEmpty()
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given ISO dates."""
@@ -67,6 +75,11 @@ class Table:
             [part for part in parts if 0 <= (today - date.fromisoformat(part.day)).days <= days]
         )
 
+    def read_since(self, first_day: date) -> DataFrame:
+        """The rows of a date and of all later ones."""
+        _, parts = self._current()
+        return self._scan([part for part in parts if date.fromisoformat(part.day) >= first_day])
+
     def read_run(self, run: str) -> DataFrame:
         """The rows that ``run`` wrote."""
         return self._scan([part for part in self._current()[1] if part.run == run])
@@ -74,16 +87,24 @@ class Table:
     def has_run(self, run: str) -> bool:
         return any(part.run == run for part in self._current()[1])
 
-    def days_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that ``rows`` belong in; ``None`` for a table without partitions."""
-        if not self.day_column:
-            return None
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+    @property
+    def day(self) -> Column:
+        """A row's partition: its ISO date, or empty text in a table that has only one."""
+        return F.col(self.day_column).cast("date").cast("string") if self.day_column else F.lit("")
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return {day for (day,) in rows.select(self.day).distinct().collect()}
 
-    def append(self, rows: DataFrame, run: str) -> None:
-        """Add the rows of a run. A run that was added before is not added again."""
+    def fragmented_days(self) -> set[str]:
+        """The partitions that many appends have left in many small pieces."""
+        pieces = Counter(part.day for part in self._current()[1])
+        return {day for day, count in pieces.items() if count >= MAX_PARTS_PER_DAY}
+
+    def append(self, rows: DataFrame, run: str | None = None) -> None:
+        """Add rows. Those of a named ``run`` that was added before are not added again."""
         version, parts = self._current()
-        if not any(part.run == run for part in parts):
+        if run is None or all(part.run != run for part in parts):
             self._publish(version + 1, parts + self._write(rows, run))
 
     def replace(
@@ -94,9 +115,6 @@ class Table:
         kept = [part for part in parts if days is not None and part.day not in days]
         self._publish(version + 1, kept + self._write(rows, run))
 
-    def _day(self) -> Column:
-        return F.col(self.day_column).cast("date").cast("string")
-
     def _scan(self, parts: list[Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
@@ -106,12 +124,12 @@ class Table:
     def _write(self, rows: DataFrame, run: str | None) -> list[Part]:
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.to(self.schema)
         if not self.day_column:
             rows.write.parquet(target)
-            return [Part(folder, None, run)]
+            return [Part(folder, "", run)]
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+        by_day = rows.withColumn("day", self.day).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(target)
         return [
             Part(f"{folder}/{name}", name.removeprefix("day="), run)

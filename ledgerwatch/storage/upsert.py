@@ -1,11 +1,14 @@
-"""Update rows of a stored table by key, rewriting only the days that change."""
+"""Update rows of a stored table by key, rewriting only the days in which a row changes."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
-from ledgerwatch.storage.scratch import cached
+from ledgerwatch.storage.scratch import staged
 from ledgerwatch.storage.table import Table
 
 
@@ -15,25 +18,52 @@ def upsert(
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     run: str | None = None,
+    batch_rows: int | None = None,
 ) -> None:
     """Insert the rows of ``batch``, or let them update the stored rows with the same keys.
 
+    New rows are appended, and rows that are stored already as they are cause no writing at all.
+
     ``combine(stored, batch)`` gets the stored rows of the batch's keys and returns the row to
     keep for each; without it the batch's row is kept. Name a ``run`` where combining twice would
-    differ from combining once. An empty batch changes nothing.
+    differ from combining once. Give ``batch_rows`` for a batch that is cheap to read again.
     """
-    table.create()
     if run and table.has_run(run):
         return
-    with cached(batch):
-        size = batch.count()
-        if not size:
+    if not table.has_files():
+        table.replace(combine(table.read(), batch) if combine else batch, run=run)
+        return
+    with ExitStack() as stack:
+        if batch_rows is None:
+            batch, batch_rows = stack.enter_context(staged(batch, F.count("*")))
+        if not batch_rows:
             return
-        batch_keys = broadcast_if_small(batch.select(*keys), size)
         # Unless the key fixes the day, an update may move a row, so every day has to be searched.
         searched = table.read(table.days_of(batch) if table.day_column in keys else None)
-        with cached(join_null_safe(searched, batch_keys, keys, "left_semi")) as matched:
-            days = table.days_of(batch.unionByName(matched, allowMissingColumns=True))
-            untouched = join_null_safe(table.read(days), batch_keys, keys, "left_anti")
-            updated = combine(matched, batch) if combine else batch
-            table.replace(untouched.unionByName(updated), days, run)
+        batch_keys = broadcast_if_small(batch.select(*keys), batch_rows)
+        stored = join_null_safe(searched, batch_keys, keys, "left_semi")
+        if combine:
+            (stored,) = stack.enter_context(staged(stored))
+            batch = combine(stored, batch)
+        changes, change_count, stale_days = stack.enter_context(
+            staged(_changes(table, stored, batch, keys), F.count("*"), F.collect_set("_old_day"))
+        )
+        if change_count:
+            days = set(stale_days) | table.fragmented_days()
+            changed_keys = broadcast_if_small(changes.select(*keys), change_count)
+            untouched = join_null_safe(table.read(days), changed_keys, keys, "left_anti")
+            table.replace(untouched.unionByName(changes.drop("_old_day")), days, run)
+
+
+def _changes(table: Table, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's new and changed rows, the latter with the day of the row that they replace."""
+    # Variants can't be compared, but their JSON text can.
+    content = F.struct(
+        *(
+            F.to_json(field.name) if isinstance(field.dataType, VariantType) else field.name
+            for field in table.schema
+        )
+    )
+    old = stored.select(*keys, content.alias("_old"), table.day.alias("_old_day"))
+    compared = join_null_safe(batch.select(table.schema.names), old, keys, "left")
+    return compared.where(~content.eqNullSafe(F.col("_old"))).drop("_old")

@@ -18,7 +18,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self.keep_raw = keep_raw
-        stored = schemas.STORED_TRANSACTIONS_WITH_RAW if keep_raw else schemas.STORED_TRANSACTIONS
+        stored = schemas.TRANSACTIONS_WITH_RAW if keep_raw else schemas.TRANSACTIONS
         self.transactions = self.table("transactions", stored, "timestamp_utc")
         self.alert_thresholds = self.table("alert_thresholds", schemas.ALERT_THRESHOLDS)
         self.alert_log = self.table("alert_log", schemas.ALERT_LOG, "alert_time")
@@ -27,6 +27,7 @@ class Warehouse:
             "wallet_metrics_hist", schemas.WALLET_METRICS_HISTORY, "snapshot_ts"
         )
         self.failure_log = self.table("failure_log", schemas.FAILURE_LOG)
+        self.merge_log = self.table("merge_log", schemas.MERGE_LOG, "pulled_at")
         self.quarantine = self.table("quarantine", schemas.QUARANTINE)
 
     @classmethod
