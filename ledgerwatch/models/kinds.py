@@ -75,16 +75,20 @@ def _predict_fold(wallets: DataFrame, fold: int, seed: int) -> DataFrame:
     held_out = wallets.where(F.col("fold") == fold)
     labelled = wallets.where((F.col("fold") != fold) & F.col("known_kind").isNotNull())
     names = list(_features())
-    stages = [
-        StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=names, outputCol="features"),
-        RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=seed),
-    ]
     examples = in_fixed_order(labelled.withColumnRenamed("known_kind", "kind"), ["ticket", *names])
     with cached(examples):
-        if not examples.count():
-            nothing = F.lit(None).cast("string")
-            return held_out.select("wallet", "known_kind", nothing.alias("predicted_kind"))
-        model = Pipeline(stages=stages).fit(examples)
-    kind = F.lit(model.stages[0].labels)[F.col("prediction").cast("int")]
+        # "keep" adds a class that no wallet has. Spark 4.1 can't ship a forest with exactly two
+        # classes to the executors once its session has used an Observation.
+        indexer = StringIndexer(
+            inputCol="kind", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
+        ).fit(examples)
+        kinds = F.lit(indexer.labels).cast("array<string>")
+        if len(indexer.labels) < 2:
+            return held_out.select("wallet", "known_kind", F.get(kinds, 0).alias("predicted_kind"))
+        stages = [
+            VectorAssembler(inputCols=names, outputCol="features"),
+            RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=seed),
+        ]
+        model = Pipeline(stages=stages).fit(indexer.transform(examples))
+    kind = kinds[F.col("prediction").cast("int")]
     return model.transform(held_out).select("wallet", "known_kind", kind.alias("predicted_kind"))

@@ -24,11 +24,13 @@ def behaviour(transactions: DataFrame) -> DataFrame:
 
 def segment_wallets(transactions: DataFrame, segments: int = 6, seed: int = 7) -> DataFrame:
     """Each wallet's ``behaviour`` and its segment, by k-means on the standardized figures."""
-    wallets, wallet_count = materialize_counted(behaviour(transactions))
-    if wallet_count < 2:
+    described = behaviour(transactions)
+    names = described.drop("observed_wallet").columns
+    wallets, vary = materialize_with(described, F.min(F.struct(names)) < F.max(F.struct(names)))
+    if not vary:
         return wallets.withColumn("segment", F.lit(0))
     stages = [
-        VectorAssembler(inputCols=wallets.drop("observed_wallet").columns, outputCol="figures"),
+        VectorAssembler(inputCols=names, outputCol="figures"),
         StandardScaler(inputCol="figures", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.02, seed=seed),
     ]

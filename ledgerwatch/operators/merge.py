@@ -35,8 +35,6 @@ def to_table_rows(records: DataFrame, keep_raw: bool = False) -> DataFrame:
     text = F.col("amount")
     cleaned = {name: F.nullif(name, F.lit("")) for name in ("from_address", "to_address", "token")}
     cleaned["amount"] = F.when(~is_zero_text(text), parse_decimal(text))
-    if keep_raw:
-        cleaned["raw"] = F.try_parse_json("raw")
     return rows.withColumns(cleaned).withColumnRenamed("transaction_id", "tx_id")
 
 

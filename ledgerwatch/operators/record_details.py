@@ -13,8 +13,12 @@ WHOLE_UNITS = "decimal(38,0)"
 
 
 def with_raw_fields(stored: DataFrame) -> DataFrame:
-    """Transactions stored with their original record, next to some fields of that record."""
-    return stored.select(
+    """Transactions stored with their original record, next to some fields of that record.
+
+    Originals are stored as text. Stored as variants they would be altered: Spark rounds integers
+    beyond 38 digits, and Parquet turns an integer into a decimal if its neighbours are decimals.
+    """
+    return stored.withColumn("raw", F.try_parse_json("raw")).select(
         "tx_id",
         "observed_wallet",
         "timestamp_utc",

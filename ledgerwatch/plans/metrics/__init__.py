@@ -10,7 +10,6 @@ from ledgerwatch.jobs import metrics as metrics_jobs
 from ledgerwatch.operators import merge, metrics
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import read_table
-from ledgerwatch.storage.scratch import materialize
 from ledgerwatch.storage.warehouse import Warehouse
 
 
@@ -51,9 +50,8 @@ def metrics_history_backfill(
 ) -> DataFrame:
     """Write the last 30 midnights' snapshots to the history, and return them with their growth."""
     transactions = read_table(spark, data_dir, "wallet_transactions")
-    snapshots = materialize(metrics.midnight_snapshots(transactions, as_of))
-    metrics_jobs.replace_snapshots(Warehouse.temporary(spark), snapshots)
-    return snapshots
+    warehouse = Warehouse.temporary(spark).attach(transactions=transactions)
+    return metrics_jobs.backfill_snapshots(warehouse, as_of)
 
 
 def wallet_metrics_7d(

@@ -17,8 +17,6 @@ TRANSACTIONS = f"""
     token string, amount {AMOUNT}, observed_wallet string
 """
 
-TRANSACTIONS_WITH_RAW = f"{TRANSACTIONS}, raw variant"
-
 MERGE_LOG = "tx_id string, observed_wallet string, pulled_at timestamp_ntz, record_pos int"
 
 QUARANTINE = "file_name string, record_pos int, stage string, reason string, raw_text string"

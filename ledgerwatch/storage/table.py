@@ -56,6 +56,11 @@ class Table:
         if not self.exists():
             self._publish(1, [])
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table was last written with."""
+        version, _ = self._current()
+        return list(self._describe(version)["columns"]) if version else []
+
     def has_files(self) -> bool:
         return bool(self._current()[1])
 
@@ -148,14 +153,16 @@ class Table:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if not version:
-            return 0, []
-        content = json.loads(self._version_file(version).read_text())
-        return version, [Part(*part) for part in content["parts"]]
+        parts = self._describe(version)["parts"] if version else []
+        return version, [Part(*part) for part in parts]
+
+    def _describe(self, version: int) -> dict:
+        return json.loads(self._version_file(version).read_text())
 
     def _publish(self, version: int, parts: list[Part]) -> None:
         draft = Location(self.spark, f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps({"schema": self.schema.simpleString(), "parts": parts}))
+        columns = {field.name: field.dataType.simpleString() for field in self.schema}
+        draft.write_text(json.dumps({"columns": columns, "parts": parts}))
         draft.publish_as(self._version_file(version))
 
 

@@ -5,7 +5,6 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
 from ledgerwatch.storage.scratch import staged
@@ -57,13 +56,7 @@ def upsert(
 
 def _changes(table: Table, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's new and changed rows, the latter with the day of the row that they replace."""
-    # Variants can't be compared, but their JSON text can.
-    content = F.struct(
-        *(
-            F.to_json(field.name) if isinstance(field.dataType, VariantType) else field.name
-            for field in table.schema
-        )
-    )
+    content = F.struct(*table.schema.names)
     old = stored.select(*keys, content.alias("_old"), table.day.alias("_old_day"))
     compared = join_null_safe(batch.select(table.schema.names), old, keys, "left")
     return compared.where(~content.eqNullSafe(F.col("_old"))).drop("_old")

@@ -11,15 +11,17 @@ from ledgerwatch.storage.table import ExternalTable, Table
 class Warehouse:
     """Everything that the jobs store, below one root folder.
 
-    With ``keep_raw`` the transactions table also holds each row's original record as a variant.
+    With ``keep_raw`` the transactions table also holds each row's original record as JSON text.
+    A table that has originals goes on keeping them, so that no later merge drops them.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_raw: bool = False):
         self.spark = spark
         self.root = str(root)
-        self.keep_raw = keep_raw
-        stored = schemas.TRANSACTIONS_WITH_RAW if keep_raw else schemas.TRANSACTIONS
-        self.transactions = self.table("transactions", stored, "timestamp_utc")
+        self.transactions = self.table("transactions", schemas.TRANSACTIONS, "timestamp_utc")
+        self.keep_raw = keep_raw or "raw" in self.transactions.stored_columns()
+        if self.keep_raw:
+            self.transactions.schema.add("raw", "string")
         self.alert_thresholds = self.table("alert_thresholds", schemas.ALERT_THRESHOLDS)
         self.alert_log = self.table("alert_log", schemas.ALERT_LOG, "alert_time")
         self.wallet_metrics = self.table("wallet_metrics", schemas.WALLET_METRICS)

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,10 +13,15 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.times import stamp
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import TABLES
 
 NOW = DEFAULT_AS_OF
+NOW_MILLIS = 1_743_444_000_000
+
+# Stands for a field that a record doesn't have at all.
+ABSENT = object()
 
 
 def data_dir(scale: str) -> str:
@@ -35,6 +42,58 @@ def transactions(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), schemas.TRANSACTIONS)
 
 
+def structured(tx_id, amount="1", pulled_at=NOW, position=0, time=NOW, wallet="A", token="USDT"):
+    """A structured record."""
+    return (tx_id, time, "A", "B", token, amount, wallet, pulled_at, position)
+
+
+def record(**fields) -> dict:
+    """A valid raw record, made up for the tests, with some fields changed or ``ABSENT``."""
+    valid = {
+        "hash": "t1",
+        "timestamp": NOW_MILLIS,
+        "ownerAddress": "A",
+        "toAddress": "B",
+        "amount": "1500000",
+        "tokenInfo": {"tokenAbbr": "coin", "tokenDecimal": 6},
+    }
+    return {name: value for name, value in (valid | fields).items() if value is not ABSENT}
+
+
+def pull(*records, wallet="A", time=NOW) -> tuple[str, str]:
+    """The name and text of a pull file."""
+    return f"{wallet}_{stamp(time)}.json", json.dumps(records, indent=2)
+
+
+def land(folder: Path, *pulls: tuple[str, str]) -> Path:
+    folder.mkdir(exist_ok=True)
+    for name, body in pulls:
+        (folder / name).write_text(body)
+    return folder
+
+
+def json_lines(folder: str) -> list[dict]:
+    """The rows of a JSON export, in the order of its files."""
+    files = sorted(Path(folder).glob("*.json"))
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
+    """Change Spark settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(sql: str, folder: str) -> list[tuple]:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
