@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,24 +16,39 @@ from ledgerwatch.jobs import archive, cycle, load, metrics, monitoring, setup
 from ledgerwatch.operators.task_history import health_check
 from ledgerwatch.plans.catalog import all_queries
 from ledgerwatch.session import build_session
-from ledgerwatch.sources.dataset import read_table
+from ledgerwatch.sources.dataset import read_table, stream_table
 from ledgerwatch.sources.landing import read_landing_folder, stream_landing_folder
 from ledgerwatch.sources.watchlist import read_watchlist
 from ledgerwatch.storage.exports import read_export
 from ledgerwatch.storage.warehouse import Warehouse
-from ledgerwatch.streaming import service
+from ledgerwatch.streaming import feeds, findings, rolling, service, totals
+from ledgerwatch.streaming.runner import Stream
 
 SHOWN_ROWS = 50
 
+# The tables that a stream can keep current, each with the input table that it follows.
+STREAMS = {
+    "transaction_feed": ("structured_records", feeds.start_transaction_feed),
+    "failure_feed": ("task_runs", feeds.start_failure_feed),
+    "alert_digest": ("alert_log", totals.start_alert_digest),
+    "daily_trend": ("wallet_transactions", totals.start_daily_trend),
+    "wallet_metrics": ("wallet_transactions", totals.start_wallet_metrics),
+    "current_breaches": ("wallet_transactions", rolling.start_rule_checks),
+    "current_bursts": ("wallet_transactions", rolling.start_burst_checks),
+    "first_transfers": ("wallet_transactions", findings.start_counterparty_checks),
+    "large_arrivals": ("wallet_transactions", findings.start_large_transaction_checks),
+}
+
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of pulled JSON files"},
     "--watchlist": {"required": True, "help": "watch list in YAML, CSV, JSON or Parquet"},
     "--data": {"required": True, "help": "folder of input tables in Parquet"},
     "--existing": {"help": "folder of input tables to take transactions, rules and alerts from"},
     "--records": {"required": True, "help": "folder of structured records in JSON"},
-    "--minutes": {"type": int, "default": service.POLLING_MINUTES, "help": "time between loads"},
-    "--once": {"action": "store_true", "help": "load what has landed, then end"},
+    "--minutes": {"type": int, "default": service.POLLING_MINUTES, "help": "time between batches"},
+    "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
     "--output": {"help": "new folder to write the result to in Parquet, instead of showing it"},
+    "table": {"choices": STREAMS, "help": "the table to keep current"},
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
 }
 
@@ -53,21 +69,29 @@ def _cycle(warehouse: Warehouse, args: Namespace) -> None:
     cycle.run_cycle(warehouse, pulls, read_watchlist(warehouse.spark, args.watchlist), _now(args))
 
 
+def _run_stream(start: Callable[..., Stream], args: Namespace) -> None:
+    if args.once:
+        start(every=None).finish()
+    else:
+        service.keep_running(lambda: start(every=f"{args.minutes} minutes"), args.minutes * 60)
+
+
 def _service(warehouse: Warehouse, args: Namespace) -> None:
     """Load new pulls at once and then on a schedule, carrying on after a stop or a failure."""
+    pulls = stream_landing_folder(warehouse.spark, args.landing)
+    watchlist = partial(read_watchlist, warehouse.spark, args.watchlist)
+    _run_stream(partial(service.start_loading, warehouse, pulls, watchlist), args)
 
-    def start():
-        return service.start_loading(
-            warehouse,
-            stream_landing_folder(warehouse.spark, args.landing),
-            lambda: read_watchlist(warehouse.spark, args.watchlist),
-            every=None if args.once else f"{args.minutes} minutes",
-        )
 
-    if args.once:
-        start().finish()
-    else:
-        service.keep_running(start, retry_seconds=args.minutes * 60)
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a table current from the files that arrive in an input table."""
+    source, start = STREAMS[args.table]
+    start = partial(start, warehouse, stream_table(warehouse.spark, args.data, source))
+    if args.table == "large_arrivals":
+        start = partial(start, cutoff=args.as_of)
+    elif args.table in ("current_breaches", "current_bursts"):
+        start = partial(start, clock=lambda: _now(args))
+    _run_stream(start, args)
 
 
 def _archive(warehouse: Warehouse, args: Namespace) -> None:
@@ -105,6 +129,12 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _unused_folders(warehouse: Warehouse, args: Namespace) -> None:
+    """Name the data folders that no table refers to, for a retention policy to remove."""
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 def _at_run_time(job: Callable[[Warehouse, datetime], object]) -> Callable:
     def command(warehouse: Warehouse, args: Namespace) -> None:
         job(warehouse, _now(args))
@@ -117,7 +147,9 @@ WAREHOUSE_COMMANDS = {
     "setup": (_setup, "--existing"),
     "cycle": (_cycle, "--landing", "--watchlist"),
     "service": (_service, "--landing", "--watchlist", "--minutes", "--once"),
+    "stream": (_stream, "table", "--data", "--minutes", "--once"),
     "archive": (_archive, "--landing", "--watchlist"),
+    "replay": (_at_run_time(archive.replay_archive),),
     "load": (_load, "--records"),
     "refresh-metrics": (_refresh_metrics,),
     "snapshot-metrics": (_at_run_time(metrics.append_snapshot),),
@@ -129,6 +161,7 @@ WAREHOUSE_COMMANDS = {
     "log-failures": (_log_failures, "--data"),
     "health-check": (_health_check, "--data", "--output"),
     "sql": (_sql, "statement", "--output"),
+    "unused-folders": (_unused_folders,),
 }
 
 

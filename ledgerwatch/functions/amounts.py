@@ -28,10 +28,10 @@ def parse_decimal(text: Column, decimal_type: str = AMOUNT) -> Column:
     return F.when(size < 1e-30, "0").when(size < 1e39, text).try_cast(decimal_type)
 
 
-def shift_point(text: Column, places: Column) -> Column:
-    """The exact text of ``text / 10^places``, in exponent form."""
+def shift_point(text: str, places: str) -> Column:
+    """The exact text of ``text / 10^places`` in exponent form, for columns of those names."""
     parts = F.split(F.translate(text, "e", "E"), "E")
-    exponent = F.coalesce(F.get(parts, 1).cast("double"), F.lit(0)) - places.cast("double")
+    exponent = F.zeroifnull(F.get(parts, 1).cast("double")) - F.col(places).cast("double")
     held = F.greatest(F.least(exponent, F.lit(LARGEST_EXPONENT)), F.lit(-LARGEST_EXPONENT))
     return F.concat(parts[0], F.lit("E"), held.cast("bigint").cast("string"))
 

@@ -22,6 +22,8 @@ def address_communities(transactions: DataFrame, sweeps: Sequence[int] = (4, 4,
     each community becomes one node of the next, much smaller level.
     """
     nodes, node_count, links = build_network(transactions)
+    if not node_count:
+        return _named(nodes, node_count)
     # Repeated transfers add less and less. Whole numbers keep sums, and so ties, reproducible.
     weight = F.round((F.log("weight") + 1) * 10).cast("bigint")
     edges, all_weight = materialize_with(
@@ -29,15 +31,18 @@ def address_communities(transactions: DataFrame, sweeps: Sequence[int] = (4, 4,
     )
     assigned = nodes
     for level, sweep_count in enumerate(sweeps):
-        members, member_count = _move_nodes(edges, all_weight or 1, level, sweep_count)
+        members, member_count = _move_nodes(edges, all_weight, level, sweep_count)
         moves = members.select("node", "community")
         assigned = lookup(assigned, moves, "node", ["address"], side_rows=member_count)
         assigned = assigned.select("address", F.col("community").alias("node"))
         if level + 1 < len(sweeps):
             merged = rename_ends(edges, moves, member_count).groupBy("source", "target")
             edges = materialize(merged.agg(F.sum("weight").alias("weight")))
+    return _named(materialize(assigned), node_count)
 
-    assigned = materialize(assigned)
+
+def _named(assigned: DataFrame, node_count: int) -> DataFrame:
+    """Replace the ``node`` that each address ended up in by its smallest address and its size."""
     communities = assigned.groupBy("node").agg(
         F.min("address").alias("community_id"), F.count("*").alias("community_size")
     )

@@ -27,6 +27,11 @@ def share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
+def settled(feature: Column) -> Column:
+    """A feature without nulls or the last digits, which vary with the order of a sum."""
+    return F.rint(F.zeroifnull(feature) * 1e6) / 1e6
+
+
 def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lay rows out by their keys alone, so that a seeded learner draws the same samples."""
     partitions = rows.sparkSession.sparkContext.defaultParallelism

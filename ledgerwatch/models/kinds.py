@@ -9,7 +9,14 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.models.features import in_fixed_order, is_at_night, is_incoming, log_amount, share
+from ledgerwatch.models.features import (
+    in_fixed_order,
+    is_at_night,
+    is_incoming,
+    log_amount,
+    settled,
+    share,
+)
 from ledgerwatch.operators.counterparties import counterparty
 from ledgerwatch.operators.metrics import MAIN_TOKEN
 from ledgerwatch.scaling.actions import run_together
@@ -52,8 +59,7 @@ def classify_wallets(
     others. So no prediction has seen its own label: a disagreement points to a doubtful entry in
     the list, and the accuracy that is logged is that on held-out wallets.
     """
-    # Rounded, so that the order in which doubles were summed can't change a tree.
-    figures = [F.round(F.zeroifnull(value), 6).alias(name) for name, value in _features().items()]
+    figures = [settled(value).alias(name) for name, value in _features().items()]
     # Dealt by what a wallet did, so that not even its fold depends on its address.
     ticket = F.bit_xor(F.xxhash64("tx_id", "timestamp_utc")).alias("ticket")
     wallets = materialize(

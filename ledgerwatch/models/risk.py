@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import at
-from ledgerwatch.models.features import in_fixed_order, is_incoming, log_amount
+from ledgerwatch.models.features import in_fixed_order, is_incoming, log_amount, settled
 from ledgerwatch.scaling.skew import lookup
 from ledgerwatch.storage.scratch import cached, materialize, materialize_counted, materialize_with
 
@@ -101,5 +101,4 @@ def _features(base_rate: float) -> dict[str, Column]:
         "both_sides_observed": F.col("observers").isNotNull().cast("int"),
         "token_risk": F.coalesce("token_risk", F.lit(base_rate)),
     }
-    # Rounded, so that the order in which doubles were summed can't change a tree.
-    return {name: F.round(F.zeroifnull(value), 6) for name, value in features.items()}
+    return {name: settled(value) for name, value in features.items()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.amounts import zero_if_null
 from ledgerwatch.functions.times import at, within
+from ledgerwatch.scaling.joins import join_null_safe
 
 LOOKBACK_DAYS = 30
 
@@ -52,8 +53,8 @@ def new_counterparties(
     remembered = F.col("timestamp_utc") <= at(as_of) if all_history else in_period
     firsts = first_transfers(as_transfers(transactions.where(remembered)))
     # Matching on the id as well keeps the recipients of a busy wallet spread over tasks.
-    further = firsts.join(opening_transfers(firsts), ["wallet", "transaction_id"], "left_anti")
-    return further.where(in_period).select(firsts.columns)
+    same_row = ["wallet", "transaction_id"]
+    return join_null_safe(firsts, opening_transfers(firsts), same_row, "left_anti").where(in_period)
 
 
 def top_counterparties(

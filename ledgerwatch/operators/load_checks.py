@@ -1,6 +1,6 @@
 """Checks on the loading itself: what was loaded, missed, seen late or overwritten."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import day_of, elapsed_seconds
@@ -62,6 +62,28 @@ def reconcile(records: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def disagreements(transactions: DataFrame) -> DataFrame:
+    """Transfers that different wallets store with different values, so one of them is stale."""
+
+    def varies(name: str) -> Column:
+        # Inside a struct, null is compared like any other value.
+        return F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+
+    return (
+        transactions.groupBy("tx_id")
+        .agg(
+            F.count("*").alias("wallets"),
+            F.concat_ws(",", *map(varies, VALUES)).alias("differing_columns"),
+        )
+        .where(F.col("differing_columns") != "")
+    )
+
+
+def row_count(transactions: DataFrame) -> DataFrame:
+    """The number of loaded rows. A transfer that two wallets store counts twice."""
+    return transactions.agg(F.count("*").alias("total_transactions"))
+
+
 def coverage_gaps(records: DataFrame) -> DataFrame:
     """Spans between two pulls of a wallet that neither covers.
 

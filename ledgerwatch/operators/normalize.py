@@ -56,7 +56,8 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     )
     return (
         extracted.withColumns({"units": _units(), "timestamp_utc": from_epoch_millis(epoch_ms)})
-        .withColumn("amount", evaluated_once(amounts.shift_point(units, F.col("decimals"))))
+        .withColumn("units", units)
+        .withColumn("amount", evaluated_once(amounts.shift_point("units", "decimals")))
         .withColumn("reason", evaluated_once(_first_fault()))
         .withColumn("stage", stage)
         .drop("epoch_ms", "decimals", "uses_contract_amount", "units")

@@ -14,9 +14,16 @@ from ledgerwatch.scaling.skew import KeySkew
 from ledgerwatch.schemas import AMOUNT
 from ledgerwatch.storage.scratch import materialize, materialize_counted
 
+# With two blocks to a day, even a period of one day always holds a whole block.
+BLOCKS_PER_DAY = 2
+BLOCK_SECONDS = 86400 // BLOCKS_PER_DAY
+
 # The order of events at one instant. A window includes both its ends, so rows leave it last.
 OPENS, ENTERS, LEAVES = 0, 1, 2
 
+# Bounds that are summed as doubles are widened by this share, to be on the safe side.
+ROUNDING_MARGIN = 1e-9
+
 
 def measured(amount: str = "amount") -> Column:
     """What a row of summed-up activity adds to the metric of its rule."""
@@ -80,9 +87,10 @@ def backtest(
 def crossings(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The instants at which a wallet's rolling count or volume rose above a threshold.
 
-    Daily totals rule out most days: a quiet wallet can't reach the threshold and a busy one
-    never falls below it. Each remaining day is replayed on its own from its opening value, adding
-    the rows that enter the window and taking off those that leave it.
+    Time is cut into half-day blocks, whose totals rule most of them out: a quiet wallet can't
+    reach the threshold and a busy one never falls below it. Each remaining block is replayed on its
+    own from its opening value, adding the rows that enter the window and taking off those that
+    leave it.
     """
 
     def replay(events: DataFrame, groups: Groups) -> DataFrame:
@@ -93,9 +101,11 @@ def crossings(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             metric_after=Running(F.sum, F.col("change")),
         )
 
-    undecided = _undecided_days(transactions, [rule for rule in rules if rule.days >= 0])
-    events, event_count = materialize_counted(_window_events(transactions, materialize(undecided)))
-    skew = KeySkew.measure(events, "wallet", "rule_name", "day", row_count=event_count)
+    block = F.floor(times.epoch_seconds("timestamp_utc") / BLOCK_SECONDS)
+    activity = as_activity(transactions).withColumn("block", block)
+    undecided = materialize(_undecided_blocks(activity, [rule for rule in rules if rule.days >= 0]))
+    events, event_count = materialize_counted(_window_events(activity, undecided))
+    skew = KeySkew.measure(events, "wallet", "rule_name", "block", row_count=event_count)
     rises = ~is_breach("metric_before") & is_breach("metric_after")
     return (
         skew.per_group(events, replay)
@@ -110,60 +120,75 @@ def crossings(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _undecided_days(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The days on which a wallet's metric may lie on both sides of a rule's threshold."""
-    by_day = Window.partitionBy("wallet").orderBy("day")
+def _undecided_blocks(activity: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The blocks in which a wallet's metric may lie on both sides of a rule's threshold.
+
+    The metric at the start of a block is what has ``entered`` the window less what has ``left``.
+    """
+    in_order = Window.partitionBy("wallet").orderBy("block")
+
+    def length(rule: Rule) -> int:
+        return rule.days * BLOCKS_PER_DAY
+
+    def exact_total(rule: Rule, newest: int) -> Column:
+        span = in_order.rangeBetween(Window.unboundedPreceding, -newest)
+        return zero_if_null(F.sum("tx_count" if rule.counts_rows else "amount").over(span))
 
-    def total(rule: Rule, volume: str, oldest: int, newest: int) -> Column:
+    def rough_total(rule: Rule, oldest: int, newest: int) -> Column:
+        """Spark adds up a sliding frame anew for each row, which is only cheap for doubles."""
         if oldest < newest:
-            return F.lit(0).cast(AMOUNT)
-        span = by_day.rangeBetween(-oldest, -newest)
-        return zero_if_null(F.sum("tx_count" if rule.counts_rows else volume).over(span))
+            return F.lit(0.0)
+        span = in_order.rangeBetween(-oldest, -newest)
+        return F.zeroifnull(F.sum("tx_count" if rule.counts_rows else "gains").over(span))
 
-    daily = (
-        as_activity(transactions)
-        .groupBy("wallet", F.unix_date(times.day_of("timestamp_utc")).alias("day"))
+    blocks = (
+        activity.groupBy("wallet", "block")
         .agg(*_activity_totals(), F.count_if(F.col("amount") < 0).alias("losses"))
-        .withColumn("has_losses", F.sum("losses").over(by_day) > 0)
+        .withColumn("gains", F.col("gains").cast("double"))
+        .withColumn("has_losses", F.sum("losses").over(in_order) > 0)
     )
     by_rule = for_each_rule(
-        daily,
+        blocks,
         rules,
-        opening=lambda rule: total(rule, "amount", rule.days, 1),
-        ceiling=lambda rule: total(rule, "gains", rule.days, 0),
-        floor=lambda rule: total(rule, "amount", rule.days - 1, 1),
+        entered=lambda rule: exact_total(rule, 1),
+        left=lambda rule: exact_total(rule, length(rule) + 1),
+        ceiling=lambda rule: rough_total(rule, length(rule), 0) * (1 + ROUNDING_MARGIN),
+        floor=lambda rule: rough_total(rule, length(rule) - 1, 1) * (1 - ROUNDING_MARGIN),
     )
-    # The days wholly inside the window are a floor only where nothing negative can undercut them.
-    stays_above = is_breach("floor") & (F.col("counts_rows") | ~F.col("has_losses"))
-    return by_rule.where(is_breach("ceiling") & ~stays_above).select(
-        "wallet", "day", "rule_name", "counts_rows", "days", "threshold", "opening"
+    # The blocks wholly inside the window are a floor only where nothing negative undercuts them.
+    threshold = F.col("threshold")
+    stays_above = (F.col("floor") > threshold) & (F.col("counts_rows") | ~F.col("has_losses"))
+    return by_rule.where((F.col("ceiling") > threshold) & ~stays_above).select(
+        "wallet", "block", "rule_name", "counts_rows", "days", "threshold", "entered", "left"
     )
 
 
-def _window_events(transactions: DataFrame, undecided: DataFrame) -> DataFrame:
-    """Each undecided day's opening value, and every change to its metric during that day."""
-    source_day = F.col("day") - F.col("age")
+def _window_events(activity: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Each undecided block's opening value, and every change to its metric within the block."""
+    enters = F.col("event") == ENTERS
     wanted = (
-        undecided.withColumn("event", F.explode(F.lit([ENTERS, LEAVES])))
-        .withColumn("age", F.when(F.col("event") == LEAVES, F.col("days")).otherwise(0))
-        .withColumn("source_day", source_day)
-    )
-    rows = transactions.select(
-        F.col("observed_wallet").alias("wallet"),
-        F.unix_date(times.day_of("timestamp_utc")).alias("source_day"),
-        "timestamp_utc",
-        "amount",
-        F.lit(1).alias("tx_count"),
+        undecided.drop("entered", "left")
+        .withColumn("event", F.explode(F.lit([ENTERS, LEAVES])))
+        .withColumn("age", F.when(enters, 0).otherwise(F.col("days")))
+        .withColumn("source_block", F.col("block") - F.col("age") * BLOCKS_PER_DAY)
     )
-    change = zero_if_null(measured())
-    group = ["wallet", "rule_name", "day", "threshold"]
+    rows = activity.withColumnRenamed("block", "source_block")
+    group = ["wallet", "rule_name", "block", "threshold"]
     changes = (
-        KeySkew.measure(rows, "wallet", "source_day")
+        KeySkew.measure(rows, "wallet", "source_block")
         .join(rows, wanted, ["timestamp_utc", "amount"])
-        .withColumn("moment", F.col("timestamp_utc") + times.interval(F.col("age")))
-        .groupBy(*group, "moment", "event")
-        .agg(F.sum(F.when(F.col("event") == ENTERS, change).otherwise(negated(change))))
+        .select(
+            *group,
+            (F.col("timestamp_utc") + times.interval(F.col("age"))).alias("moment"),
+            "event",
+            F.when(enters, measured()).otherwise(negated(measured())).alias("change"),
+        )
+    )
+    openings = undecided.select(
+        *group,
+        times.from_epoch_millis(F.col("block") * BLOCK_SECONDS * 1000).alias("moment"),
+        F.lit(OPENS).alias("event"),
+        F.explode(F.array("entered", negated(F.col("left")))).alias("change"),
     )
-    start_of_day = times.midnight(F.date_from_unix_date("day"))
-    openings = undecided.select(*group, start_of_day, F.lit(OPENS), "opening")
-    return changes.union(openings).toDF(*group, "moment", "event", "change")
+    events = changes.unionByName(openings).groupBy(*group, "moment", "event")
+    return events.agg(F.sum("change").alias("change"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.scaling.groups import Groups, Running
 from ledgerwatch.scaling.skew import KeySkew
-from ledgerwatch.storage.scratch import materialize_counted
+from ledgerwatch.storage.scratch import materialize, materialize_counted
+
+CHUNK_SIZE = 10_000
 
 
 def similar_wallets(
@@ -21,11 +23,16 @@ def similar_wallets(
     propose pairs, which are then counted exactly, so none is missed.
     """
     members, member_count = _ranked_counterparties(transactions, least_counterparties)
-    pairs, pair_count = materialize_counted(_candidates(members, member_count, least))
-    of_smaller = members.select(F.col("wallet").alias("smaller"), "counterparty")
+    pairs, pair_count = materialize_counted(
+        _candidates(members, member_count, least).withColumn(
+            "chunk", F.explode(F.sequence(F.lit(0), F.floor(F.col("rest") / CHUNK_SIZE)))
+        )
+    )
+    # Chunks spread a wallet that has many counterparties, and salt one that has many partners.
+    chunk = F.floor(F.col("rest") / CHUNK_SIZE).alias("chunk")
+    of_smaller = members.select(F.col("wallet").alias("smaller"), chunk, "counterparty")
     of_larger = members.select(F.col("wallet").alias("larger"), "counterparty")
-    # Salted by pair, a wallet with many partners is spread just as one with many counterparties.
-    checks = KeySkew.measure(pairs, "smaller", row_count=pair_count).join(
+    checks = KeySkew.measure(pairs, "smaller", "chunk", row_count=pair_count).join(
         pairs, of_smaller, ["larger"]
     )
     shared = F.col("shared_count")
@@ -71,7 +78,7 @@ def _ranked_counterparties(transactions: DataFrame, least_size: int) -> tuple[Da
     )
     by_counterparty = KeySkew.measure(links, "counterparty", row_count=link_count)
     by_wallet = KeySkew.measure(links, "wallet", row_count=link_count)
-    popular, _ = materialize_counted(by_counterparty.per_group(links, with_popularity))
+    popular = materialize(by_counterparty.per_group(links, with_popularity))
     return materialize_counted(by_wallet.per_group(popular, with_rest).drop("popularity"))
 
 
@@ -92,7 +99,7 @@ def _candidates(members: DataFrame, member_count: int, least: Fraction) -> DataF
         .join(larger, smaller, ["larger"])
         .where(F.col("smaller") < F.col("larger"))
         .where(_reaches(F.least("smaller_rest", "larger_rest"), both_sizes, of_both))
-        .select("smaller.wallet", "larger.wallet", both_sizes)
-        .toDF("smaller", "larger", "both_sizes")
-        .distinct()
+        .groupBy("smaller.wallet", "larger.wallet", both_sizes)
+        .agg(F.max("smaller_rest"))
+        .toDF("smaller", "larger", "both_sizes", "rest")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import times
 from ledgerwatch.functions.text import mentions
+from ledgerwatch.operators.load_checks import row_count
 from ledgerwatch.scaling.groups import Groups, Running
 from ledgerwatch.scaling.ranks import distribution, percentile
 from ledgerwatch.scaling.skew import KeySkew
@@ -94,7 +95,7 @@ def health_check(
         F.col("execution_status").alias("status"),
         "query_id",
     )
-    count_line = transactions.agg(F.count("*").alias("figure")).withColumns(
+    count_line = row_count(transactions).toDF("figure").withColumns(
         {"check_name": F.lit("row_count"), "line_no": F.lit(1)}
     )
     return task_lines.unionByName(statement_lines, allowMissingColumns=True).unionByName(

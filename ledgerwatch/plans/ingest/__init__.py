@@ -10,7 +10,7 @@ from ledgerwatch import schemas
 from ledgerwatch.functions.amounts import parse_decimal
 from ledgerwatch.functions.times import stamp
 from ledgerwatch.jobs import archive, cycle, load, setup
-from ledgerwatch.operators import load_checks, normalize, pulls, record_details
+from ledgerwatch.operators import load_checks, normalize, pulls, record_details, watchlist
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import read_pulls, read_table
 from ledgerwatch.sources.watchlist import read_watchlist
@@ -22,6 +22,16 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.parse_pulls(read_pulls(spark, data_dir))
 
 
+def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_watchlist(spark, f"{data_dir}/watched_wallets.parquet")
+
+
+def _with_archive(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    archive.archive_pulls(warehouse, read_pulls(spark, data_dir), _watchlist(spark, data_dir))
+    return warehouse
+
+
 def etl_cycle(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run a whole cycle, and return each wallet's metrics and numbers of alerts and anomalies."""
     warehouse = Warehouse.temporary(spark).attach(
@@ -32,8 +42,8 @@ def etl_cycle(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_O
         transactions=read_table(spark, data_dir, "wallet_transactions"),
         alert_log=read_table(spark, data_dir, "alert_log"),
     )
-    watchlist = read_watchlist(spark, f"{data_dir}/watched_wallets.parquet")
-    result = cycle.run_cycle(warehouse, read_pulls(spark, data_dir), watchlist, as_of)
+    watched = _watchlist(spark, data_dir)
+    result = cycle.run_cycle(warehouse, read_pulls(spark, data_dir), watched, as_of)
     return cycle.summarize_cycle(warehouse, result)
 
 
@@ -61,16 +71,22 @@ def warehouse_setup(
 
 def archive_raw_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the watched wallets' pulls, and return how many records each archived pull has."""
-    warehouse = Warehouse.temporary(spark)
-    watchlist = read_watchlist(spark, f"{data_dir}/watched_wallets.parquet")
-    archive.archive_pulls(warehouse, read_pulls(spark, data_dir), watchlist)
-    return archive.read_archive(warehouse).select(
+    return archive.read_archive(_with_archive(spark, data_dir)).select(
         "observed_wallet",
         "pulled_at",
         F.json_array_length("body").cast("bigint").alias("record_count"),
     )
 
 
+def replay_archived_pulls(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Archive the watched wallets' pulls, and rebuild a transactions table from the archive."""
+    warehouse = _with_archive(spark, data_dir)
+    archive.replay_archive(warehouse, as_of)
+    return warehouse.transactions.read()
+
+
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per record of every readable pull."""
     return pulls.landed_records(read_pulls(spark, data_dir))
@@ -132,6 +148,22 @@ def reconcile_structured_with_table(spark: SparkSession, data_dir: str) -> DataF
     return load_checks.reconcile(records, read_table(spark, data_dir, "wallet_transactions"))
 
 
+def transaction_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions are loaded."""
+    return load_checks.row_count(read_table(spark, data_dir, "wallet_transactions"))
+
+
+def transfer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers whose rows under different wallets disagree, and in which columns."""
+    return load_checks.disagreements(read_table(spark, data_dir, "wallet_transactions"))
+
+
+def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled, repeated, conflicting, idle and missing entries of the watch list."""
+    transactions = read_table(spark, data_dir, "wallet_transactions")
+    return watchlist.audit(read_table(spark, data_dir, "watched_wallets"), transactions)
+
+
 def pull_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans between a wallet's pulls in which transactions may have been missed."""
     return load_checks.coverage_gaps(read_table(spark, data_dir, "structured_records"))

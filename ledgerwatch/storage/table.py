@@ -92,6 +92,11 @@ class Table:
     def has_run(self, run: str) -> bool:
         return any(part.run == run for part in self._current()[1])
 
+    def last_run(self) -> str | None:
+        """The run that wrote the newest rows."""
+        _, parts = self._current()
+        return parts[-1].run if parts else None
+
     @property
     def day(self) -> Column:
         """A row's partition: its ISO date, or empty text in a table that has only one."""
@@ -120,6 +125,23 @@ class Table:
         kept = [part for part in parts if days is not None and part.day not in days]
         self._publish(version + 1, kept + self._write(rows, run))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer refers to, or doesn't yet.
+
+        A slow reader or a running writer may still need them, so removing them is left to a
+        retention policy that knows how long jobs take.
+        """
+        used = {part.folder for part in self._current()[1]}
+        unused = []
+        for write in Location(self.spark, f"{self.path}/data").names():
+            folder = f"data/{write}"
+            unused += [name for name in self._day_folders(folder) or [folder] if name not in used]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _day_folders(self, folder: str) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith("day=")]
+
     def _scan(self, parts: list[Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
@@ -136,11 +158,7 @@ class Table:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         by_day = rows.withColumn("day", self.day).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(target)
-        return [
-            Part(f"{folder}/{name}", name.removeprefix("day="), run)
-            for name in Location(self.spark, target).names()
-            if name.startswith("day=")
-        ]
+        return [Part(name, name.rpartition("=")[2], run) for name in self._day_folders(folder)]
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:010d}.json")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerwatch import schemas
+from ledgerwatch.storage.files import Location
 from ledgerwatch.storage.scratch import scratch_folder
 from ledgerwatch.storage.table import ExternalTable, Table
 
@@ -48,6 +49,12 @@ class Warehouse:
     def table(self, name: str, schema: StructType | str, day_column: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, day_column)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that earlier versions of any table have left behind."""
+        names = Location(self.spark, f"{self.root}/tables").names()
+        tables = [self.table(name, StructType()) for name in names]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def output_folder(self, name: str) -> str:
         """Where JSON files of one kind go."""
         return f"{self.root}/out/{name}"

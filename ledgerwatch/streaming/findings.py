@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import at
+from ledgerwatch.functions.times import as_utc, at, utc_now
 from ledgerwatch.operators import counterparties, large_amounts
 from ledgerwatch.scaling.skew import lookup
 from ledgerwatch.schemas import AMOUNT
@@ -28,15 +28,20 @@ FIRST_TRANSFERS = f"""
 
 
 def start_large_transaction_checks(
-    warehouse: Warehouse, transactions: DataFrame, cutoff: datetime, every: str | None = None
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    cutoff: datetime | None = None,
+    every: str | None = None,
 ) -> Stream:
     """Append to ``large_arrivals`` what exceeds its wallet's limit from the month up to ``cutoff``.
 
-    The limits come from the warehouse's transactions and are stored first. A restart judges by
-    the same limits, unless it names another cutoff.
+    The limits come from the warehouse's transactions and are stored first. Without a cutoff, the
+    first start takes the present and a restart goes on with the stored limits.
     """
     limits = warehouse.table("amount_limits", LIMITS)
-    if not limits.has_run(cutoff.isoformat()):
+    fixed_at = limits.last_run() and datetime.fromisoformat(limits.last_run())
+    cutoff = as_utc(cutoff or fixed_at or utc_now())
+    if cutoff != fixed_at:
         month = warehouse.transactions.read_recent(cutoff, large_amounts.BASELINE_DAYS)
         limits.replace(large_amounts.amount_limits(month, cutoff), run=cutoff.isoformat())
     stored_limits = limits.read()

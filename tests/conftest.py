@@ -1,11 +1,9 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerwatch.scaling import joins
-from ledgerwatch.scaling.skew import MAX_GROUP_ROWS_SETTING
 from ledgerwatch.storage.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables, write_tables
-from tests.support import settings
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +14,10 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These four only cut the fixed cost of a job, which dominates on tiny tables.
         .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Its clocks change within the test data, which shows up any use of the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -32,15 +33,8 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Take the paths meant for large data: nothing is broadcast, and small groups count as busy."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    overrides = {
-        MAX_GROUP_ROWS_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "2",
-    }
-    with settings(spark, overrides):
+def as_if_huge(spark):
+    with large_data_paths(spark):
         yield
 
 

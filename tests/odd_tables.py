@@ -55,7 +55,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             "wallet_transactions": _transactions(draw),
             "structured_records": _structured_records(draw),
             "raw_pulls": _pulls(draw),
-            "watched_wallets": [(w, None, draw.choice(["bot", "bot", None])) for w in watched],
+            "watched_wallets": [(w, None, draw.choice(["bot", "shop", None])) for w in watched],
             "alert_thresholds": RULES,
             "alert_log": _alerts(draw),
             "risk_labels": [(f"t{n % 300}", draw.choice([True, False, None])) for n in range(400)],

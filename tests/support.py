@@ -4,10 +4,12 @@ import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch import schemas
 from ledgerwatch.functions.times import stamp
 from ledgerwatch.plans import DEFAULT_AS_OF
+from ledgerwatch.plans.catalog import all_queries
+from ledgerwatch.scaling.skew import MAX_GROUP_ROWS_SETTING
 from ledgerwatch.sources.dataset import TABLES
 
 NOW = DEFAULT_AS_OF
@@ -94,6 +98,31 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large data: nothing is broadcast, and small groups count as busy."""
+    overrides = {
+        MAX_GROUP_ROWS_SETTING: "5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with settings(spark, overrides), patch("ledgerwatch.scaling.joins.MAX_BROADCAST_ROWS", 0):
+        yield
+
+
+@contextmanager
+def results_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[str, Future]]:
+    """Run the queries of a test class's selected tests several at a time, to keep all cores busy."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    queries = all_queries()
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {n: pool.submit(lambda n: queries[n](spark, folder).collect(), n) for n in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> list[tuple]:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:

@@ -1,6 +1,7 @@
 import pytest
 
 from ledgerwatch import cli
+from ledgerwatch.streaming.findings import LIMITS
 from tests.support import NOW, json_lines, land, pull, record
 
 
@@ -29,6 +30,14 @@ def test_from_landed_files_to_an_exported_alert(run, tmp_path):
     assert "600000.00000000" in run("sql", *common, "SELECT vol_7d FROM wallet_metrics_7d")
 
 
+def test_a_restarted_stream_keeps_its_stored_limits(run, spark, warehouse, odd_dir):
+    common = ["--warehouse", warehouse.root, "--data", odd_dir, "--once"]
+    run("stream", "large_arrivals", *common, "--as-of", NOW)
+    run("stream", "large_arrivals", *common)
+    assert warehouse.table("amount_limits", LIMITS).last_run() == NOW.isoformat()
+    assert run("unused-folders", "--warehouse", warehouse.root) == ""
+
+
 def test_a_query_runs_for_the_given_time(run, spark, odd_dir, tmp_path):
     output = tmp_path / "result"
     run("query", "dashboard_kpis", "--data", odd_dir, "--as-of", "2030-01-01", "--output", output)

@@ -105,7 +105,8 @@ def test_communities_are_found_although_an_exchange_links_everyone(spark, either
     ]
 
 
-def test_similar_wallets_match_comparing_all_pairs(spark, either_size):
+def test_similar_wallets_match_comparing_all_pairs(spark, either_size, monkeypatch):
+    monkeypatch.setattr("ledgerwatch.operators.similarity.CHUNK_SIZE", 4)
     draw = random.Random(1)
     circles = [draw.sample(range(60), size) for size in (5, 6, 9, 14, 25)]
     sets = {}

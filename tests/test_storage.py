@@ -72,6 +72,7 @@ def test_an_update_moves_a_row_and_leaves_other_days_alone(table, frame):
     upsert(table, frame((None, MARCH_30, 7), ROWS[0]), ["key"])
     assert_same_rows(table.read(), [*ROWS[:2], (None, MARCH_30, 7)])
     assert ["day=2025-03-31" in file for file in before - files_of(table)] == [True]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2025-03-31"]
 
 
 def test_unchanged_rows_and_empty_batches_write_nothing(table, frame):
