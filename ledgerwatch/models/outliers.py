@@ -81,7 +81,7 @@ def _score(differences: DataFrame, precision: np.ndarray) -> DataFrame:
     for aspect, weights in zip(ASPECTS, precision.tolist()):
         weighted = sum(_difference(other) * weight for other, weight in zip(ASPECTS, weights))
         parts[aspect] = _difference(aspect) * weighted
-    named = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()]
+    named = [F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in ASPECTS]
     score = F.sqrt(F.greatest(sum(parts.values()), F.lit(0.0)))
     return differences.withColumns(
         {

@@ -1,46 +1,42 @@
-"""Wallets with largely the same counterparties, which may have one owner."""
+"""Wallets with largely the same counterparties, which may have one owner.
 
+Pairing the wallets of each counterparty would be quadratic in an exchange's customers. But with
+counterparties ordered from rare to common, two wallets that overlap enough must share one near the
+front of both lists (prefix filtering; Xiao et al., 2008). Such a counterparty is a *signature*.
+Where even a signature is crowded, it is extended by the next counterparty that a pair would have to
+share (Wang et al., 2012). Wallets with a common signature are then compared exactly, so no pair is
+missed.
+"""
+
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.scaling.groups import Groups, Running
-from ledgerwatch.scaling.skew import KeySkew
-from ledgerwatch.storage.scratch import materialize, materialize_counted
+from ledgerwatch.scaling.skew import KeySkew, lookup
+from ledgerwatch.storage.scratch import materialize, materialize_counted, materialize_with
+
+# A signature is extended if it proposes this many times more pairs than extending it adds rows.
+CROWDING = 16
 
+# A wallet's counterparties are compared in chunks of this size, each in a task of its own.
 CHUNK_SIZE = 10_000
 
 
 def similar_wallets(
     transactions: DataFrame, least: Fraction = Fraction(1, 2), least_counterparties: int = 5
 ) -> DataFrame:
-    """Every pair of wallets that shares at least the share ``least`` of its counterparties.
-
-    Pairing the wallets of each counterparty would be quadratic in an exchange's customers. But
-    with counterparties ordered from rare to common, two wallets that overlap this much must share
-    one near the front of both lists (prefix filtering; Xiao et al., 2008). Only those are used to
-    propose pairs, which are then counted exactly, so none is missed.
-    """
-    members, member_count = _ranked_counterparties(transactions, least_counterparties)
-    pairs, pair_count = materialize_counted(
-        _candidates(members, member_count, least).withColumn(
-            "chunk", F.explode(F.sequence(F.lit(0), F.floor(F.col("rest") / CHUNK_SIZE)))
-        )
-    )
-    # Chunks spread a wallet that has many counterparties, and salt one that has many partners.
-    chunk = F.floor(F.col("rest") / CHUNK_SIZE).alias("chunk")
-    of_smaller = members.select(F.col("wallet").alias("smaller"), chunk, "counterparty")
-    of_larger = members.select(F.col("wallet").alias("larger"), "counterparty")
-    checks = KeySkew.measure(pairs, "smaller", "chunk", row_count=pair_count).join(
-        pairs, of_smaller, ["larger"]
-    )
+    """Every pair of wallets whose counterparties have a Jaccard similarity of ``least`` or more."""
+    members = _ranked_counterparties(transactions, least_counterparties)
+    least_shared = math.ceil(2 * _share_of_both(least) * least_counterparties)
+    candidates = _candidates(_signatures(members, least, least_shared), least)
     shared = F.col("shared_count")
     either = F.col("both_sizes") - shared
     return (
-        checks.join(of_larger, ["larger", "counterparty"], "left_semi")
-        .groupBy("smaller", "larger", "both_sizes")
-        .agg(F.count("*").alias("shared_count"))
+        _count_shared(candidates, members)
         .where(_reaches(shared, either, least))
         .select(
             F.least("smaller", "larger").alias("wallet_a"),
@@ -51,12 +47,25 @@ def similar_wallets(
     )
 
 
+def _share_of_both(least: Fraction) -> Fraction:
+    """What a similar pair has in common, as a share of the sum of its two sizes."""
+    return least / (1 + least)
+
+
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _ranked_counterparties(transactions: DataFrame, least_size: int) -> tuple[DataFrame, int]:
-    """The counterparties that a wallet shares with any other.
+def _may_be_larger(least: Fraction) -> Column:
+    return _reaches(F.col("reach"), F.col("size"), least)
+
+
+def _may_be_smaller(least: Fraction) -> Column:
+    return _reaches(F.col("reach"), F.col("size"), 2 * _share_of_both(least))
+
+
+def _ranked_counterparties(transactions: DataFrame, least_size: int) -> DataFrame:
+    """The counterparties that a wallet shares with any other, with their ``popularity``.
 
     ``size`` counts all of the wallet's counterparties, and ``rest`` this one and the commoner ones.
     """
@@ -79,27 +88,86 @@ def _ranked_counterparties(transactions: DataFrame, least_size: int) -> tuple[Da
     by_counterparty = KeySkew.measure(links, "counterparty", row_count=link_count)
     by_wallet = KeySkew.measure(links, "wallet", row_count=link_count)
     popular = materialize(by_counterparty.per_group(links, with_popularity))
-    return materialize_counted(by_wallet.per_group(popular, with_rest).drop("popularity"))
+    return materialize(by_wallet.per_group(popular, with_rest))
+
+
+def _signatures(members: DataFrame, least: Fraction, longest: int) -> DataFrame:
+    """Each wallet's signatures. ``reach`` is the most that a pair starting with one can share."""
+    proposed = F.count("*").cast("double") * F.count_if(_may_be_smaller(least))
+    extensions = F.sum(F.col("reach") - F.col("size") * float(least) + 1)
+    settled = []
+    current = (
+        members.select("wallet", "size", F.xxhash64("counterparty"), "rest")
+        .toDF("wallet", "size", "signature", "reach")
+        .where(_may_be_larger(least))
+    )
+    for length in range(1, longest):
+        costs = current.groupBy("signature").agg(proposed.alias("pairs"), extensions.alias("rows"))
+        crowded, count, pairs = materialize_with(
+            costs.where(F.col("pairs") > F.col("rows") * CROWDING), F.count("*"), F.sum("pairs")
+        )
+        if not count:
+            break
+        crowd, others = (
+            lookup(current, crowded, "signature", ["wallet"], how, count)
+            for how in ("left_semi", "left_anti")
+        )
+        longer = materialize(_extended(crowd, members, length).where(_may_be_larger(least)))
+        # A crowd of near copies stays together under any signature. Its pairs are the result.
+        pairs_left = longer.groupBy("signature").agg(proposed.alias("pairs")).agg(F.sum("pairs"))
+        if (pairs_left.first()[0] or 0) >= pairs:
+            break
+        settled.append(others)
+        current = longer
+    return reduce(DataFrame.unionByName, settled, current)
+
+
+def _extended(signatures: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """Each signature of ``length`` counterparties, followed by every commoner one."""
+    following = members.where(F.col("popularity") > CROWDING).select(
+        "wallet", "counterparty", (F.col("rest") + length).alias("next_reach")
+    )
+    return (
+        signatures.join(following, "wallet")
+        .where(F.col("next_reach") <= F.col("reach"))
+        .select("wallet", "size", F.xxhash64("signature", "counterparty"), "next_reach")
+        .toDF("wallet", "size", "signature", "reach")
+    )
 
 
-def _candidates(members: DataFrame, member_count: int, least: Fraction) -> DataFrame:
-    """Pairs that could still overlap enough if a shared counterparty were their rarest one."""
-    rest, size = F.col("rest"), F.col("size")
-    of_both = least / (1 + least)
+def _candidates(signatures: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs with a common signature from which both wallets can still overlap enough."""
 
-    def side(name: str, share: Fraction) -> DataFrame:
-        return members.where(_reaches(rest, size, share)).select(
-            "counterparty", F.struct("size", "wallet").alias(name), rest.alias(f"{name}_rest")
-        )
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        wallet = F.struct("size", "wallet").alias(name)
+        return rows.select("signature", wallet, F.col("reach").alias(f"{name}_reach"))
 
-    larger, smaller = side("larger", least), side("smaller", 2 * of_both)
+    larger = side("larger", signatures)
+    smaller = side("smaller", signatures.where(_may_be_smaller(least)))
     both_sizes = F.col("smaller.size") + F.col("larger.size")
+    reach = F.least("smaller_reach", "larger_reach")
     return (
-        KeySkew.measure(larger, "counterparty", row_count=member_count)
+        KeySkew.measure(larger, "signature")
         .join(larger, smaller, ["larger"])
         .where(F.col("smaller") < F.col("larger"))
-        .where(_reaches(F.least("smaller_rest", "larger_rest"), both_sizes, of_both))
-        .groupBy("smaller.wallet", "larger.wallet", both_sizes)
-        .agg(F.max("smaller_rest"))
-        .toDF("smaller", "larger", "both_sizes", "rest")
+        .where(_reaches(reach, both_sizes, _share_of_both(least)))
+        .select("smaller.wallet", "larger.wallet", "smaller.size", both_sizes)
+        .toDF("smaller", "larger", "size", "both_sizes")
+        .distinct()
+    )
+
+
+def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Look up each counterparty of a pair's smaller wallet among those of the larger."""
+    chunks = F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / CHUNK_SIZE)))
+    pairs, pair_count = materialize_counted(candidates.withColumn("chunk", chunks))
+    chunk = F.floor(F.col("rest") / CHUNK_SIZE).alias("chunk")
+    of_smaller = members.select(F.col("wallet").alias("smaller"), chunk, "counterparty")
+    of_larger = members.select(F.col("wallet").alias("larger"), "counterparty")
+    return (
+        KeySkew.measure(pairs, "smaller", "chunk", row_count=pair_count)
+        .join(pairs, of_smaller, ["larger"])
+        .join(of_larger, ["larger", "counterparty"], "left_semi")
+        .groupBy("smaller", "larger", "both_sizes")
+        .agg(F.count("*").alias("shared_count"))
     )

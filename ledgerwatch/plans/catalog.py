@@ -40,7 +40,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def sql_definition(name: str) -> str | None:
     """A query's result as plain DuckDB SQL over the input tables, if SQL can state it.
 
-    In the files, ``$now`` stands for ``DEFAULT_AS_OF`` and ``$other`` for the rows of ``other.sql``.
+    In a file, ``$now`` stands for ``DEFAULT_AS_OF`` and ``$other`` for the rows of ``other.sql``.
     """
     path = next(Path(__file__).parent.glob(f"*/{name}.sql"), None)
     if path is None:

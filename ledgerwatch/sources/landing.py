@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file that is renamed while it is being listed will be found under its new name.
+OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(file_name, body)`` row per landed file. Spark passes over files of zero bytes."""
-    return _as_pulls(spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True))
+    return _as_pulls(spark.read.load(str(folder), "text", **OPTIONS))
 
 
 def stream_landing_folder(
@@ -16,7 +19,7 @@ def stream_landing_folder(
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a stream ignores files that are a week older than the newest; late pulls count.
     reader = reader.option("maxFileAge", "36500d")
-    return _as_pulls(reader.text(str(folder), wholetext=True, recursiveFileLookup=True))
+    return _as_pulls(reader.load(str(folder), "text", **OPTIONS))
 
 
 def _as_pulls(files: DataFrame) -> DataFrame:

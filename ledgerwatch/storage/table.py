@@ -74,16 +74,13 @@ class Table:
 
     def read_recent(self, as_of: datetime, days: int) -> DataFrame:
         """The partitions that a window of ``days`` days up to ``as_of`` can touch."""
-        _, parts = self._current()
         today = as_utc(as_of).date()
-        return self._scan(
-            [part for part in parts if 0 <= (today - date.fromisoformat(part.day)).days <= days]
-        )
+        return self.read_between(date.fromordinal(max(1, today.toordinal() - days)), today)
 
-    def read_since(self, first_day: date) -> DataFrame:
-        """The rows of a date and of all later ones."""
+    def read_between(self, first_day: date, last_day: date = date.max) -> DataFrame:
+        """The rows of a span of dates, both ends included."""
         _, parts = self._current()
-        return self._scan([part for part in parts if date.fromisoformat(part.day) >= first_day])
+        return self._scan([part for part in parts if str(first_day) <= part.day <= str(last_day)])
 
     def read_run(self, run: str) -> DataFrame:
         """The rows that ``run`` wrote."""

@@ -110,9 +110,9 @@ def _structured_records(draw: random.Random) -> list[tuple]:
 
 
 def _raw_record(draw: random.Random, wallet: str) -> object:
-    parameter = draw.choice(
-        [{"_to": "C", "_value": "25"}, {"to": "D", "value": "7"}, {"_value": None}, {"_value": "9" * 78}]
-    )
+    value = draw.choice(["25", None, "9" * 78])
+    parameter = draw.choice([{"_to": "C", "_value": value}, {"to": "D", "value": "7"}])
+    token = {"tokenName": "name", "tokenDecimal": draw.choice(["18", None])}
     variations = {
         "hash": [ABSENT, "", None, 7],
         "transaction_id": ["t2", ""],
@@ -122,7 +122,7 @@ def _raw_record(draw: random.Random, wallet: str) -> object:
         "toAddressTag": ["tag é \U0001f600"],
         "amount": [ABSENT, None, "", "0", 0, 12, "12,5"],
         "contractData": [None, {"receiver_address": "R", "amount": 3}, "text"],
-        "tokenInfo": [ABSENT, None, {"tokenName": "n", "tokenDecimal": "18"}, {"tokenDecimal": None}],
+        "tokenInfo": [ABSENT, None, token, token],
         "trigger_info": [None, {"methodName": "transfer", "parameter": parameter}],
         "contractType": [31, "31"],
         "cost": [{"fee": 2**62, "energy_usage_total": "5"}, {}],

@@ -112,7 +112,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def results_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[str, Future]]:
-    """Run the queries of a test class's selected tests several at a time, to keep all cores busy."""
+    """Run the queries of a class's selected tests several at a time, to keep all cores busy."""
     tests = [item for item in request.session.items if item.cls is request.cls]
     names = [test.callspec.params["name"] for test in tests]
     queries = all_queries()

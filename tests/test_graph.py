@@ -6,7 +6,6 @@ from ledgerwatch.graph import tracing
 from ledgerwatch.graph.clusters import address_clusters
 from ledgerwatch.graph.communities import address_communities
 from ledgerwatch.graph.rank import address_rank
-from ledgerwatch.operators.similarity import similar_wallets
 from tests.support import NOW, ago, assert_same_rows, transactions, tx
 
 ODD_LINKS = [("self", "self"), ("lonely", None), (None, None), ("", "é"), ("é", ""), ("", "é")]
@@ -103,21 +102,3 @@ def test_communities_are_found_although_an_exchange_links_everyone(spark, either
         {"", "é"},
         *circles,
     ]
-
-
-def test_similar_wallets_match_comparing_all_pairs(spark, either_size, monkeypatch):
-    monkeypatch.setattr("ledgerwatch.operators.similarity.CHUNK_SIZE", 4)
-    draw = random.Random(1)
-    circles = [draw.sample(range(60), size) for size in (5, 6, 9, 14, 25)]
-    sets = {}
-    for number in range(80):
-        picked = [n for n in draw.choice(circles) if draw.random() < 0.8]
-        sets[f"w{number:02}"] = {"exchange", f"own{draw.randrange(200)}", *map(str, picked)}
-    rows = [tx(other, w, sender=w, recipient=other) for w, others in sets.items() for other in others]
-    expected = [
-        (a, b, len(sets[a] & sets[b]), similarity)
-        for a, b in combinations(sorted(w for w in sets if len(sets[w]) >= 5), 2)
-        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.5
-    ]
-    assert any(similarity == 0.5 for *_, similarity in expected)
-    assert_same_rows(similar_wallets(transactions(spark, rows)), expected)

@@ -121,8 +121,8 @@ def test_snapshots_are_added_once_and_a_backfill_replaces_only_its_own(spark, wa
 def test_each_rule_run_logs_once_with_new_ids_and_the_current_rules(spark, monitored):
     later = ago(minutes=-15)
     monitoring.check_rules(monitored, NOW)
-    volume_rule = ("Transaction Volume Rule - any", 1, 0.5)
-    monitored.alert_thresholds.append(spark.createDataFrame([volume_rule], schemas.ALERT_THRESHOLDS))
+    added = [("Transaction Volume Rule - any", 1, 0.5)]
+    monitored.alert_thresholds.append(spark.createDataFrame(added, schemas.ALERT_THRESHOLDS))
     monitoring.check_rules(monitored, later)
     assert monitoring.check_rules(monitored, NOW).count() == 1
     log = monitored.alert_log.read().select("alert_id", "threshold", "alert_time")
@@ -171,7 +171,7 @@ def test_a_cycle_gets_past_a_failed_step_and_a_repeat_completes_it(
     result = cycle.run_cycle(monitored, pulls, watchlist, NOW)
     summary = cycle.summarize_cycle(monitored, result)
     assert summary.collect() == [("A", 2, 2, NOW, Decimal("2.5"), 1, 1, 1)]
-    assert monitored.quarantine.read().collect() == [(files[0][0], 1, "parse", "not_object", "null")]
+    assert_same_rows(monitored.quarantine.read(), [(files[0][0], 1, "parse", "not_object", "null")])
     (written,) = json_lines(out / "structured" / "structured_20250331T180000Z")
     assert (written["amount"], written["pulled_at"]) == ("1.5", "2025-03-31 18:00:00.000000")
     assert any("青苔" in file.read_text() for file in Path(result.anomalies_path).glob("*.json"))

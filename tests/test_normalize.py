@@ -27,7 +27,7 @@ VALUES = [
     (record(hash=12, transaction_id=" padded "), "transaction_id", " padded "),
     (record(ownerAddress=""), "from_address", ""),
     (record(toAddress="", contractData={"to_address": "C"}), "to_address", "C"),
-    (record(toAddress=5, contractData={"to_address": "", "receiver_address": "D"}), "to_address", "D"),
+    (record(toAddress=5, contractData={"receiver_address": "D"}), "to_address", "D"),
     (record(toAddress=None, contractData=[]), "to_address", None),
     (record(tokenInfo={"tokenAbbr": "", "tokenName": "name"}), "token", "name"),
     (record(tokenInfo="text", toAddressTag="青苔"), "token", "青苔"),

@@ -30,7 +30,8 @@ def test_only_keys_above_the_limit_are_busy(rows, as_if_huge):
 @pytest.mark.parametrize("most_busy_keys", [0, 1, 10])
 def test_running_and_total_aggregates_match_a_loop(rows, as_if_huge, monkeypatch, most_busy_keys):
     def compute(rows, groups):
-        so_far, lowest_before = Running(F.sum, F.col("value")), Running(F.min, F.col("value"), False)
+        so_far = Running(F.sum, F.col("value"))
+        lowest_before = Running(F.min, F.col("value"), with_current_row=False)
         rows = groups.running(rows, [F.desc("place")], so_far=so_far, lowest=lowest_before)
         return groups.totals(groups.reusable(rows), size=F.count("*"))
 

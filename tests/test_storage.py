@@ -43,7 +43,7 @@ def test_a_new_table_is_empty_but_has_its_columns(spark, tmp_path):
 
 def test_a_window_reads_only_its_days(table):
     assert len(table.read_recent(NOW, 1).inputFiles()) == 2
-    assert len(table.read_since(MARCH_31).inputFiles()) == 1
+    assert len(table.read_between(MARCH_31).inputFiles()) == 1
 
 
 def test_a_write_that_fails_leaves_the_old_table(table, frame):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerwatch import schemas
 from ledgerwatch.plans import streams
 from ledgerwatch.plans.catalog import sql_definition
 from ledgerwatch.sources.dataset import read_table, stream_table
@@ -49,7 +50,7 @@ def few_state_partitions(spark):
 
 
 def forget_last_batch(warehouse):
-    """Leave the saved progress as a crash would, after a batch was stored but not yet ticked off."""
+    """Leave the saved progress as a crash would, with a batch stored but not yet ticked off."""
     commits = next(Path(warehouse.root).glob("streams/*/commits"))
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for file in (commits / str(last), commits / f".{last}.crc"):
@@ -92,7 +93,7 @@ def test_the_feed_announces_one_real_sighting_of_each_key(spark, warehouse, odd_
 
 def test_a_breach_is_withdrawn_when_the_clock_moves_on(spark, warehouse, tmp_path):
     rule = [("Transaction Count Rule - 1d", 1, 0.0)]
-    warehouse.attach(alert_thresholds=spark.createDataFrame(rule, warehouse.alert_thresholds.schema))
+    warehouse.attach(alert_thresholds=spark.createDataFrame(rule, schemas.ALERT_THRESHOLDS))
     for wallet, moment in (("early", ago(days=2)), ("late", NOW)):
         arrival = transactions(spark, [tx("t1", wallet, moment)]).coalesce(1)
         arrival.write.mode("append").parquet(f"{tmp_path}/wallet_transactions.parquet")
