@@ -30,7 +30,7 @@ def stamp(moment: datetime) -> str:
 def at(moment: datetime | Column | str) -> Column:
     """A time as a column: a fixed ``datetime``, a column, or the name of one."""
     if isinstance(moment, datetime):
-        return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
+        return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment)}'")
     return F.col(moment) if isinstance(moment, str) else moment
 
 
@@ -39,8 +39,10 @@ def query_time() -> Column:
     return from_epoch_millis(F.unix_millis(F.current_timestamp()))
 
 
-def interval(days: int | Column = 0, hours: int | Column = 0, seconds: int | Column = 0) -> Column:
+def interval(days: int | Column = 0, hours: int = 0, seconds: int | Column = 0) -> Column:
     """A span of time to add to or take from a time."""
+    if isinstance(days, int) and isinstance(seconds, int):
+        return F.expr(f"make_dt_interval({days}, {hours}, 0, {seconds})")
     return F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(0), F.lit(seconds))
 
 
@@ -48,7 +50,8 @@ def within(
     time: Column | str, end: datetime | Column | str, days: int | Column = 0, hours: int = 0
 ) -> Column:
     """Whether ``time`` lies in the given span up to ``end``, both ends included."""
-    return at(time).between(at(end) - interval(days, hours), at(end))
+    last = at(end)
+    return at(time).between(last - interval(days, hours), last)
 
 
 def day_of(time: datetime | Column | str) -> Column:

@@ -64,11 +64,13 @@ def refresh_dashboard(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFr
         as_of,
     )
 
-    def store(name: str) -> DataFrame:
-        rows = panels[name].withColumn("as_of", at(as_of))
+    def store(name: str, panel: DataFrame) -> DataFrame:
+        rows = panel.withColumn("as_of", at(as_of))
         table = warehouse.table(f"dashboard_{name}", rows.schema)
         table.replace(rows)
         return table.read()
 
-    stored = run_together(warehouse.spark, *(partial(store, name) for name in panels))
-    return dict(zip(panels, stored))
+    writes = (partial(store, name, panel) for name, panel in panels.items())
+    stored = dict(zip(panels, run_together(warehouse.spark, *writes)))
+    figures = dashboard.headline_figures(stored["activity"], stored["top_volume"])
+    return stored | {"kpi": store("kpi", figures)}

@@ -80,24 +80,22 @@ def headline_figures(activity: DataFrame, top_volume: DataFrame) -> DataFrame:
 
 
 def panels(transactions: DataFrame, log: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """All panels for one moment, by name."""
-    activity = wallet_activity(transactions, as_of)
-    top_volume = top_wallets(transactions, as_of)
+    """The panels for one moment by name, except the headline figures, which follow from them."""
     return {
-        "activity": activity,
-        "top_volume": top_volume,
+        "activity": wallet_activity(transactions, as_of),
+        "top_volume": top_wallets(transactions, as_of),
         "trend": daily_trend(transactions, as_of),
         "alerts": newest_alerts(log, as_of),
-        "kpi": headline_figures(activity, top_volume),
     }
 
 
 def as_lines(shown: Mapping[str, DataFrame]) -> DataFrame:
-    """The panels as numbered lines of one shape, for a client that draws them all alike."""
+    """The stored panels as numbered lines of one shape, for a client that draws them all alike."""
 
     def few(panel: str, *order: Column | str) -> DataFrame:
         """Only the activity panel grows with the data; the others have a month of lines at most."""
-        return shown[panel].withColumn("line_no", F.row_number().over(Window.orderBy(*order)))
+        in_order = Window.partitionBy("as_of").orderBy(*order)
+        return shown[panel].withColumn("line_no", F.row_number().over(in_order))
 
     def lines(panel: str, rows: DataFrame, caption: str, count: str | None, figure: str | None):
         return rows.select(
