@@ -1,5 +1,7 @@
 """Strict reading of JSON whose fields may be absent, null or of an unexpected type."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,16 +30,15 @@ def array_elements(text: Column) -> Column:
     return checked[0]
 
 
-class JsonField:
+class JsonField(NamedTuple):
     """One field of a record that has been parsed both as declared text fields and as a variant.
 
     The text keeps every digit of a long integer. The variant tells ``"0"`` from ``0``, and an
     absent key from a null.
     """
 
-    def __init__(self, texts: str, variant: str, path: str):
-        self.text = F.col(f"{texts}.{path}")
-        self.value = variant_field(variant, path)
+    text: Column
+    value: Column
 
     @property
     def exists(self) -> Column:
@@ -74,9 +75,12 @@ class JsonField:
 
     @property
     def exact_text(self) -> Column:
-        """Like ``text``, but a number with a fraction keeps more digits than a double has."""
+        """Like ``text``, which has passed numbers with a fraction or exponent through a double."""
         is_decimal = self.text.contains(".") & F.schema_of_variant(self.value).startswith("DECIMAL")
-        return F.when(is_decimal, F.to_json(self.value)).otherwise(self.text)
+        is_endless = self.text.endswith("Infinity") & ~self.is_string
+        return (
+            F.when(is_decimal, F.to_json(self.value)).when(is_endless, "1E309").otherwise(self.text)
+        )
 
 
 def variant_field(variant: Column | str, path: str) -> Column:

@@ -11,9 +11,11 @@ from ledgerwatch.functions.times import at, stamp
 from ledgerwatch.operators import alerts, anomalies, dashboard, rules, task_history
 from ledgerwatch.scaling.actions import run_together
 from ledgerwatch.storage.exports import export_json, read_export
+from ledgerwatch.storage.scratch import scratch_scope
 from ledgerwatch.storage.warehouse import Warehouse
 
 
+@scratch_scope()
 def check_rules(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Append the breaches at ``as_of`` to the alert log, and return them as logged.
 
@@ -21,11 +23,12 @@ def check_rules(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     repeated for the same time adds nothing.
     """
     log, run = warehouse.alert_log, stamp(as_of)
+    version = log.version()
     if not log.has_run(run):
         in_force = rules.load_rules(warehouse.alert_thresholds.read())
         recent = warehouse.transactions.read_recent(as_of, rules.longest_period(in_force))
         breaches = rules.breaches(rules.as_activity(recent), in_force, as_of)
-        log.append(alerts.new_log_rows(breaches, log.read(), as_of), run)
+        log.append(alerts.new_log_rows(breaches, log.read(), as_of), run, based_on=version)
     return log.read_run(run)
 
 
@@ -41,6 +44,7 @@ def read_alert_export(spark: SparkSession, path: str | None) -> DataFrame:
     return rows.toDF(*map(str.lower, rows.columns)).orderBy(F.desc("timestamp"))
 
 
+@scratch_scope()
 def report_anomalies(warehouse: Warehouse, as_of: datetime) -> str | None:
     """Write the last month's anomalies as JSON and return the path, or ``None`` without any."""
     recent = warehouse.transactions.read_recent(as_of, anomalies.LOOKBACK_DAYS)

@@ -185,14 +185,8 @@ def audit(log: DataFrame, rules: Sequence[Rule], transactions: DataFrame) -> Dat
         "threshold",
     )
     alerted, wallet_count = materialize_counted(raised(log).select("wallet").distinct())
-    activity = lookup(
-        as_activity(transactions),
-        alerted,
-        "wallet",
-        ["timestamp_utc", "amount"],
-        "left_semi",
-        wallet_count,
-    )
+    activity = as_activity(transactions)
+    activity = lookup(activity, alerted, "wallet", ["tx_id"], "left_semi", wallet_count)
     instants = activity.groupBy("wallet", "timestamp_utc", F.lit(0).alias("side")).agg(
         F.sum("tx_count").alias("tx_count"), F.sum("amount").alias("amount")
     )

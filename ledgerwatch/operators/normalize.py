@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import amounts
-from ledgerwatch.functions.json_values import evaluated_once
+from ledgerwatch.functions.json_values import JsonField, evaluated_once
 from ledgerwatch.functions.times import from_epoch_millis
 from ledgerwatch.operators.pulls import field, is_record, split_pulls
 
@@ -46,7 +46,6 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
             "uses_contract_amount": _uses_contract_amount(),
         }
     )
-    units = F.when(F.col("units").rlike(amounts.DECIMAL_TEXT), F.col("units")).otherwise("0")
     epoch_ms = F.when(F.col("epoch_ms").between(1, LATEST_EPOCH_MILLIS), F.col("epoch_ms"))
     reason = F.col("reason")
     stage = (
@@ -55,12 +54,11 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
         .when(reason.isNotNull(), "parse")
     )
     return (
-        extracted.withColumns({"units": _units(), "timestamp_utc": from_epoch_millis(epoch_ms)})
-        .withColumn("units", units)
-        .withColumn("amount", evaluated_once(amounts.shift_point("units", "decimals")))
+        _with_amount(extracted)
+        .withColumn("timestamp_utc", from_epoch_millis(epoch_ms))
         .withColumn("reason", evaluated_once(_first_fault()))
         .withColumn("stage", stage)
-        .drop("epoch_ms", "decimals", "uses_contract_amount", "units")
+        .drop("epoch_ms", "decimals", "uses_contract_amount")
     )
 
 
@@ -72,13 +70,21 @@ def _uses_contract_amount() -> Column:
     return ~field("trigger_info.parameter._value").exists & (is_blank | is_number_zero)
 
 
-def _units() -> Column:
-    """The value moved, in the token's smallest unit. A contract call has it in a parameter."""
+def _with_amount(records: DataFrame) -> DataFrame:
+    """Scale the value from the token's smallest unit. A contract call has it in a parameter."""
     call_value = field("trigger_info.parameter._value")
+    sources = zip(field("contractData.amount"), call_value, field("amount"))
+    text, value = (
+        F.when(F.col("uses_contract_amount"), contract).when(call_value.exists, call).otherwise(own)
+        for contract, call, own in sources
+    )
+    units = F.col("units")
     return (
-        F.when(F.col("uses_contract_amount"), field("contractData.amount").exact_text)
-        .when(call_value.exists, call_value.exact_text)
-        .otherwise(field("amount").exact_text)
+        records.withColumns({"units": text, "units_value": value})
+        .withColumn("units", JsonField(units, F.col("units_value")).exact_text)
+        .withColumn("units", F.when(units.rlike(amounts.DECIMAL_TEXT), units).otherwise("0"))
+        .withColumn("amount", evaluated_once(amounts.shift_point("units", "decimals")))
+        .drop("units", "units_value")
     )
 
 

@@ -176,7 +176,7 @@ def _window_events(activity: DataFrame, undecided: DataFrame) -> DataFrame:
     group = ["wallet", "rule_name", "block", "threshold"]
     changes = (
         KeySkew.measure(rows, "wallet", "source_block")
-        .join(rows, wanted, ["timestamp_utc", "amount"])
+        .join(rows, wanted, ["tx_id"])
         .select(
             *group,
             (F.col("timestamp_utc") + times.interval(F.col("age"))).alias("moment"),

@@ -96,6 +96,7 @@ def as_activity(transactions: DataFrame) -> DataFrame:
     """Transactions in the form that rules measure, where a row may stand for several of them."""
     return transactions.select(
         F.col("observed_wallet").alias("wallet"),
+        "tx_id",
         "timestamp_utc",
         F.lit(1).cast("bigint").alias("tx_count"),
         "amount",

@@ -1,14 +1,17 @@
 """Intermediate results that outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.storage.files import WorkFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,8 +33,22 @@ def scratch_folder(spark: SparkSession) -> WorkFolder:
     return WorkFolder(spark, shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block or function materializes when it ends, so that no service fills a disk.
+
+    Nothing that depends on those rows may be used afterwards.
+    """
+    with ExitStack() as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts as long as the application, and return it.
+    """Compute ``rows`` once, into a table that lasts as long as its scope or the application.
 
     This cuts the lineage. Unlike ``checkpoint()`` it also gives Spark the true size of the rows,
     whereas the estimates that a checkpoint inherits multiply with every join of a loop.
@@ -41,7 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """The materialized rows, followed by aggregates that are taken while they are written."""
-    return _store(rows, scratch_folder(rows.sparkSession), aggregates)
+    folder = scratch_folder(rows.sparkSession)
+    if scope := _scope.get():
+        scope.enter_context(folder)
+    path, observation = f"{folder}/rows", Observation()
+    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
+    (rows.observe(observation, *named) if named else rows).write.parquet(path)
+    figures = observation.get.values() if named else ()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), *figures
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -49,22 +73,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
-@contextmanager
-def staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
-    """``materialize_with`` for the length of a block, so that a service leaves nothing behind."""
-    with scratch_folder(rows.sparkSession) as folder:
-        yield _store(rows, folder, aggregates)
-
-
-def _store(rows: DataFrame, folder: WorkFolder, aggregates: Sequence[Column]) -> tuple:
-    observation = Observation()
-    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
-    path = f"{folder}/rows"
-    (rows.observe(observation, *named) if named else rows).write.parquet(path)
-    figures = observation.get.values() if named else ()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), *figures
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in a block. Lost blocks are recomputed from their lineage."""

@@ -2,8 +2,7 @@
 
 Overwriting a Parquet folder deletes before it writes. Here every write goes to a new folder, and
 takes effect when a small numbered file that lists the table's current folders is renamed into
-place. Readers see the table before or after a write, never during it. A table has one writer
-at a time.
+place. Readers see the table before or after a write, never during it.
 """
 
 import json
@@ -48,17 +47,18 @@ class Table:
         self.schema = declared.toNullable()
         self.day_column = day_column
 
-    def exists(self) -> bool:
-        return self._current()[0] > 0
+    def version(self) -> int:
+        """How often the table has been written; 0 if it doesn't exist."""
+        return self._current()[0]
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
+        if not self.version():
             self._publish(1, [])
 
     def stored_columns(self) -> list[str]:
         """The columns that the table was last written with."""
-        version, _ = self._current()
+        version = self.version()
         return list(self._describe(version)["columns"]) if version else []
 
     def has_files(self) -> bool:
@@ -108,18 +108,26 @@ class Table:
         pieces = Counter(part.day for part in self._current()[1])
         return {day for day, count in pieces.items() if count >= MAX_PARTS_PER_DAY}
 
-    def append(self, rows: DataFrame, run: str | None = None) -> None:
+    def append(self, rows: DataFrame, run: str | None = None, based_on: int | None = None) -> None:
         """Add rows. Those of a named ``run`` that was added before are not added again."""
-        version, parts = self._current()
-        if run is None or all(part.run != run for part in parts):
-            self._publish(version + 1, parts + self._write(rows, run))
+        if run is None or not self.has_run(run):
+            self.replace(rows, days=(), run=run, based_on=based_on)
 
     def replace(
-        self, rows: DataFrame, days: Collection[str] | None = None, run: str | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[str] | None = None,
+        run: str | None = None,
+        based_on: int | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given days."""
-        version, parts = self._current()
+        """Put ``rows`` in the place of the whole table, or of the given days.
+
+        Rows that were derived from the table name that version as ``based_on``. If another job
+        has written since, this raises ``FileExistsError`` instead of undoing its work.
+        """
+        latest, parts = self._current()
         kept = [part for part in parts if days is not None and part.day not in days]
+        version = latest if based_on is None else based_on
         self._publish(version + 1, kept + self._write(rows, run))
 
     def unused_folders(self) -> list[str]:

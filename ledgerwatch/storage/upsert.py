@@ -1,16 +1,21 @@
 """Update rows of a stored table by key, rewriting only the days in which a row changes."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
-from ledgerwatch.storage.scratch import staged
+from ledgerwatch.storage.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_with,
+    scratch_scope,
+)
 from ledgerwatch.storage.table import Table
 
 
+@scratch_scope()
 def upsert(
     table: Table,
     batch: DataFrame,
@@ -27,31 +32,32 @@ def upsert(
     keep for each; without it the batch's row is kept. Name a ``run`` where combining twice would
     differ from combining once. Give ``batch_rows`` for a batch that is cheap to read again.
     """
+    version = table.version()
     if run and table.has_run(run):
         return
     if not table.has_files():
-        table.replace(combine(table.read(), batch) if combine else batch, run=run)
+        table.append(combine(table.read(), batch) if combine else batch, run, based_on=version)
         return
-    with ExitStack() as stack:
-        if batch_rows is None:
-            batch, batch_rows = stack.enter_context(staged(batch, F.count("*")))
-        if not batch_rows:
-            return
-        # Unless the key fixes the day, an update may move a row, so every day has to be searched.
-        searched = table.read(table.days_of(batch) if table.day_column in keys else None)
-        batch_keys = broadcast_if_small(batch.select(*keys), batch_rows)
-        stored = join_null_safe(searched, batch_keys, keys, "left_semi")
-        if combine:
-            (stored,) = stack.enter_context(staged(stored))
-            batch = combine(stored, batch)
-        changes, change_count, stale_days = stack.enter_context(
-            staged(_changes(table, stored, batch, keys), F.count("*"), F.collect_set("_old_day"))
-        )
-        if change_count:
-            days = set(stale_days) | table.fragmented_days()
-            changed_keys = broadcast_if_small(changes.select(*keys), change_count)
-            untouched = join_null_safe(table.read(days), changed_keys, keys, "left_anti")
-            table.replace(untouched.unionByName(changes.drop("_old_day")), days, run)
+    if batch_rows is None:
+        batch, batch_rows = materialize_counted(batch)
+    if not batch_rows:
+        return
+
+    # Unless the key fixes the day, an update may move a row, so every day has to be searched.
+    searched = table.read(table.days_of(batch) if table.day_column in keys else None)
+    batch_keys = broadcast_if_small(batch.select(*keys), batch_rows)
+    stored = join_null_safe(searched, batch_keys, keys, "left_semi")
+    if combine:
+        stored = materialize(stored)
+        batch = combine(stored, batch)
+    changes, change_count, stale_days = materialize_with(
+        _changes(table, stored, batch, keys), F.count("*"), F.collect_set("_old_day")
+    )
+    if change_count:
+        days = set(stale_days) | table.fragmented_days()
+        changed_keys = broadcast_if_small(changes.select(*keys), change_count)
+        untouched = join_null_safe(table.read(days), changed_keys, keys, "left_anti")
+        table.replace(untouched.unionByName(changes.drop("_old_day")), days, run, based_on=version)
 
 
 def _changes(table: Table, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -94,7 +94,7 @@ def _in_steps(transactions: DataFrame) -> DataFrame:
     start = times.floor_time("timestamp_utc", STEP_SECONDS)
     middle = start + times.interval(seconds=STEP_SECONDS // 2)
     moved = F.when(F.col("timestamp_utc") == start, start).otherwise(middle)
-    return rules.as_activity(transactions).withColumn("timestamp_utc", moved)
+    return rules.as_activity(transactions).drop("tx_id").withColumn("timestamp_utc", moved)
 
 
 def _totals(activity: DataFrame) -> DataFrame:

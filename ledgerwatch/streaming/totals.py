@@ -4,11 +4,10 @@ No watermark is set: a row counts for the day or hour it happened, however late
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerwatch.operators import alerts, dashboard, metrics
 from ledgerwatch.scaling.skew import lookup
-from ledgerwatch.storage.scratch import staged
+from ledgerwatch.storage.scratch import materialize_counted
 from ledgerwatch.storage.upsert import upsert
 from ledgerwatch.storage.warehouse import Warehouse
 from ledgerwatch.streaming.runner import Stream, start_batches
@@ -50,11 +49,11 @@ def start_wallet_metrics(
     by_token = warehouse.table("wallet_token_totals", totals.schema)
 
     def store(batch: DataFrame, run: str) -> None:
-        with staged(batch, F.count("*")) as (changed, size):
-            upsert(by_token, changed, ["observed_wallet", "token"], batch_rows=size)
-            wallets = changed.select("observed_wallet").distinct()
-            rows = lookup(by_token.read(), wallets, "observed_wallet", ["token"], "left_semi", size)
-            upsert(warehouse.wallet_metrics, metrics.roll_up_tokens(rows), ["observed_wallet"])
+        changed, size = materialize_counted(batch)
+        upsert(by_token, changed, ["observed_wallet", "token"], batch_rows=size)
+        wallets = changed.select("observed_wallet").distinct()
+        rows = lookup(by_token.read(), wallets, "observed_wallet", ["token"], "left_semi", size)
+        upsert(warehouse.wallet_metrics, metrics.roll_up_tokens(rows), ["observed_wallet"])
 
     query = start_batches(totals, warehouse, "wallet_metrics", store, every)
     return Stream(query, warehouse.wallet_metrics.read)

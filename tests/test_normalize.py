@@ -124,6 +124,11 @@ def test_a_long_fraction_is_not_read_as_a_double(spark):
     assert Decimal(row.amount) == Decimal("1.23456712345678901234567")
 
 
+def test_a_number_beyond_any_double_overflows(spark):
+    parsed = parse(spark, (GOOD_NAME, GOOD_BODY.replace('"1500000"', "1e400")))
+    assert normalize.rejects(parsed).first().reason == "amount_overflow"
+
+
 def test_each_record_is_rejected_for_its_first_fault_and_the_rest_load(spark):
     parsed = parse(spark, pull(*(raw for raw, _ in REJECTS), record()))
     rejects = normalize.rejects(parsed).orderBy("record_pos").collect()

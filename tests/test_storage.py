@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.storage import table as tables
 from ledgerwatch.storage.exports import export_json
-from ledgerwatch.storage.scratch import shared_folder, staged
+from ledgerwatch.storage.scratch import materialize_with, scratch_scope, shared_folder
 from ledgerwatch.storage.table import Table
 from ledgerwatch.storage.upsert import upsert
 from tests.support import NOW, assert_same_rows, json_lines, settings
@@ -35,9 +35,9 @@ def files_of(table):
 
 def test_a_new_table_is_empty_but_has_its_columns(spark, tmp_path):
     table = Table(spark, tmp_path, SCHEMA)
-    assert not table.exists()
+    assert table.version() == 0
     table.create()
-    assert table.exists() and table.is_empty()
+    assert table.version() == 1 and table.is_empty()
     assert table.read().columns == table.stored_columns() == ["key", "happened", "value"]
 
 
@@ -75,6 +75,16 @@ def test_an_update_moves_a_row_and_leaves_other_days_alone(table, frame):
     assert [Path(folder).name for folder in table.unused_folders()] == ["day=2025-03-31"]
 
 
+def test_an_update_fails_rather_than_undo_another_writer(table, frame):
+    def interrupted(stored, batch):
+        table.append(frame(("other", MARCH_1, 5)))
+        return batch
+
+    with pytest.raises(FileExistsError):
+        upsert(table, frame(("a", MARCH_1, 9)), ["key"], combine=interrupted)
+    assert_same_rows(table.read(), [*ROWS, ("other", MARCH_1, 5)])
+
+
 def test_unchanged_rows_and_empty_batches_write_nothing(table, frame):
     before = sorted(Path(table.path).rglob("*"))
     upsert(table, frame(*ROWS), ["key"])
@@ -104,8 +114,9 @@ def test_an_empty_export_leaves_nothing_behind(frame, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_staged_rows_live_in_the_shared_folder_for_their_block(spark):
-    with staged(spark.range(5), F.sum("id")) as (rows, total):
+def test_materialized_rows_live_in_the_shared_folder_for_their_scope(spark):
+    with scratch_scope():
+        rows, total = materialize_with(spark.range(5), F.sum("id"))
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert total == 10 and file.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not file.exists()
