@@ -1,5 +1,6 @@
 """The scheduled checks: rules, anomalies, the alert export, task failures and the dashboard."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +15,8 @@ from ledgerwatch.storage.exports import export_json, read_export
 from ledgerwatch.storage.scratch import scratch_scope
 from ledgerwatch.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @scratch_scope()
 def check_rules(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -26,6 +29,8 @@ def check_rules(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     version = log.version()
     if not log.has_run(run):
         in_force = rules.load_rules(warehouse.alert_thresholds.read())
+        if not in_force:
+            logger.warning("No rules are in force; has the warehouse been set up?")
         recent = warehouse.transactions.read_recent(as_of, rules.longest_period(in_force))
         breaches = rules.breaches(rules.as_activity(recent), in_force, as_of)
         log.append(alerts.new_log_rows(breaches, log.read(), as_of), run, based_on=version)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import times
 from ledgerwatch.scaling.groups import Groups, Running
+from ledgerwatch.scaling.ranks import distribution, median
 from ledgerwatch.scaling.skew import KeySkew, lookup
 from ledgerwatch.storage.scratch import materialize_counted
 
@@ -61,39 +62,52 @@ def _with_statistics(rows: DataFrame, groups: Groups, *ranks: str) -> DataFrame:
     return groups.totals(groups.totals(rows, **moments), **medians)
 
 
-def _limit(rank: str) -> Column:
+def _limit(median_column: str, stddev_column: str) -> Column:
     """Null for a baseline of fewer than two amounts, which have no standard deviation."""
-    return F.col(f"{rank}_median") + F.col(f"{rank}_stddev") * DEVIATIONS
+    return F.col(median_column) + F.col(stddev_column) * DEVIATIONS
 
 
 def _with_limits(transactions: DataFrame, as_of: datetime, days: int) -> DataFrame:
-    def judge(rows: DataFrame, groups: Groups) -> DataFrame:
-        return _with_statistics(_ranked(rows, groups, rank=F.lit(True)), groups, "rank")
+    """Each amount of the period with its wallet's median, standard deviation and limit."""
+    kept = ["wallet", "transaction_id", "amount"]
+
+    def by_ranking(rows: DataFrame, groups: Groups) -> DataFrame:
+        return _with_statistics(_ranked(rows, groups, rank=F.lit(True)), groups, "rank").select(
+            *kept,
+            F.col("rank_median").alias("median_amount"),
+            F.col("rank_stddev").alias("stddev_amount"),
+        )
+
+    def by_narrowing(rows: DataFrame, groups: Groups) -> DataFrame:
+        """Rank only the amounts in a band around the middle, found with a far finer sketch.
+
+        Moving all others to the band's ends leaves the median exactly where it is, and lets each
+        task merge them into two rows, so that a busy wallet's transactions are never shuffled.
+        """
+        band = F.percentile_approx("value", [0.499, 0.501], accuracy=10_000)
+        rows = groups.totals(rows, band=band, stddev_amount=F.stddev_samp("value"))
+        narrowed = F.greatest(F.least("value", F.array_max("band")), F.array_min("band"))
+        middles = distribution(rows, ["wallet"], narrowed).groupBy("wallet")
+        # One row for each of the few thousand busy wallets at most.
+        medians = F.broadcast(middles.agg(median().alias("median_amount")))
+        return rows.join(medians, "wallet").select(*kept, "median_amount", "stddev_amount")
 
     rows = _amounts(transactions, times.within("timestamp_utc", as_of, days))
-    judged = KeySkew.measure(rows, "wallet").per_group(rows, judge)
-    return judged.withColumn("amount_limit", _limit("rank"))
+    judged = KeySkew.measure(rows, "wallet").per_group(rows, by_ranking, compute_busy=by_narrowing)
+    return judged.withColumn("amount_limit", _limit("median_amount", "stddev_amount"))
 
 
 def amount_limits(transactions: DataFrame, as_of: datetime, days: int = BASELINE_DAYS) -> DataFrame:
     """The limit of each wallet that has at least two amounts in the period."""
-    second_amounts = _with_limits(transactions, as_of, days).where(F.col("rank") == 2)
-    return second_amounts.select("wallet", "amount_limit")
+    limits = _with_limits(transactions, as_of, days).select("wallet", "amount_limit")
+    return limits.dropna().distinct()
 
 
 def large_transactions(
     transactions: DataFrame, as_of: datetime, days: int = BASELINE_DAYS
 ) -> DataFrame:
     """The transactions of the period that exceed their wallet's limit for the same period."""
-    flagged = _with_limits(transactions, as_of, days).where(exceeds_limit())
-    return flagged.select(
-        "wallet",
-        "transaction_id",
-        "amount",
-        F.col("rank_median").alias("median_amount"),
-        F.col("rank_stddev").alias("stddev_amount"),
-        "amount_limit",
-    )
+    return _with_limits(transactions, as_of, days).where(exceeds_limit())
 
 
 def unmasked(
@@ -110,8 +124,9 @@ def unmasked(
             {"flagged_round": F.lit(None).cast("int"), "amount_limit": F.lit(None).cast("double")}
         )
         remains = F.col("flagged_round").isNull()
+        new_limit = _limit("rank_median", "rank_stddev")
+        limit = F.when(remains, new_limit).otherwise(F.col("amount_limit"))
         for number in range(1, passes + 1):
-            limit = F.when(remains, _limit("rank")).otherwise(F.col("amount_limit"))
             flagged_in = F.coalesce("flagged_round", F.when(exceeds_limit(), number))
             rows = (
                 _with_statistics(rows, groups, "rank")
@@ -141,12 +156,13 @@ def backtest(
             name: F.datediff(F.lit(date), "day").between(1, days)
             for name, date in baselines.items()
         }
+        limits = [_limit(f"{name}_median", f"{name}_stddev") for name in baselines]
         return _with_statistics(_ranked(rows, groups, **members), groups, *baselines).select(
             "wallet",
             "transaction_id",
             "amount",
             of_own_day([F.col(f"{name}_count") for name in baselines]).alias("baseline_count"),
-            of_own_day([_limit(name) for name in baselines]).alias("amount_limit"),
+            of_own_day(limits).alias("amount_limit"),
         )
 
     start = times.midnight(F.lit(dates[0] - timedelta(days=days)))
@@ -169,7 +185,7 @@ def approximate_limits(
             F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("approx_median"),
         )
         .where(F.col("amount_count") >= 2)
-        .withColumn("amount_limit", F.col("approx_median") + F.col("stddev_amount") * DEVIATIONS)
+        .withColumn("amount_limit", _limit("approx_median", "stddev_amount"))
     )
     side = limits.select("wallet", "amount_limit")
     flagged = (

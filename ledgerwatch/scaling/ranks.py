@@ -53,3 +53,9 @@ def percentile(percent: int) -> Column:
     """An aggregate over a ``distribution``: the value at position ``ceil(n * percent / 100)``."""
     reached = F.col("rows_up_to") * 100 >= F.col("group_rows") * percent
     return F.min(F.when(reached, F.col("value")))
+
+
+def median() -> Column:
+    """An aggregate over a ``distribution``: the middle value, or the mean of the middle two."""
+    upper = F.min(F.when(F.col("rows_up_to") * 2 > F.col("group_rows"), F.col("value")))
+    return (percentile(50) + upper) / 2

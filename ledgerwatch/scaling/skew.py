@@ -24,6 +24,8 @@ MAX_BUSY_KEYS = 5_000
 # Several pieces per shuffle partition even out the pieces that hash to the same one.
 PIECES_PER_PARTITION = 4
 
+GroupStep = Callable[[DataFrame, Groups], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeySkew:
@@ -50,14 +52,17 @@ class KeySkew:
         return F.xxhash64(*self.keys).isin(*self.busy_hashes)
 
     def per_group(
-        self, rows: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]
+        self, rows: DataFrame, compute: GroupStep, compute_busy: GroupStep | None = None
     ) -> DataFrame:
-        """Apply ``compute(rows, groups)`` to the ordinary groups and to the busy ones."""
+        """Apply ``compute(rows, groups)`` to the ordinary groups and to the busy ones.
+
+        ``compute_busy`` takes over the latter where there is a cheaper way for a few huge groups.
+        """
         if not self.busy_hashes:
             return compute(rows, WholeGroups(self.keys))
         ordinary = compute(rows.where(~self.is_busy), WholeGroups(self.keys))
-        busy = compute(rows.where(self.is_busy), SplitGroups(self.keys, self.pieces))
-        return ordinary.unionByName(busy)
+        split = SplitGroups(self.keys, self.pieces)
+        return ordinary.unionByName((compute_busy or compute)(rows.where(self.is_busy), split))
 
     def join(
         self,

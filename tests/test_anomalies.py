@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from ledgerwatch.operators import bursts, counterparties, large_amounts
 from ledgerwatch.operators.rules import as_activity
 from tests.support import NOW, ago, assert_same_rows, transactions, tx
@@ -28,6 +30,19 @@ def test_only_an_amount_above_the_median_plus_three_deviations_is_large(spark, e
     assert_same_rows(flagged.drop("transaction_id"), [("spike", rows[15][5], 1.0, 25.0, 76.0)])
 
 
+def test_medians_of_busy_wallets_are_exact(spark):
+    # Squares in scrambled order: an even and an odd number of them, far more than a sketch keeps.
+    rows = spark.range(240_001, numPartitions=16).selectExpr(
+        "string(id) AS tx_id",
+        f"TIMESTAMP_NTZ '{NOW}' AS timestamp_utc",
+        "cast(if(id < 2, 1e15, pow(id * 7919 % 240001, 2)) AS decimal(38, 8)) AS amount",
+        "string(id % 2) AS observed_wallet",
+    )
+    exact = rows.groupBy("observed_wallet").agg(F.median("amount"))
+    flagged = large_amounts.large_transactions(rows, NOW).select("wallet", "median_amount")
+    assert sorted(flagged.collect()) == sorted(exact.collect())
+
+
 def test_further_passes_find_what_a_huge_amount_hides(spark):
     rows = with_amounts("A", ["1"] * 15 + ["101", "1000000"])
     flagged = large_amounts.unmasked(transactions(spark, rows), NOW)
