@@ -11,23 +11,30 @@ from ledgerwatch.storage.scratch import materialize
 
 ASPECTS = ("count", "volume", "timing", "counterparties")
 
-# One normal day in a thousand lies farther out: the root of that chi-squared quantile for four.
-OUTLIER_SCORE = 4.297
+# Days this many standard deviations from the usual are flagged.
+OUTLIER_SCORE = 5
 
 # A wallet's usual day starts from that of all wallets, as if it had this many such days already.
 PRIOR_DAYS = 0.5
 
+# Doing less than usual is rarely a concern, so it counts only by this share.
+QUIET_WEIGHT = 0.25
+
+# Small counts move in lockstep. Trusting correlations only this far keeps a day with two transfers
+# to the same counterparty from looking impossible.
+CORRELATION_WEIGHT = 0.6
+
 # Added to each variance, so that an aspect which never varies can be inverted.
 LEAST_VARIANCE = 1e-3
 
 
 def wallet_days(transactions: DataFrame) -> DataFrame:
-    """What each wallet did on each of its active dates."""
+    """What each wallet did on each of its active dates. Unknown counterparties count as one."""
     return transactions.groupBy("observed_wallet", day_of("timestamp_utc").alias("tx_date")).agg(
         F.count("*").alias("tx_count"),
         F.zeroifnull(F.sum(F.abs(F.col("amount").cast("double")))).alias("volume"),
         F.count_if(is_at_night()).alias("night_count"),
-        F.count_distinct(counterparty()).alias("counterparties"),
+        F.count_distinct(F.coalesce(counterparty(), F.lit(""))).alias("counterparties"),
     )
 
 
@@ -35,9 +42,9 @@ def score_wallet_days(transactions: DataFrame, fits: int = 2) -> DataFrame:
     """``wallet_days`` with an ``outlier_score``, a flag, and the aspect that adds most to it.
 
     Each day is compared with the wallet's other days. How such differences normally vary, and
-    vary together, is learned over all wallets, and the score is the Mahalanobis distance. So many
-    transactions with a single counterparty stand out even where neither figure does alone. Each
-    further fit leaves out the outliers found so far, which would blur the picture of normal.
+    vary together, is learned over all wallets, and the score is the Mahalanobis distance. So a day
+    that is busy, large and nocturnal stands out even where no single figure does. Each further fit
+    leaves out the outliers found so far, which would blur the picture of normal.
     """
     days = materialize(wallet_days(transactions))
     differences = materialize(_differences(days))
@@ -64,7 +71,8 @@ def _differences(days: DataFrame) -> DataFrame:
     columns = {}
     for aspect, figure, mean in zip(ASPECTS, figures, overall):
         usual = (F.sum(figure).over(wallet) - figure + PRIOR_DAYS * mean) / other_days
-        columns[f"{aspect}_difference"] = figure - usual
+        excess = figure - usual
+        columns[f"{aspect}_difference"] = F.greatest(excess, excess * QUIET_WEIGHT)
     return days.withColumns(columns)
 
 
@@ -73,7 +81,8 @@ def _precision(differences: DataFrame) -> np.ndarray:
     products = [F.avg(_difference(a) * _difference(b)) for a in ASPECTS for b in ASPECTS]
     moments = differences.agg(*map(F.zeroifnull, products)).first()
     covariance = np.reshape(moments, (len(ASPECTS), len(ASPECTS)))
-    return np.linalg.inv(covariance + LEAST_VARIANCE * np.eye(len(ASPECTS)))
+    variances = np.diag(covariance.diagonal() * (1 - CORRELATION_WEIGHT) + LEAST_VARIANCE)
+    return np.linalg.inv(covariance * CORRELATION_WEIGHT + variances)
 
 
 def _score(differences: DataFrame, precision: np.ndarray) -> DataFrame:

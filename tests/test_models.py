@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.models import forecast, kinds, outliers, risk, segments
 from ledgerwatch.plans import models
+from ledgerwatch.plans.catalog import sql_definition
 from ledgerwatch.sources.dataset import read_table
 from tests.support import ago, assert_same_rows, data_dir, run_sql, transactions, tx
 
@@ -145,3 +146,12 @@ def test_planted_odd_days_get_the_highest_scores(spark):
     top = {(day.observed_wallet, day.main_factor) for day in days[:3] if day.is_outlier}
     assert top == {("w0", "volume"), ("w1", "timing"), ("w2", "count")}
     assert len(days) == 603 and sum(day.is_outlier for day in days) <= 15
+
+
+def test_flagged_days_are_rare_and_often_known_bursts(spark):
+    folder = data_dir("sf0.1")
+    days = models.wallet_day_outlier_model(spark, folder)
+    flagged = {day[:2] for day in days.where("is_outlier").collect()}
+    bursts = {burst[:2] for burst in run_sql(sql_definition("burst_days_backtest"), folder)}
+    assert 0 < len(flagged) < 0.03 * days.count()
+    assert len(flagged & bursts) / len(flagged) > 5 * len(bursts) / days.count()
