@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Half a million rows of keys and a few figures take well under 100 MB on an executor.
 MAX_BROADCAST_ROWS = 500_000
 
+# Ten million 64-bit hashes take under 1 GB there.
+MAX_BROADCAST_HASHES = 10_000_000
+
 
 def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow side whose rows have been counted; a larger one is shuffled."""
@@ -21,3 +24,16 @@ def join_null_safe(
     renamed = {key: f"_side_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(side.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """The rows of a huge table whose keys, the columns of ``wanted``, occur there.
+
+    Keys that are too many to broadcast may still fit as hashes. Those sift the table where it
+    lies, so that only about as many rows as there are keys are shuffled for the exact match.
+    """
+    keys = wanted.columns
+    if MAX_BROADCAST_ROWS < wanted_count <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+        rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return join_null_safe(rows, broadcast_if_small(wanted, wanted_count), keys, "left_semi")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
+from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe, rows_with_keys
 from ledgerwatch.storage.scratch import (
     materialize,
     materialize_counted,
@@ -45,18 +45,18 @@ def upsert(
 
     # Unless the key fixes the day, an update may move a row, so every day has to be searched.
     searched = table.read(table.days_of(batch) if table.day_column in keys else None)
-    batch_keys = broadcast_if_small(batch.select(*keys), batch_rows)
-    stored = join_null_safe(searched, batch_keys, keys, "left_semi")
+    stored = rows_with_keys(searched, batch.select(*keys), batch_rows)
     if combine:
         stored = materialize(stored)
         batch = combine(stored, batch)
-    changes, change_count, stale_days = materialize_with(
-        _changes(table, stored, batch, keys), F.count("*"), F.collect_set("_old_day")
+    figures = F.count("*"), F.count("_old_day"), F.collect_set("_old_day")
+    changes, change_count, update_count, stale_days = materialize_with(
+        _changes(table, stored, batch, keys), *figures
     )
     if change_count:
         days = set(stale_days) | table.fragmented_days()
-        changed_keys = broadcast_if_small(changes.select(*keys), change_count)
-        untouched = join_null_safe(table.read(days), changed_keys, keys, "left_anti")
+        updated = broadcast_if_small(changes.dropna(subset="_old_day").select(*keys), update_count)
+        untouched = join_null_safe(table.read(days), updated, keys, "left_anti")
         table.replace(untouched.unionByName(changes.drop("_old_day")), days, run, based_on=version)
 
 

@@ -1,11 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -123,6 +124,12 @@ def results_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[st
         pool.shutdown(cancel_futures=True)
 
 
+def plan_text(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> list[tuple]:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:

@@ -7,19 +7,18 @@ import pytest
 from ledgerwatch.operators import normalize
 from ledgerwatch.plans.catalog import all_queries
 from ledgerwatch.sources.dataset import read_pulls
-from tests.support import settings
+from tests.support import plan_text, settings
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
+def plan_of(spark, odd_dir):
     def explain(name):
         fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}
         with settings(spark, fixed):
-            all_queries()[name](spark, odd_dir).explain()
-        return capsys.readouterr().out
+            return plan_text(all_queries()[name](spark, odd_dir))
 
     return explain
 
@@ -65,11 +64,10 @@ def test_new_counterparties_scans_once(plan_of):
     assert plan_of("new_counterparties").count("FileScan") == 1
 
 
-def test_parsing_stays_in_compiled_jvm_code(spark, odd_dir, capsys):
+def test_parsing_stays_in_compiled_jvm_code(spark, odd_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         parsed = normalize.parse_pulls(read_pulls(spark, odd_dir))
-        normalize.structured_records(parsed).explain("codegen")
-    plan = capsys.readouterr().out
+        plan = plan_text(normalize.structured_records(parsed), "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan)]
     assert 0 < min(sizes) and max(sizes) < LARGEST_COMPILED_METHOD
     assert "EvalPython" not in plan

@@ -5,12 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.scaling import skew
+from ledgerwatch.scaling import joins, skew
 from ledgerwatch.scaling.actions import run_together
 from ledgerwatch.scaling.groups import Running
 from ledgerwatch.scaling.ranks import distribution, numbered, percentile
 from ledgerwatch.scaling.skew import KeySkew, lookup, repeated_lookup
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_text, settings
 
 DRAW = random.Random(1)
 KEYS = ["busy"] * 150 + [None] * 60 + [f"k{number % 30}" for number in range(90)]
@@ -60,6 +60,15 @@ def test_lookups_equal_plain_joins(spark, rows, either_size):
         assert_same_rows(join(side), rows.join(side, "key").drop("value").collect())
 
 
+@pytest.mark.parametrize(("most_hashes", "broadcasts"), [(3, True), (2, False)])
+def test_keys_are_sifted_by_hash(spark, rows, as_if_huge, monkeypatch, most_hashes, broadcasts):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", most_hashes)
+    wanted = spark.createDataFrame([("busy", 3), (None, 150), ("k1", 0)], "key string, place int")
+    found = joins.rows_with_keys(rows, wanted, 3)
+    assert ("BroadcastHashJoin" in plan_text(found)) == broadcasts
+    assert_same_rows(found, [ROWS[3], ROWS[150]])
+
+
 def test_rows_are_numbered_across_partitions(spark, rows):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = numbered(rows, [F.desc("place")], "number", first=2**40).collect()
