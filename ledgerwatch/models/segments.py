@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.models.features import is_incoming, share
-from ledgerwatch.storage.scratch import materialize_with
+from ledgerwatch.storage.scratch import materialize_counted
 
 
 def behaviour(transactions: DataFrame) -> DataFrame:
@@ -24,14 +24,13 @@ def behaviour(transactions: DataFrame) -> DataFrame:
 
 def segment_wallets(transactions: DataFrame, segments: int = 6, seed: int = 7) -> DataFrame:
     """Each wallet's ``behaviour`` and its segment, by k-means on the standardized figures."""
-    described = behaviour(transactions)
-    names = described.drop("observed_wallet").columns
-    wallets, vary = materialize_with(described, F.min(F.struct(names)) < F.max(F.struct(names)))
-    if not vary:
+    wallets, wallet_count = materialize_counted(behaviour(transactions))
+    if not wallet_count:
         return wallets.withColumn("segment", F.lit(0))
     stages = [
-        VectorAssembler(inputCols=names, outputCol="figures"),
+        VectorAssembler(inputCols=wallets.drop("observed_wallet").columns, outputCol="figures"),
         StandardScaler(inputCol="figures", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.02, seed=seed),
+        # The default solver fails if there are fewer different wallets than segments.
+        KMeans(k=segments, predictionCol="segment", solver="row", maxIter=100, tol=0.02, seed=seed),
     ]
     return Pipeline(stages=stages).fit(wallets).transform(wallets).drop("figures", "features")

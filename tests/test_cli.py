@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from ledgerwatch import cli
+from ledgerwatch.plans.catalog import all_queries
 from ledgerwatch.streaming.findings import LIMITS
 from tests.support import NOW, json_lines, land, pull, record
 
@@ -46,3 +49,8 @@ def test_a_query_runs_for_the_given_time(run, spark, odd_dir, tmp_path):
 
 def test_queries_are_listed_with_their_purpose(run):
     assert "silent_wallets: Watched wallets without activity" in run("list")
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []

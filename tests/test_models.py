@@ -40,10 +40,11 @@ def test_segment_features(odd_transactions, odd_dir):
     assert_same_rows(segments.behaviour(odd_transactions), run_sql(expected, odd_dir))
 
 
-@pytest.mark.parametrize("wallets", ["X", "XYZ"])
-def test_identical_wallets_form_one_segment(spark, wallets):
-    result = segments.segment_wallets(transactions(spark, [tx(1, wallet) for wallet in wallets]))
-    assert [row.segment for row in result.collect()] == [0] * len(wallets)
+@pytest.mark.parametrize("sizes", [[1], [1, 1, 1], [1, 1, 3]])
+def test_fewer_kinds_of_wallet_than_segments(spark, sizes):
+    rows = [tx(n, f"w{w}", recipient=str(n)) for w, size in enumerate(sizes) for n in range(size)]
+    found = [row.segment for row in segments.segment_wallets(transactions(spark, rows)).collect()]
+    assert (len(found), len(set(found))) == (len(sizes), len(set(sizes)))
 
 
 def test_kinds_of_held_out_wallets_are_mostly_right(spark):
