@@ -52,7 +52,8 @@ def new_counterparties(
     in_period = within("timestamp_utc", as_of, days)
     remembered = F.col("timestamp_utc") <= at(as_of) if all_history else in_period
     firsts = first_transfers(as_transfers(transactions.where(remembered)))
-    # Matching on the id as well keeps the recipients of a busy wallet spread over tasks.
+    # Matching on the id as well keeps the recipients of a busy wallet spread over tasks. A
+    # null-safe join adds no filter to either side, so both share one scan and one shuffle.
     same_row = ["wallet", "transaction_id"]
     return join_null_safe(firsts, opening_transfers(firsts), same_row, "left_anti").where(in_period)
 

@@ -1,5 +1,6 @@
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -64,6 +65,13 @@ def test_a_late_pull_loses_even_to_a_newer_one_that_changed_nothing(warehouse):
     assert_same_rows(warehouse.transactions.read(), [tx("t1")])
 
 
+def test_a_merge_that_failed_keeps_no_older_pull_out(warehouse):
+    with patch.object(load, "upsert", side_effect=OSError), pytest.raises(OSError):
+        merge(warehouse, structured("t1", "2", pulled_at=NOW))
+    merge(warehouse, structured("t1", "1", pulled_at=ago(days=1)))
+    assert_same_rows(warehouse.transactions.read(), [tx("t1")])
+
+
 def test_originals_keep_their_types_and_survive_later_merges(spark, tmp_path):
     first = pull(record(contractType=31, block=7.0, confirmed="true"), record(hash="t2", block=7))
     later = pull(record(hash="t2", block=8, contractType=1.5), time=ago(minutes=-10))
@@ -152,16 +160,13 @@ def test_a_dashboard_refresh_replaces_the_last(spark, monitored, odd_dir):
     assert not any(panel.count() for panel in panels.values())
 
 
-def test_a_cycle_gets_past_a_failed_step_and_a_repeat_completes_it(
-    spark, monitored, watchlist, monkeypatch
-):
+def test_a_cycle_gets_past_a_failed_step_and_a_repeat_completes_it(spark, monitored, watchlist):
     def broken_report(warehouse, as_of):
         raise OSError("disk full")
 
     files = [pull(record(toAddress="青苔"), None), pull(record(), wallet="unwatched")]
     pulls = spark.createDataFrame(files, schemas.RAW_PULLS)
-    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
-        patch.setattr(cycle, "report_anomalies", broken_report)
+    with patch.object(cycle, "report_anomalies", broken_report), pytest.raises(ExceptionGroup):
         cycle.run_cycle(monitored, pulls, watchlist, NOW)
     out = Path(monitored.root, "out")
     alert = {"WALLET": "A", "RULE": ANY_TRANSACTION[0], "VALUE": 2.0, "THRESHOLD": 0.0}
