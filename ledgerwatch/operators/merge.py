@@ -25,16 +25,19 @@ def latest_records(records: DataFrame, values: Sequence[Column | str]) -> DataFr
     return records.groupBy(*RECORD_KEY).agg(latest.alias("latest")).select(*RECORD_KEY, "latest.*")
 
 
-def to_table_rows(records: DataFrame, keep_raw: bool = False) -> DataFrame:
+def to_table_rows(
+    records: DataFrame, keep_raw: bool = False, zero_as_null: bool = True
+) -> DataFrame:
     """One table row for each key of the structured records, skipping those that don't fit.
 
-    Empty text and an amount of exactly zero become null: no party, and no value moved.
+    Empty text becomes null. With ``zero_as_null`` so does an amount of exactly zero, which
+    keeps calls that moved no value out of means and medians.
     """
     carried = [*VALUES, "raw"] if keep_raw else VALUES
     rows = latest_records(records.where(fits_table()), carried)
     text = F.col("amount")
     cleaned = {name: F.nullif(name, F.lit("")) for name in ("from_address", "to_address", "token")}
-    cleaned["amount"] = F.when(~is_zero_text(text), parse_decimal(text))
+    cleaned["amount"] = F.when(~(is_zero_text(text) & F.lit(zero_as_null)), parse_decimal(text))
     return rows.withColumns(cleaned).withColumnRenamed("transaction_id", "tx_id")
 
 

@@ -104,8 +104,9 @@ def _first_fault() -> Column:
 
 
 def loadable_records(parsed: DataFrame) -> DataFrame:
-    """The records that nothing rejects."""
-    return parsed.where(is_record() & F.col("reason").isNull())
+    """The records that nothing rejects, ready to be merged."""
+    accepted = parsed.where(is_record() & F.col("reason").isNull())
+    return accepted.withColumnRenamed("record_json", "raw")
 
 
 def structured_records(parsed: DataFrame) -> DataFrame:

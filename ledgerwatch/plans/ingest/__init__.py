@@ -132,7 +132,7 @@ def upsert_transactions(
 def load_with_raw_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pulls with their original records, and query further fields from those."""
     warehouse = Warehouse.temporary(spark, keep_raw=True)
-    load.merge_records(warehouse, normalize.structured_records(_parsed(spark, data_dir)))
+    load.merge_records(warehouse, normalize.loadable_records(_parsed(spark, data_dir)))
     return record_details.with_raw_fields(warehouse.transactions.read())
 
 

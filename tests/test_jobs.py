@@ -58,6 +58,12 @@ def test_merging_creates_the_table_and_reports_what_it_skipped(warehouse):
     assert [line["amount"] for line in json_lines(report.skipped_path)] == ["1E+30"]
 
 
+def test_zero_amounts_can_be_kept(spark, warehouse):
+    records = spark.createDataFrame([structured("t1", "0E-18")], schemas.STRUCTURED_RECORDS)
+    load.merge_records(warehouse, records, zero_as_null=False)
+    assert_same_rows(warehouse.transactions.read(), [tx("t1", amount="0")])
+
+
 def test_a_late_pull_loses_even_to_a_newer_one_that_changed_nothing(warehouse):
     merge(warehouse, structured("t1", "1", pulled_at=ago(days=3)))
     merge(warehouse, structured("t1", "1", pulled_at=NOW))
