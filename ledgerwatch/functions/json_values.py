@@ -5,7 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser would otherwise refuse strings of more than 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def evaluated_once(expression: Column) -> Column:

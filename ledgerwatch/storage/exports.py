@@ -5,10 +5,15 @@ import posixpath
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.json_values import ANY_LENGTH
 from ledgerwatch.storage.files import Location, WorkFolder
 from ledgerwatch.storage.table import no_rows
 
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+    **ANY_LENGTH,
+}
 
 
 def export_json(rows: DataFrame, folder: str, name: str) -> str | None:

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerwatch import schemas
 from ledgerwatch.jobs import archive, cycle, load, metrics, monitoring, setup
+from ledgerwatch.operators.pulls import landed_records
 from ledgerwatch.operators.record_details import with_raw_fields
 from ledgerwatch.plans import ingest
 from ledgerwatch.plans.catalog import sql_definition
@@ -97,6 +98,13 @@ def test_the_archive_holds_each_watched_pull_once_and_untouched(spark, warehouse
     assert_same_rows(archive.read_archive(warehouse).select("file_name", "body"), kept)
 
 
+def test_a_pull_with_a_huge_memo_is_archived_and_read_whole(spark, warehouse, watchlist):
+    pulls = spark.createDataFrame([pull(record(data="x" * 21_000_000))], schemas.RAW_PULLS)
+    archive.archive_pulls(warehouse, pulls, watchlist)
+    records = landed_records(archive.read_archive(warehouse))
+    assert records.selectExpr("tx_hash", "length(record_json) > 21e6").collect() == [("t1", True)]
+
+
 def test_setup_counts_match_the_queries_of_the_same_names(spark, odd_dir):
     sources = {
         ("transactions", "table"): "FROM wallet_transactions",
