@@ -8,7 +8,7 @@ place. Readers see the table before or after a write, never during it.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -46,6 +46,7 @@ class Table:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
         self.day_column = day_column
+        self.after_write: Callable[[], None] = lambda: None
 
     def version(self) -> int:
         """How often the table has been written; 0 if it doesn't exist."""
@@ -187,6 +188,7 @@ class Table:
         columns = {field.name: field.dataType.simpleString() for field in self.schema}
         draft.write_text(json.dumps({"columns": columns, "parts": parts}))
         draft.publish_as(self._version_file(version))
+        self.after_write()
 
 
 class ExternalTable:

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
@@ -5,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.times import utc_now
 from ledgerwatch.jobs import archive, cycle, load, metrics, monitoring, setup
 from ledgerwatch.operators.pulls import landed_records
 from ledgerwatch.operators.record_details import with_raw_fields
@@ -128,6 +130,15 @@ def test_setup_seeds_the_standard_rules_and_keeps_what_is_stored(spark, warehous
     assert_same_rows(thresholds, [(7, 100.0), (30, 300.0), (7, 500000.0), (30, 2000000.0)])
 
 
+def test_views_follow_later_loads_and_the_clock(spark, warehouse):
+    setup.set_up(warehouse)
+    now = utc_now()
+    merge(warehouse, structured("new", time=now), structured("old", time=now - timedelta(days=8)))
+    metrics.refresh_metrics(warehouse)
+    assert spark.table("wallet_metrics_7d").first().tx_count_7d == 1
+    assert 0 <= spark.table("wallet_metrics_view").first().minutes_since_last_tx < 30
+
+
 def test_snapshots_are_added_once_and_a_backfill_replaces_only_its_own(spark, warehouse):
     midnight = ago(hours=18)
     warehouse.transactions.replace(transactions(spark, [tx("t1", time=ago(days=5))]))
