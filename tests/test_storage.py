@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -120,3 +121,13 @@ def test_materialized_rows_live_in_the_shared_folder_for_their_scope(spark):
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert total == 10 and file.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not file.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
