@@ -1,65 +1,69 @@
-"""Addresses that are linked by any chain of transfers."""
+"""Connected components, and the addresses that are linked by any chain of transfers."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.graph.network import both_directions, rename_ends
 from ledgerwatch.scaling.skew import lookup
-from ledgerwatch.storage.scratch import materialize, materialize_counted
+from ledgerwatch.storage.scratch import LoopState, materialize, materialize_counted
 
 
 def address_clusters(transactions: DataFrame) -> DataFrame:
-    """Each address with its cluster's smallest address and size.
-
-    In every step each node joins the neighbour with the lowest hash, and linked groups become the
-    nodes of the next step. The graph shrinks by a constant share each time, so even a chain of
-    a million transfers takes a few dozen steps, each cheaper than the one before.
-    """
+    """Each address with its cluster's smallest address and size."""
     links = transactions.select(
         F.col("from_address").alias("source"), F.col("to_address").alias("target")
-    ).dropna()
-    # Loops stay for the first step, so that an address which only pays itself is kept.
-    edges = materialize(_undirected(links))
-    steps = []
-    while True:
-        leaders, node_count = materialize_counted(_leaders(edges, seed=len(steps)))
-        steps.append((leaders, node_count))
-        merged = rename_ends(edges, leaders, node_count).where(F.col("source") != F.col("target"))
-        edges, edge_count = materialize_counted(_undirected(merged))
-        if not edge_count:
-            break
-
-    members = _final_leaders(steps)
+    )
+    members, _ = connected_components(materialize(_undirected(links.dropna())))
     clusters, cluster_count = materialize_counted(
         members.groupBy("leader").agg(
             F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
         )
     )
-    labelled = lookup(members, clusters, "leader", ["node"], side_rows=cluster_count)
+    labelled = lookup(members, clusters, "leader", ["node"], "inner", cluster_count, "cluster_size")
     return labelled.select(F.col("node").alias("address"), "cluster_id", "cluster_size")
 
 
+def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``node`` of stored edges with a ``leader`` that names its component, and their number.
+
+    In every step each node joins its lowest neighbour, and linked groups become the nodes of the
+    next step. The first step compares the nodes themselves, which folds a star around a low node
+    at once. Later ones compare hashes, so the graph shrinks by a constant share each time: even a
+    chain of a million edges takes a few dozen steps, each cheaper than the one before.
+    """
+    steps, remaining = [], LoopState()
+    while True:
+        leaders, node_count = materialize_counted(_leaders(edges, step=len(steps)))
+        steps.append((leaders, node_count))
+        merged = rename_ends(edges, leaders, node_count).where(F.col("source") != F.col("target"))
+        edges, edge_count = remaining.advance(_undirected(merged), F.count("*"))
+        if not edge_count:
+            return _final_leaders(steps)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("source", "target"), F.greatest("source", "target")
     return edges.select(*ends).toDF("source", "target").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the lowest among itself and its neighbours."""
 
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+    def rank(node: Column | str) -> Column | str:
+        return F.xxhash64(F.lit(step), node) if step else node
 
-    lowest = F.least(F.min(ticket("target")), ticket("source"))
-    return both_directions(edges).groupBy("source").agg(lowest["node"]).toDF("node", "leader")
+    neighbours = both_directions(edges).select(
+        F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("neighbour")
+    )
+    return neighbours.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("leader"))
 
 
-def _final_leaders(steps: list[tuple[DataFrame, int]]) -> DataFrame:
-    """Follow each address through all steps, from the last, where the tables are smallest."""
+def _final_leaders(steps: list[tuple[DataFrame, int]]) -> tuple[DataFrame, int]:
+    """Follow each node through all steps, from the last, where the tables are smallest."""
     resolved, resolved_count = steps[-1]
     for leaders, node_count in reversed(steps[:-1]):
         later = resolved.toDF("leader", "final")
         joined = lookup(leaders, later, "leader", ["node"], "left", resolved_count)
         resolved = joined.select("node", F.coalesce("final", "leader").alias("leader"))
         resolved_count = node_count
-    return materialize(resolved)
+    return materialize(resolved) if len(steps) > 1 else resolved, resolved_count

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.graph.network import build_network
 from ledgerwatch.scaling.skew import lookup, repeated_lookup
-from ledgerwatch.storage.scratch import materialize_with
+from ledgerwatch.storage.scratch import LoopState
 
 
 def address_rank(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,9 +21,10 @@ def address_rank(transactions: DataFrame, iterations: int = 20, damping: float =
     shares = shares.union(nodes.select("node", "node", F.lit(0.0)))
 
     scores = nodes.select("node", F.lit(1 / count).alias("score"))
+    state = LoopState()
     with repeated_lookup(shares, "node", ["target"], count) as join_shares:
         for _ in range(iterations):
-            received, passed_on = materialize_with(
+            received, passed_on = state.advance(
                 join_shares(scores)
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("share")).alias("received")),

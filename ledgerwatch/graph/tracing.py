@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.times import at, within
 from ledgerwatch.scaling.groups import Groups, Running
 from ledgerwatch.scaling.skew import KeySkew, lookup
-from ledgerwatch.storage.scratch import materialize_counted, materialize_with
+from ledgerwatch.storage.scratch import LoopState, materialize_counted
 
 # Most searches end within this many steps, and never pay for building shortcuts.
 STEPS_WITHOUT_SHORTCUTS = 16
@@ -41,15 +41,14 @@ def trace_funds(
         ).distinct()
     )
     longest, longest_count = hops, hop_count
+    state = LoopState()
     for step in count():
         if not improved:
             return reached.drop("improved")
         if longest_count and 0 <= step - STEPS_WITHOUT_SHORTCUTS < hop_count.bit_length():
             longest, longest_count = materialize_counted(_doubled(longest, longest_count))
             hops = hops.unionByName(longest)
-        reached, improved = materialize_with(
-            _advance(reached, improved, hops), F.count_if("improved")
-        )
+        reached, improved = state.advance(_advance(reached, improved, hops), F.count_if("improved"))
 
 
 def _advance(reached: DataFrame, improved: int, hops: DataFrame) -> DataFrame:

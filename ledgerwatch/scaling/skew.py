@@ -36,14 +36,20 @@ class KeySkew:
     pieces: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str, row_count: int | None = None) -> "KeySkew":
-        """Count rows per key. If a small ``row_count`` is known already, nothing is read."""
+    def measure(
+        cls, rows: DataFrame, *keys: str, row_count: int | None = None, counts: str | None = None
+    ) -> "KeySkew":
+        """Count rows per key, or add up the column ``counts`` of a table that has counted them.
+
+        If a small ``row_count`` is known already, nothing is read.
+        """
         settings = rows.sparkSession.conf
         most = int(settings.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         if row_count is not None and row_count <= most:
             return cls(keys, (), pieces)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        size = F.sum(counts) if counts else F.count("*")
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("count"))
         busiest = sizes.where(F.col("count") > most).orderBy(F.desc("count")).take(MAX_BUSY_KEYS)
         return cls(keys, tuple(row.key_hash for row in busiest), pieces)
 
@@ -100,11 +106,16 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     side_rows: int | None = None,
+    counts: str | None = None,
 ) -> DataFrame:
-    """Join to a narrow side with few rows per key: by broadcast if it is small, else salted."""
+    """Join to a narrow side with few rows per key: by broadcast if it is small, else salted.
+
+    If the side's column ``counts`` tells how many rows have each key, they aren't counted again.
+    """
     if (side.count() if side_rows is None else side_rows) <= joins.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(side), key, how)
-    return KeySkew.measure(rows, key).join(rows, side, spread_by, how)
+    skew = KeySkew.measure(side if counts else rows, key, counts=counts)
+    return skew.join(rows, side, spread_by, how)
 
 
 @contextmanager

@@ -1,9 +1,10 @@
 """Intermediate results that outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,15 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, since all its tasks see the same disk.
+    Only a session that runs in a single process may leave it unset.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> WorkFolder:
@@ -58,14 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """The materialized rows, followed by aggregates that are taken while they are written."""
-    folder = scratch_folder(rows.sparkSession)
-    if scope := _scope.get():
-        scope.enter_context(folder)
-    path, observation = f"{folder}/rows", Observation()
-    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
-    (rows.observe(observation, *named) if named else rows).write.parquet(path)
-    figures = observation.get.values() if named else ()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), *figures
+    return _store(rows, _folder_in(_scope.get(), rows.sparkSession), aggregates)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -73,6 +66,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    outer_scope = _scope.get()
+    with scratch_scope():
+        rows = compute()
+        return _store(rows, _folder_in(outer_scope, rows.sparkSession), ())[0]
+
+
+class LoopState:
+    """The table that a loop carries from step to step, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: WorkFolder | None = None
+
+    def advance(self, rows: DataFrame, *aggregates: Column) -> tuple:
+        """Like ``materialize_with``, but the previous step's rows go once these are written."""
+        previous, self._folder = self._folder, _folder_in(_scope.get(), rows.sparkSession)
+        stored = _store(rows, self._folder, aggregates)
+        if previous:
+            previous.remove()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in a block. Lost blocks are recomputed from their lineage."""
@@ -81,3 +97,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _folder_in(scope: ExitStack | None, spark: SparkSession) -> WorkFolder:
+    folder = scratch_folder(spark)
+    return scope.enter_context(folder) if scope else folder
+
+
+def _store(rows: DataFrame, folder: WorkFolder, aggregates: Sequence[Column]) -> tuple:
+    path, observation = f"{folder}/rows", Observation()
+    named = [aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates)]
+    (rows.observe(observation, *named) if named else rows).write.parquet(path)
+    figures = observation.get.values() if named else ()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), *figures
