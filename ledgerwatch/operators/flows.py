@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.amounts import is_at_least_percent, negated, zero_if_null
 from ledgerwatch.functions.times import day_of, within
-from ledgerwatch.operators.watchlist import only_watched
+from ledgerwatch.operators.watchlist import distinct_wallets
 from ledgerwatch.scaling.groups import Groups, Running
-from ledgerwatch.scaling.skew import KeySkew
+from ledgerwatch.scaling.joins import rows_with_keys
+from ledgerwatch.scaling.skew import KeySkew, lookup
+from ledgerwatch.storage.scratch import materialize, materialize_counted
 
 
 def distinct_transfers(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -37,15 +39,26 @@ def net_flows(transactions: DataFrame) -> DataFrame:
 
 
 def between_watched_wallets(transactions: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Transfers from one watched wallet to another, and how many of them both sides stored."""
-    transfers = distinct_transfers(
-        transactions, "from_address", "to_address", "token", "amount", "timestamp_utc"
-    ).where(F.col("from_address") != F.col("to_address"))
+    """Transfers from one watched wallet to another, and how many of them both sides stored.
+
+    One scan finds the transfers of which any row runs between watched wallets, and a second one
+    fetches their rows. Only those are shuffled.
+    """
     parties = ("from_address", "to_address")
+    watched, watched_count = materialize_counted(distinct_wallets(watchlist))
+
+    def between_watched(rows: DataFrame) -> DataFrame:
+        for party in parties:
+            rows = lookup(rows, watched.toDF(party), party, ["tx_id"], "left_semi", watched_count)
+        return rows.where(F.col("from_address") != F.col("to_address"))
+
+    ids, id_count = materialize_counted(between_watched(transactions).select("tx_id").distinct())
+    sightings = materialize(rows_with_keys(transactions, ids, id_count))
+    transfers = between_watched(
+        distinct_transfers(sightings, *parties, "token", "amount", "timestamp_utc")
+    )
     for party in parties:
-        transfers = only_watched(transfers, watchlist, party, spread_by=["tx_id"])
-    for party in parties:
-        stored = transactions.select(
+        stored = sightings.select(
             "tx_id", F.col("observed_wallet").alias(party), F.lit(True).alias(f"{party}_has_it")
         )
         transfers = transfers.join(stored, ["tx_id", party], "left")

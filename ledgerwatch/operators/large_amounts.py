@@ -88,9 +88,9 @@ def _with_limits(transactions: DataFrame, as_of: datetime, days: int) -> DataFra
         rows = groups.totals(rows, band=band, stddev_amount=F.stddev_samp("value"))
         narrowed = F.greatest(F.least("value", F.array_max("band")), F.array_min("band"))
         middles = distribution(rows, ["wallet"], narrowed).groupBy("wallet")
-        # One row for each of the few thousand busy wallets at most.
-        medians = F.broadcast(middles.agg(median().alias("median_amount")))
-        return rows.join(medians, "wallet").select(*kept, "median_amount", "stddev_amount")
+        medians, count = materialize_counted(middles.agg(median().alias("median_amount")))
+        judged = lookup(rows, medians, "wallet", ["transaction_id"], side_rows=count)
+        return judged.select(*kept, "median_amount", "stddev_amount")
 
     rows = _amounts(transactions, times.within("timestamp_utc", as_of, days))
     judged = KeySkew.measure(rows, "wallet").per_group(rows, by_ranking, compute_busy=by_narrowing)

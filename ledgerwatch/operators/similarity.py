@@ -127,8 +127,10 @@ def _extended(signatures: DataFrame, members: DataFrame, length: int) -> DataFra
     following = members.where(F.col("popularity") > CROWDING).select(
         "wallet", "counterparty", (F.col("rest") + length).alias("next_reach")
     )
+    # A signature has up to ``reach`` extensions, so that is what it adds to its wallet's load.
     return (
-        signatures.join(following, "wallet")
+        KeySkew.measure(signatures, "wallet", counts="reach")
+        .join(signatures, following, ["signature"])
         .where(F.col("next_reach") <= F.col("reach"))
         .select("wallet", "size", F.xxhash64("signature", "counterparty"), "next_reach")
         .toDF("wallet", "size", "signature", "reach")

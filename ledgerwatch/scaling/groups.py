@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerwatch.scaling.joins import join_null_safe
-from ledgerwatch.storage.scratch import materialize
+from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
+from ledgerwatch.storage.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
@@ -52,7 +52,7 @@ class WholeGroups:
 
 
 class SplitGroups:
-    """A few groups that may each be far too large for one task."""
+    """Groups that may each be far too large for one task."""
 
     def __init__(self, keys: Sequence[str], slices: int):
         self._keys = list(keys)
@@ -85,12 +85,9 @@ class SplitGroups:
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Aggregate map-side, and hand the one row per group back to all tasks."""
-        totals = rows.groupBy(*self._keys).agg(
-            *(aggregate.alias(name) for name, aggregate in aggregates.items())
-        )
-        # KeySkew names a few thousand groups at most. Fetching them ends their lineage here.
-        fetched = rows.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
-        return join_null_safe(rows.drop(*aggregates), F.broadcast(fetched), self._keys)
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        totals, count = materialize_counted(rows.groupBy(*self._keys).agg(*named))
+        return join_null_safe(rows.drop(*aggregates), broadcast_if_small(totals, count), self._keys)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Store the rows, since every further step reads its input twice."""

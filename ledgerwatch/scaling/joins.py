@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Half a million rows of keys and a few figures take well under 100 MB on an executor.
 MAX_BROADCAST_ROWS = 500_000
 
-# Ten million 64-bit hashes take under 1 GB there.
-MAX_BROADCAST_HASHES = 10_000_000
+# So do two million 64-bit hashes.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:

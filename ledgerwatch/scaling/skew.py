@@ -4,7 +4,7 @@ An exchange wallet or a token contract can hold a third of a table. Which keys c
 decides how the work is divided, never what comes out.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.scaling import joins
 from ledgerwatch.scaling.groups import Groups, SplitGroups, WholeGroups
-from ledgerwatch.storage.scratch import cached
+from ledgerwatch.storage.scratch import cached, shared_folder
 
 MAX_GROUP_ROWS_SETTING = "spark.ledgerwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# Any key beyond the busiest 5,000 holds less than 1/5,000 of the rows, a fair load for one task.
+# So many busy keys are told apart. If there are more, they share as many slots of the hash range,
+# and all keys in the slot of a busy one are treated as busy too.
 MAX_BUSY_KEYS = 5_000
 
 # Several pieces per shuffle partition even out the pieces that hash to the same one.
@@ -27,12 +28,16 @@ PIECES_PER_PARTITION = 4
 GroupStep = Callable[[DataFrame, Groups], DataFrame]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeySkew:
-    """The busy values of some key columns, kept as hashes so that keys of any type fit."""
+    """The busy values of some key columns, kept as hashes so that keys of any type fit.
+
+    ``salts`` says, for each busy ``slot`` of the hash range, over how many tasks to spread a key.
+    """
 
     keys: tuple[str, ...]
-    busy_hashes: tuple[int, ...]
+    slot: Column
+    salts: Mapping[int, int]
     pieces: int
 
     @classmethod
@@ -43,19 +48,28 @@ class KeySkew:
 
         If a small ``row_count`` is known already, nothing is read.
         """
+        # Only busy keys need scratch space, but a job must not work just until one of them grows.
+        shared_folder(rows.sparkSession)
         settings = rows.sparkSession.conf
         most = int(settings.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        slot = F.xxhash64(*keys)
         if row_count is not None and row_count <= most:
-            return cls(keys, (), pieces)
-        size = F.sum(counts) if counts else F.count("*")
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("count"))
-        busiest = sizes.where(F.col("count") > most).orderBy(F.desc("count")).take(MAX_BUSY_KEYS)
-        return cls(keys, tuple(row.key_hash for row in busiest), pieces)
+            return cls(keys, slot, {}, pieces)
+        size = (F.sum(counts) if counts else F.count("*")).alias("size")
+        busy = rows.groupBy(slot.alias("slot")).agg(size).where(F.col("size") > most)
+        sizes = busy.orderBy("size").take(MAX_BUSY_KEYS + 1)
+        if len(sizes) > MAX_BUSY_KEYS:
+            slots = F.lit(max(MAX_BUSY_KEYS, 1))
+            slot = F.pmod(slot, slots)
+            sizes = busy.groupBy(F.pmod("slot", slots)).max("size").collect()
+        # Powers of two, so that there are only a few different numbers of salts.
+        salts = {name: min(pieces, 2 ** (size // most).bit_length()) for name, size in sizes}
+        return cls(keys, slot, salts, pieces)
 
     @property
     def is_busy(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.busy_hashes)
+        return self.slot.isin(*self.salts)
 
     def per_group(
         self, rows: DataFrame, compute: GroupStep, compute_busy: GroupStep | None = None
@@ -64,7 +78,7 @@ class KeySkew:
 
         ``compute_busy`` takes over the latter where there is a cheaper way for a few huge groups.
         """
-        if not self.busy_hashes:
+        if not self.salts:
             return compute(rows, WholeGroups(self.keys))
         ordinary = compute(rows.where(~self.is_busy), WholeGroups(self.keys))
         split = SplitGroups(self.keys, self.pieces)
@@ -84,7 +98,7 @@ class KeySkew:
         that key are repeated for every salt. Other keys are joined as they are.
         """
         on = [*self.keys, *also_on]
-        if not self.busy_hashes:
+        if not self.salts:
             return rows.join(side, on, how)
         salted = self.salted(rows, spread_by)
         return salted.join(self.for_each_salt(side), [*on, "_salt"], how).drop("_salt")
@@ -96,7 +110,11 @@ class KeySkew:
         return side.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
-        return F.when(self.is_busy, self.pieces).otherwise(1)
+        chosen = F.lit(1)
+        for number in set(self.salts.values()):
+            slots = [slot for slot, salts in self.salts.items() if salts == number]
+            chosen = F.when(self.slot.isin(slots), number).otherwise(chosen)
+        return chosen
 
 
 def lookup(

@@ -51,6 +51,19 @@ def test_salting_spreads_a_busy_key_and_leaves_the_others(rows, as_if_huge):
     assert sizes["k1", 0] == KEYS.count("k1")
 
 
+def test_a_key_gets_as_many_salts_as_its_size_calls_for(spark, rows):
+    with settings(spark, {skew.MAX_GROUP_ROWS_SETTING: "35"}):
+        copies = KeySkew.measure(rows, "key").for_each_salt(rows.select("key").distinct())
+    counts = Counter(row.key for row in copies.collect())
+    assert (counts["busy"], counts[None], counts["k1"]) == (8, 2, 1)
+
+
+def test_no_number_of_busy_keys_leaves_one_unsplit(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BUSY_KEYS", 7)
+    rows = spark.range(600).select((F.col("id") % 100).alias("key"))
+    assert rows.where(~KeySkew.measure(rows, "key").is_busy).isEmpty()
+
+
 def test_lookups_equal_plain_joins(spark, rows, either_size):
     side = spark.createDataFrame([("busy", 1), ("busy", 2), ("k1", 3), (None, 4)], ["key", "tag"])
     for how in ("inner", "left", "left_semi", "left_anti"):
