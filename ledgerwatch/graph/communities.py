@@ -5,40 +5,45 @@ giant group. This search raises modularity instead (the Louvain method of Blonde
 a link to a group counts only as far as it exceeds what the group's sheer size would explain.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.graph.network import both_directions, build_network, rename_ends
 from ledgerwatch.scaling.skew import lookup, repeated_lookup
-from ledgerwatch.storage.scratch import materialize, materialize_counted, materialize_with
+from ledgerwatch.storage.scratch import LoopState, materialize, materialize_counted
 
+# Nodes that move at the same time can undo each other's gains, so a level gets so many tries.
+PATIENCE = 4
 
-def address_communities(transactions: DataFrame, sweeps: Sequence[int] = (4, 4, 2, 2)) -> DataFrame:
+
+def address_communities(transactions: DataFrame, least_gain: float = 1e-3) -> DataFrame:
     """Each address that deals with another, with its community's smallest address and size.
 
-    ``sweeps`` has an entry per level. Nodes move between communities that many times, and then
-    each community becomes one node of the next, much smaller level.
+    Nodes move between communities for as long as modularity rises by ``least_gain``. Then each
+    community becomes one node of a much smaller level, until a whole level gains less than that.
+    The result depends on the transfers alone, not on how they are partitioned.
     """
+    if least_gain <= 0:
+        raise ValueError("least_gain must be positive")
     nodes, node_count, links = build_network(transactions)
     if not node_count:
         return _named(nodes, node_count)
     # Repeated transfers add less and less. Whole numbers keep sums, and so ties, reproducible.
     weight = F.round((F.log("weight") + 1) * 10).cast("bigint")
-    edges, all_weight = materialize_with(
+    levels, assigned = LoopState(), nodes
+    edges, all_weight = levels.advance(
         both_directions(links.withColumn("weight", weight)), F.sum("weight")
     )
-    assigned = nodes
-    for level, sweep_count in enumerate(sweeps):
-        members, member_count = _move_nodes(edges, all_weight, level, sweep_count)
-        moves = members.select("node", "community")
+    for level in count():
+        moves, member_count, gain = _move_nodes(edges, all_weight, level, least_gain)
         assigned = lookup(assigned, moves, "node", ["address"], side_rows=member_count)
         assigned = assigned.select("address", F.col("community").alias("node"))
-        if level + 1 < len(sweeps):
-            merged = rename_ends(edges, moves, member_count).groupBy("source", "target")
-            edges = materialize(merged.agg(F.sum("weight").alias("weight")))
-    return _named(materialize(assigned), node_count)
+        if gain < least_gain:
+            return _named(materialize(assigned), node_count)
+        merged = rename_ends(edges, moves, member_count).groupBy("source", "target")
+        (edges,) = levels.advance(merged.agg(F.sum("weight").alias("weight")))
 
 
 def _named(assigned: DataFrame, node_count: int) -> DataFrame:
@@ -50,37 +55,80 @@ def _named(assigned: DataFrame, node_count: int) -> DataFrame:
 
 
 def _move_nodes(
-    edges: DataFrame, all_weight: int, level: int, sweep_count: int
-) -> tuple[DataFrame, int]:
-    """Start each node on its own, and let it join the neighbouring community that gains most."""
-    strengths, count = materialize_counted(
+    edges: DataFrame, all_weight: int, level: int, least_gain: float
+) -> tuple[DataFrame, int, float]:
+    """Start each node on its own, and let it join the neighbouring community that gains most.
+
+    Returns the best ``node`` to ``community`` assignment seen, its size and its gain in modularity.
+    """
+    strengths, size = materialize_counted(
         edges.groupBy("source").agg(F.sum("weight").alias("strength"))
     )
     members = strengths.select(
-        F.col("source").alias("node"), "strength", F.col("source").alias("community")
+        "strength", *(F.col("source").alias(name) for name in ("node", "community", "best"))
     )
     # An empty tie to itself lets a node weigh the community that it is in.
     ties = (
-        lookup(edges, strengths, "source", ["target"], side_rows=count)
+        lookup(edges, strengths, "source", ["target"], side_rows=size)
         .where(F.col("source") != F.col("target"))
         .unionByName(strengths.withColumns({"target": F.col("source"), "weight": F.lit(0)}))
         .withColumnRenamed("target", "node")
     )
-    is_own = F.col("source") == F.col("node")
-    others = F.col("community_strength") - F.when(F.col("stays"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (others / all_weight)
-    with repeated_lookup(ties, "node", ["source"], count) as join_ties:
-        for sweep in range(sweep_count):
+    state, record = LoopState(), [0.0]
+    with repeated_lookup(ties, "node", ["source"], size) as join_ties:
+        for sweep in count():
             totals = members.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-            placed = lookup(members.drop("strength"), totals, "community", ["node"], "inner", count)
-            # Halves take turns, or neighbours would keep swapping places instead of meeting.
-            half = F.pmod(F.xxhash64("source", F.lit(level), F.lit(sweep // 2)), F.lit(2))
-            members = materialize(
-                join_ties(placed)
-                .where(is_own | (half == sweep % 2))
-                .groupBy("source", "strength", "community", "community_strength")
-                .agg(F.sum("weight").alias("weight"), F.bool_or(is_own).alias("stays"))
-                .groupBy(F.col("source").alias("node"), "strength")
-                .agg(F.max(F.struct(gain, "stays", "community"))["community"].alias("community"))
+            placed = lookup(members.drop("strength"), totals, "community", ["node"], "inner", size)
+            weighed, held, within_reach = state.advance(
+                _weigh_moves(join_ties(placed), all_weight),
+                _exact_sum("held"),
+                _exact_sum("offer.gain"),
             )
-    return members, count
+            # Summed over all nodes, the gain of staying is the modularity won on this level.
+            gain, promise = float(held) / all_weight, 2 * float(within_reach - held) / all_weight
+            if gain > record[-1]:
+                weighed = weighed.withColumn("best", F.col("community"))
+            record.append(max(record[-1], gain))
+            stalled = sweep >= PATIENCE and record[-1] - record[-1 - PATIENCE] < least_gain
+            if promise < least_gain or stalled:
+                return weighed.select("node", F.col("best").alias("community")), size, record[-1]
+            members = weighed.select(
+                "strength", "node", _next_community(level, sweep).alias("community"), "best"
+            )
+
+
+def _weigh_moves(ties: DataFrame, all_weight: int) -> DataFrame:
+    """Each node's gain ``held`` in its own ``community``, and the best ``offer`` of any."""
+    is_own, stays = F.col("source") == F.col("node"), F.col("stays")
+    others = F.col("community_strength") - F.when(stays, F.col("strength")).otherwise(0)
+    gain = F.col("weight") - F.col("strength") * (others / all_weight)
+    return (
+        ties.groupBy("source", "strength", "community", "community_strength")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.bool_or(is_own).alias("stays"),
+            F.max(F.when(is_own, F.col("best"))).alias("best"),
+        )
+        .groupBy(F.col("source").alias("node"), "strength")
+        .agg(
+            F.max(F.when(stays, F.col("community"))).alias("community"),
+            F.max(F.when(stays, gain)).alias("held"),
+            F.max(F.struct(gain.alias("gain"), stays, "community")).alias("offer"),
+            F.max("best").alias("best"),
+        )
+    )
+
+
+def _next_community(level: int, sweep: int) -> Column:
+    """Nodes move up a random order of communities in one sweep and down it in the next.
+
+    So neighbours meet instead of swapping places, and each node has a turn in every two sweeps.
+    """
+    own, offered = F.col("community"), F.col("offer.community")
+    place, new_place = (F.xxhash64(name, F.lit(level), F.lit(sweep // 2)) for name in (own, offered))
+    return F.when((new_place > place) == (sweep % 2 == 0), offered).otherwise(own)
+
+
+def _exact_sum(value: str) -> Column:
+    """A sum that doesn't depend on the order of its terms."""
+    return F.sum(F.col(value).cast("decimal(28,4)"))

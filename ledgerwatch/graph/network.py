@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.scaling.ranks import numbered
 from ledgerwatch.scaling.skew import lookup
 from ledgerwatch.storage.scratch import materialize, materialize_counted
 
@@ -20,7 +21,8 @@ class Network(NamedTuple):
 def build_network(transactions: DataFrame) -> Network:
     """One edge from each sender to each other recipient, weighing their number of transfers.
 
-    Numbers take a fifth of the space of addresses, which pays off in every step of a loop.
+    Numbers take a fifth of the space of addresses, which pays off in every step of a loop. They
+    follow the order of the addresses, and so are the same on any cluster.
     """
     links = materialize(
         transactions.where(F.col("from_address") != F.col("to_address"))
@@ -28,10 +30,7 @@ def build_network(transactions: DataFrame) -> Network:
         .agg(F.count_distinct("tx_id").alias("weight"))
     )
     addresses = links.select(F.explode(F.array("source", "target")).alias("address")).distinct()
-    # Stored at once, so that a retried task can't number an address differently.
-    nodes, count = materialize_counted(
-        addresses.withColumn("node", F.monotonically_increasing_id())
-    )
+    nodes, count = materialize_counted(numbered(addresses, ["address"], "node"))
     return Network(nodes, count, materialize(rename_ends(links, nodes, count)))
 
 
