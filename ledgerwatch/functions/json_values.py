@@ -36,7 +36,7 @@ def array_elements(text: Column) -> Column:
 class JsonField(NamedTuple):
     """One field of a record that has been parsed both as declared text fields and as a variant.
 
-    The text keeps every digit of a long integer. The variant tells ``"0"`` from ``0``, and an
+    The text keeps every digit of a long number. The variant tells ``"0"`` from ``0``, and an
     absent key from a null.
     """
 
@@ -76,15 +76,6 @@ class JsonField(NamedTuple):
         """The value if it is a JSON boolean."""
         return typed(self.value, "BOOLEAN")
 
-    @property
-    def exact_text(self) -> Column:
-        """Like ``text``, which has passed numbers with a fraction or exponent through a double."""
-        is_decimal = self.text.contains(".") & F.schema_of_variant(self.value).startswith("DECIMAL")
-        is_endless = self.text.endswith("Infinity") & ~self.is_string
-        return (
-            F.when(is_decimal, F.to_json(self.value)).when(is_endless, "1E309").otherwise(self.text)
-        )
-
 
 def variant_field(variant: Column | str, path: str) -> Column:
     """The part of a variant at a dotted path, or null if there is none."""

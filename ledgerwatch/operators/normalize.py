@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import amounts
-from ledgerwatch.functions.json_values import JsonField, evaluated_once
+from ledgerwatch.functions.json_values import evaluated_once
 from ledgerwatch.functions.times import from_epoch_millis
 from ledgerwatch.operators.pulls import field, is_record, split_pulls
 
@@ -19,6 +19,8 @@ ID_FIELDS = ("hash", "transaction_id")
 RECIPIENT_FIELDS = ("toAddress", "contractData.to_address", "contractData.receiver_address")
 TOKEN_FIELDS = ("tokenInfo.tokenAbbr", "tokenInfo.tokenName", "toAddressTag")
 
+REJECT_KEY = ("file_name", "record_pos")
+
 
 def first_filled(*paths: str) -> Column:
     """The first of the fields that is a non-empty JSON string."""
@@ -73,18 +75,17 @@ def _uses_contract_amount() -> Column:
 def _with_amount(records: DataFrame) -> DataFrame:
     """Scale the value from the token's smallest unit. A contract call has it in a parameter."""
     call_value = field("trigger_info.parameter._value")
-    sources = zip(field("contractData.amount"), call_value, field("amount"))
-    text, value = (
-        F.when(F.col("uses_contract_amount"), contract).when(call_value.exists, call).otherwise(own)
-        for contract, call, own in sources
+    source = (
+        F.when(F.col("uses_contract_amount"), field("contractData.amount").text)
+        .when(call_value.exists, call_value.text)
+        .otherwise(field("amount").text)
     )
     units = F.col("units")
     return (
-        records.withColumns({"units": text, "units_value": value})
-        .withColumn("units", JsonField(units, F.col("units_value")).exact_text)
+        records.withColumn("units", source)
         .withColumn("units", F.when(units.rlike(amounts.DECIMAL_TEXT), units).otherwise("0"))
         .withColumn("amount", evaluated_once(amounts.shift_point("units", "decimals")))
-        .drop("units", "units_value")
+        .drop("units")
     )
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.json_values import typed, variant_field
 from ledgerwatch.operators.merge import WRITE_ORDER, latest_records
 from ledgerwatch.operators.normalize import first_filled, loadable_records
-from ledgerwatch.operators.pulls import field
+from ledgerwatch.operators.pulls import field, reopen_records
 
 SUCCESS = "SUCCESS"
 WHOLE_UNITS = "decimal(38,0)"
@@ -18,15 +17,15 @@ def with_raw_fields(stored: DataFrame) -> DataFrame:
     Originals are stored as text. Stored as variants they would be altered: Spark rounds integers
     beyond 38 digits, and Parquet turns an integer into a decimal if its neighbours are decimals.
     """
-    return stored.withColumn("raw", F.try_parse_json("raw")).select(
+    return reopen_records(stored, "raw").select(
         "tx_id",
         "observed_wallet",
         "timestamp_utc",
         "amount",
-        typed(variant_field("raw", "contractType"), "BIGINT").alias("contract_type"),
-        typed(variant_field("raw", "block"), "BIGINT").alias("block_number"),
-        typed(variant_field("raw", "confirmed"), "BOOLEAN").alias("confirmed"),
-        typed(variant_field("raw", "contractRet"), "STRING").alias("contract_result"),
+        field("contractType").integer.alias("contract_type"),
+        field("block").integer.alias("block_number"),
+        field("confirmed").boolean.alias("confirmed"),
+        field("contractRet").string.alias("contract_result"),
     )
 
 

@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Jobs repeat the same few hundred plans, which shouldn't be compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A record that repeats a key keeps its last value instead of being quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember keys for good, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -89,6 +89,7 @@ UNREADABLE = [
     *((GOOD_NAME, body) for body in ["", " ", "null", "{}", '"[]"', "[1,]", "[NaN]", "[{'a': 1}]"]),
     *((GOOD_NAME, GOOD_BODY + tail) for tail in ["x", "]", ",", "[]", ",[]", ',["0"]]']),
     (GOOD_NAME, GOOD_BODY[:-1]),
+    *((GOOD_NAME, "[" * 2000 + middle + "]" * 2000) for middle in ["1 2", "{]", '"', "1,"]),
     (f"{GOOD_NAME}.tmp", GOOD_BODY),
     (f"{GOOD_NAME}\n", GOOD_BODY),
     ("_20250331T180000Z.json", GOOD_BODY),
@@ -160,5 +161,34 @@ def test_a_repeated_key_costs_no_other_record(spark, allowed):
     with settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
         parsed = parse(spark, (GOOD_NAME, f"[{repeated}, {json.dumps(record())}]"))
         loaded = normalize.loadable_records(parsed).select("transaction_id").collect()
-        assert loaded == ([("last",), ("t1",)] if allowed == "true" else [("t1",)])
-        assert normalize.rejects(parsed).count() == 2 - len(loaded)
+        assert loaded == [("last",), ("t1",)] and normalize.rejects(parsed).isEmpty()
+
+
+def with_json(**fields: str) -> str:
+    """A valid record's text, with some fields given as JSON that Python couldn't hold."""
+    plain = json.dumps(record(**dict.fromkeys(fields, ABSENT)))
+    return plain[:-1] + "".join(f', "{name}": {value}' for name, value in fields.items()) + "}"
+
+
+def test_extreme_values_survive_in_the_original_and_cost_no_other_record(spark):
+    loaded = {
+        with_json(amount="1234567.12345678901234567"): "1.23456712345678901234567",
+        with_json(amount="1.2345678901234567890123e22"): "12345678901234567.890123",
+        with_json(data="1e400"): "1.5",
+        with_json(data="9" * 5000): "1.5",
+        with_json(data='[{"a]": ' * 20_000 + "0" + "}]" * 20_000): "1.5",
+        with_json(data='{"a": 1, "a": 2}', contractData='{"amount": [[[[[[[[[1]]]]]]]]]}'): "1.5",
+    }
+    rejected = {
+        with_json(amount="9" * 1001): "amount_overflow",
+        with_json(timestamp="1e3"): "bad_timestamp",
+        json.dumps(with_json(data="1e400")): "not_object",
+        "1e400": "not_object",
+    }
+    texts = [*loaded, *rejected]
+    files = [(pull(wallet=f"W{n}")[0], f"[ {text} ,\nnull]") for n, text in enumerate(texts)]
+    parsed = parse(spark, *files)
+    amounts = {row.raw: Decimal(row.amount) for row in normalize.loadable_records(parsed).collect()}
+    assert amounts == {text: Decimal(amount) for text, amount in loaded.items()}
+    rejects = normalize.rejects(parsed).select("raw_text", "reason").collect()
+    assert sorted(rejects) == sorted([*rejected.items(), *[("null", "not_object")] * len(texts)])
