@@ -70,6 +70,12 @@ def closing_day(time: Column | str) -> Column:
     return F.when(at(time) == midnight(day), day).otherwise(F.date_add(day, 1))
 
 
+def days_back(time: Column | str, end: datetime) -> Column:
+    """The fewest whole days for which ``time`` lies ``within`` that span up to ``end``."""
+    since_midnight = at(end) - midnight(day_of(end))
+    return F.datediff(day_of(end), day_of(at(time) - since_midnight))
+
+
 def last_days(as_of: datetime, count: int) -> list[date]:
     """The ``count`` dates that end with the date of ``as_of``, oldest first."""
     return [as_utc(as_of).date() - timedelta(days=back) for back in reversed(range(count))]

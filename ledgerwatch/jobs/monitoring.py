@@ -12,7 +12,7 @@ from ledgerwatch.functions.times import at, stamp
 from ledgerwatch.operators import alerts, anomalies, dashboard, rules, task_history
 from ledgerwatch.scaling.actions import run_together
 from ledgerwatch.storage.exports import export_json, read_export
-from ledgerwatch.storage.scratch import scratch_scope
+from ledgerwatch.storage.scratch import cached, scratch_scope
 from ledgerwatch.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,11 +29,18 @@ def check_rules(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     version = log.version()
     if not log.has_run(run):
         in_force = rules.load_rules(warehouse.alert_thresholds.read())
-        if not in_force:
+        if not in_force.size:
             logger.warning("No rules are in force; has the warehouse been set up?")
-        recent = warehouse.transactions.read_recent(as_of, rules.longest_period(in_force))
+        recent = warehouse.transactions.read_recent(as_of, in_force.longest_period)
         breaches = rules.breaches(rules.as_activity(recent), in_force, as_of)
-        log.append(alerts.new_log_rows(breaches, log.read(), as_of), run, based_on=version)
+        # Each run notes its highest id, so the log is searched only after another job wrote to it.
+        notes = log.notes()
+        last_id = notes["highest_id"] if notes else alerts.highest_id(log.read())
+        rows = alerts.new_log_rows(breaches, last_id + 1, as_of)
+        change, last_id = run_together(
+            warehouse.spark, lambda: log.stage(rows), lambda: alerts.highest_id(rows, last_id)
+        )
+        log.commit(change, based_on=version, run=run, highest_id=last_id)
     return log.read_run(run)
 
 
@@ -53,8 +60,9 @@ def read_alert_export(spark: SparkSession, path: str | None) -> DataFrame:
 def report_anomalies(warehouse: Warehouse, as_of: datetime) -> str | None:
     """Write the last month's anomalies as JSON and return the path, or ``None`` without any."""
     recent = warehouse.transactions.read_recent(as_of, anomalies.LOOKBACK_DAYS)
-    rows = anomalies.all_anomalies(recent, as_of)
-    return export_json(rows, warehouse.output_folder("anomalies"), f"anomalies_{stamp(as_of)}")
+    with cached(anomalies.checked_rows(recent, as_of)) as checked:
+        rows = anomalies.all_anomalies(checked, as_of)
+        return export_json(rows, warehouse.output_folder("anomalies"), f"anomalies_{stamp(as_of)}")
 
 
 def log_failures(warehouse: Warehouse, runs: DataFrame, as_of: datetime) -> None:

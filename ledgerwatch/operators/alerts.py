@@ -1,6 +1,5 @@
 """Work with the alert log, to which every rule run appends all current breaches."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,17 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import times
 from ledgerwatch.functions.amounts import negated, zero_if_null
-from ledgerwatch.operators.rule_history import measured
 from ledgerwatch.operators.rules import (
     LONGEST_PERIOD_DAYS,
     VOLUME_RULE,
-    Rule,
+    Rules,
     as_activity,
     is_breach,
-    rule_settings,
+    measured,
 )
 from ledgerwatch.scaling.groups import Groups, Running
-from ledgerwatch.scaling.joins import broadcast_if_small
 from ledgerwatch.scaling.ranks import numbered
 from ledgerwatch.scaling.skew import KeySkew, lookup
 from ledgerwatch.storage.scratch import materialize_counted
@@ -38,13 +35,17 @@ def _active(log: DataFrame, as_of: datetime | Column) -> DataFrame:
     return log.where(times.within("alert_time", as_of, hours=ACTIVE_HOURS))
 
 
-def new_log_rows(breaches: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """Breaches as log rows, numbered on from the highest id in the log."""
-    (highest_id,) = log.agg(F.max("alert_id")).first()
-    rows = numbered(breaches, ["rule_name", "wallet"], "alert_id", first=(highest_id or 0) + 1)
+def new_log_rows(breaches: DataFrame, first_id: int, as_of: datetime) -> DataFrame:
+    """Breaches as log rows, numbered from ``first_id``."""
+    rows = numbered(breaches, ["rule_name", "wallet"], "alert_id", first_id)
     return rows.withColumns({"status": F.lit(ALERT), "alert_time": times.at(as_of)})
 
 
+def highest_id(log: DataFrame, default: int = 0) -> int:
+    (highest,) = log.agg(F.max("alert_id")).first()
+    return default if highest is None else highest
+
+
 def active_alerts(log: DataFrame, as_of: datetime | Column) -> DataFrame:
     """The log rows of the last hour, of any status, newest first."""
     return _active(log, as_of).orderBy(F.desc("alert_time"), F.desc("alert_id"))
@@ -150,7 +151,7 @@ def evidence(
     )
 
 
-def audit(log: DataFrame, rules: Sequence[Rule], transactions: DataFrame) -> DataFrame:
+def audit(log: DataFrame, rules: Rules, transactions: DataFrame) -> DataFrame:
     """Recompute every logged breach from the table as it is now.
 
     Joining alerts to the transactions of their periods would multiply the two. Instead each alert
@@ -165,11 +166,10 @@ def audit(log: DataFrame, rules: Sequence[Rule], transactions: DataFrame) -> Dat
             amount=Running(F.sum, F.col("amount")),
         )
 
-    settings = rule_settings(log.sparkSession, rules)
     alerts = (
         raised(log)
         .select("alert_id", "wallet", "rule_name", "alert_time", "metric_value")
-        .join(broadcast_if_small(settings, len(rules)), "rule_name", "left")
+        .join(rules.settings, "rule_name", "left")
     )
     # The start is read before the transactions of its instant, at side 0, and the end after them.
     is_start = F.col("side") < 0

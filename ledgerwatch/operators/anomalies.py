@@ -1,17 +1,18 @@
 """The three anomaly checks in one report, and a review queue that adds the rule breaches."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.times import within
 from ledgerwatch.operators.bursts import current_bursts
 from ledgerwatch.operators.counterparties import new_counterparties
 from ledgerwatch.operators.large_amounts import large_transactions
-from ledgerwatch.operators.rules import Rule, as_activity, breaches
+from ledgerwatch.operators.rules import Rules, as_activity, breaches
 from ledgerwatch.operators.watchlist import distinct_wallets
 from ledgerwatch.scaling.ranks import numbered
+from ledgerwatch.storage.scratch import cached
 
 LOOKBACK_DAYS = 30
 
@@ -21,6 +22,12 @@ BURST_ACTIVITY = "burst_activity"
 NEW_COUNTERPARTY = "new_counterparty"
 
 
+def checked_rows(transactions: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The rows and columns that the checks read. Cache these, and they all share one scan."""
+    recent = transactions.where(within("timestamp_utc", as_of, days))
+    return recent.select("observed_wallet", "tx_id", "timestamp_utc", "to_address", "amount")
+
+
 def all_anomalies(transactions: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per finding, with a sentence that explains it. A transaction can give two."""
     large = large_transactions(transactions, as_of, days).select(
@@ -57,25 +64,27 @@ def all_anomalies(transactions: DataFrame, as_of: datetime, days: int = LOOKBACK
 
 
 def triage(
-    transactions: DataFrame, rules: Sequence[Rule], watchlist: DataFrame, as_of: datetime
+    transactions: DataFrame, rules: Rules, watchlist: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Watched wallets with any breach or anomaly, ranked by how urgently they need a look."""
 
     def findings_of(anomaly_type: str) -> Column:
         return F.count_if(F.col("anomaly_type") == anomaly_type)
 
-    breached = breaches(as_activity(transactions), rules, as_of).select("wallet", "rule_name")
+    recent = checked_rows(transactions, as_of, max(LOOKBACK_DAYS, rules.longest_period))
+    breached = breaches(as_activity(recent), rules, as_of).select("wallet", "rule_name")
     signals = {
         "breached_rules": F.count("rule_name"),
         "has_burst": findings_of(BURST_ACTIVITY) > 0,
         "large_count": findings_of(LARGE_TRANSACTION),
         "new_counterparty_count": findings_of(NEW_COUNTERPARTY),
     }
-    wallets = (
-        all_anomalies(transactions, as_of)
-        .unionByName(breached, allowMissingColumns=True)
-        .groupBy("wallet")
-        .agg(*(signal.alias(name) for name, signal in signals.items()))
-        .join(distinct_wallets(watchlist), "wallet", "left_semi")
-    )
-    return numbered(wallets, [*map(F.desc, signals), "wallet"], "review_rank")
+    with cached(recent):
+        wallets = (
+            all_anomalies(recent, as_of)
+            .unionByName(breached, allowMissingColumns=True)
+            .groupBy("wallet")
+            .agg(*(signal.alias(name) for name, signal in signals.items()))
+            .join(distinct_wallets(watchlist), "wallet", "left_semi")
+        )
+        return numbered(wallets, [*map(F.desc, signals), "wallet"], "review_rank")

@@ -1,14 +1,13 @@
 """What the rules would have said in the past."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import times
-from ledgerwatch.functions.amounts import negated, zero_if_null
-from ledgerwatch.operators.rules import Rule, as_activity, for_each_rule, is_breach, longest_period
+from ledgerwatch.functions.amounts import is_above, negated, zero_if_null
+from ledgerwatch.operators.rules import Rules, activity_totals, as_activity, is_breach, measured
 from ledgerwatch.scaling.groups import Groups, Running
 from ledgerwatch.scaling.skew import KeySkew
 from ledgerwatch.schemas import AMOUNT
@@ -25,33 +24,33 @@ OPENS, ENTERS, LEAVES = 0, 1, 2
 ROUNDING_MARGIN = 1e-9
 
 
-def measured(amount: str = "amount") -> Column:
-    """What a row of summed-up activity adds to the metric of its rule."""
-    count = F.col("tx_count").cast(AMOUNT)
-    return F.when(F.col("counts_rows"), count).otherwise(F.col(amount))
+def _gains() -> Column:
+    """The sum of positive amounts, which the volume of no part of the rows can exceed."""
+    return F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("gains")
 
 
-def _activity_totals() -> list[Column]:
-    """Count and volume, and the sum of positive amounts, which no part of the rows can exceed."""
-    return [
-        F.sum("tx_count").alias("tx_count"),
-        F.sum("amount").alias("amount"),
-        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("gains"),
-    ]
+def _with_periods(totals: DataFrame, rules: Rules) -> DataFrame:
+    """Repeat a wallet's totals for each period with a rule that all its activity could breach."""
+    whole_span = Window.partitionBy("wallet")
+    ceilings = {
+        "all_rows": F.sum("tx_count").over(whole_span).cast(AMOUNT),
+        "all_gains": zero_if_null(F.sum("gains").over(whole_span)),
+    }
+    by_count = is_above(F.col("all_rows"), F.col("lowest_count"))
+    by_volume = is_above(F.col("all_gains"), F.col("lowest_volume"))
+    in_reach = (F.col("days") >= 0) & (by_count | by_volume)
+    return totals.withColumns(ceilings).join(rules.periods, in_reach).select(*totals, "days")
 
 
-def backtest(
-    transactions: DataFrame, rules: Sequence[Rule], as_of: datetime, days: int = 30
-) -> DataFrame:
+def backtest(transactions: DataFrame, rules: Rules, as_of: datetime, days: int = 30) -> DataFrame:
     """The breaches at each of the last ``days`` midnights.
 
     Transactions are summed per wallet and day first. A day is then repeated for the midnights
-    whose period holds it, but only under rules that the wallet's whole activity could breach.
+    whose period holds it, but only for periods in which the wallet could breach a rule at all.
     """
     dates = times.last_days(as_of, days)
     first, last = F.lit(dates[0]), F.lit(dates[-1])
-    needed = times.within("timestamp_utc", times.midnight(last), days + longest_period(rules))
-    whole_span = Window.partitionBy("wallet")
+    needed = times.within("timestamp_utc", times.midnight(last), days + rules.longest_period)
     daily = (
         as_activity(transactions.where(needed))
         .groupBy(
@@ -59,20 +58,18 @@ def backtest(
             times.day_of("timestamp_utc").alias("day"),
             times.closing_day("timestamp_utc").alias("closing_day"),
         )
-        .agg(*_activity_totals())
-        .withColumn("all_rows", F.sum("tx_count").over(whole_span).cast(AMOUNT))
-        .withColumn("all_gains", zero_if_null(F.sum("gains").over(whole_span)))
-    )
-    by_rule = for_each_rule(
-        daily, rules, ceiling=lambda rule: F.col("all_rows" if rule.counts_rows else "all_gains")
+        .agg(*activity_totals(), _gains())
     )
     since = F.unix_date(F.greatest("closing_day", first))
     until = F.least(F.unix_date("day") + F.col("days"), F.unix_date(last))
     return (
-        by_rule.where(is_breach("ceiling") & (since <= until))
+        _with_periods(daily, rules)
+        .where(since <= until)
         .withColumn("night", F.explode(F.sequence(since, until)))
-        .groupBy("wallet", "rule_name", "threshold", "night")
-        .agg(F.sum(measured()).alias("metric_value"))
+        .groupBy("wallet", "days", "night")
+        .agg(*activity_totals())
+        .join(rules.settings, "days")
+        .withColumn("metric_value", measured())
         .where(is_breach())
         .select(
             times.midnight(F.date_from_unix_date("night")).alias("as_of"),
@@ -84,7 +81,7 @@ def backtest(
     )
 
 
-def crossings(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def crossings(transactions: DataFrame, rules: Rules) -> DataFrame:
     """The instants at which a wallet's rolling count or volume rose above a threshold.
 
     Time is cut into half-day blocks, whose totals rule most of them out: a quiet wallet can't
@@ -103,7 +100,7 @@ def crossings(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     block = F.floor(times.epoch_seconds("timestamp_utc") / BLOCK_SECONDS)
     activity = as_activity(transactions).withColumn("block", block)
-    undecided = materialize(_undecided_blocks(activity, [rule for rule in rules if rule.days >= 0]))
+    undecided = materialize(_undecided_blocks(activity, rules))
     events, event_count = materialize_counted(_window_events(activity, undecided))
     skew = KeySkew.measure(events, "wallet", "rule_name", "block", row_count=event_count)
     rises = ~is_breach("metric_before") & is_breach("metric_after")
@@ -120,46 +117,65 @@ def crossings(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _undecided_blocks(activity: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _undecided_blocks(activity: DataFrame, rules: Rules) -> DataFrame:
     """The blocks in which a wallet's metric may lie on both sides of a rule's threshold.
 
     The metric at the start of a block is what has ``entered`` the window less what has ``left``.
     """
-    in_order = Window.partitionBy("wallet").orderBy("block")
 
-    def length(rule: Rule) -> int:
-        return rule.days * BLOCKS_PER_DAY
+    def exact(totals: str) -> Column:
+        return zero_if_null(measured(f"{totals}.tx_count", f"{totals}.amount"))
+
+    def rough(totals: str) -> Column:
+        return zero_if_null(measured(f"{totals}.tx_count", f"{totals}.gains")).cast("double")
+
+    margin, threshold = rough("own.through") * ROUNDING_MARGIN, F.col("threshold")
+    ceiling = rough("own.through") - rough("oldest.before") + margin
+    # The blocks wholly inside the window are a floor only where nothing negative undercuts them.
+    floor = rough("own.before") - rough("oldest.through") - margin
+    stays_above = (floor > threshold) & (F.col("counts_rows") | (F.col("own.through.losses") == 0))
+    return (
+        _window_ends(activity, rules)
+        .join(rules.settings, "days")
+        .where((ceiling > threshold) & ~stays_above)
+        .select(
+            *("wallet", "block", "rule_name", "counts_rows", "days", "threshold"),
+            exact("own.before").alias("entered"),
+            exact("oldest.before").alias("left"),
+        )
+    )
+
+
+def _window_ends(activity: DataFrame, rules: Rules) -> DataFrame:
+    """For each active block and period, the wallet's running totals at both ends of the window.
 
-    def exact_total(rule: Rule, newest: int) -> Column:
-        span = in_order.rangeBetween(Window.unboundedPreceding, -newest)
-        return zero_if_null(F.sum("tx_count" if rule.counts_rows else "amount").over(span))
+    They are given ``before`` and ``through`` the ``own`` block and the ``oldest`` one in the window.
+    """
 
-    def rough_total(rule: Rule, oldest: int, newest: int) -> Column:
-        """Spark adds up a sliding frame anew for each row, which is only cheap for doubles."""
-        if oldest < newest:
-            return F.lit(0.0)
-        span = in_order.rangeBetween(-oldest, -newest)
-        return F.zeroifnull(F.sum("tx_count" if rule.counts_rows else "gains").over(span))
+    def running(last_row: int) -> Column:
+        in_order = Window.partitionBy("wallet").orderBy("block")
+        span = in_order.rowsBetween(Window.unboundedPreceding, last_row)
+        names = ("tx_count", "amount", "gains", "losses")
+        return F.struct(*(F.sum(name).over(span).alias(name) for name in names))
 
     blocks = (
         activity.groupBy("wallet", "block")
-        .agg(*_activity_totals(), F.count_if(F.col("amount") < 0).alias("losses"))
-        .withColumn("gains", F.col("gains").cast("double"))
-        .withColumn("has_losses", F.sum("losses").over(in_order) > 0)
-    )
-    by_rule = for_each_rule(
-        blocks,
-        rules,
-        entered=lambda rule: exact_total(rule, 1),
-        left=lambda rule: exact_total(rule, length(rule) + 1),
-        ceiling=lambda rule: rough_total(rule, length(rule), 0) * (1 + ROUNDING_MARGIN),
-        floor=lambda rule: rough_total(rule, length(rule) - 1, 1) * (1 - ROUNDING_MARGIN),
+        .agg(*activity_totals(), _gains(), F.count_if(F.col("amount") < 0).alias("losses"))
+        .withColumn("own", F.struct("block", running(-1).alias("before"), running(0).alias("through")))
     )
-    # The blocks wholly inside the window are a floor only where nothing negative undercuts them.
-    threshold = F.col("threshold")
-    stays_above = (F.col("floor") > threshold) & (F.col("counts_rows") | ~F.col("has_losses"))
-    return by_rule.where((F.col("ceiling") > threshold) & ~stays_above).select(
-        "wallet", "block", "rule_name", "counts_rows", "days", "threshold", "entered", "left"
+    # Each window's start is put among the wallet's blocks, and reads the latest one up to there.
+    start = F.col("block") - F.col("days") * BLOCKS_PER_DAY
+    starts = _with_periods(blocks, rules).select("wallet", start.alias("place"), "days", "own")
+    passed = blocks.select("wallet", F.col("block").alias("place"), F.col("own").alias("latest"))
+    timeline = Window.partitionBy("wallet").orderBy("place", F.asc_nulls_first("days"))
+    latest = F.col("latest")
+    before = F.when(latest["block"] == F.col("place"), latest["before"]).otherwise(latest["through"])
+    return (
+        starts.unionByName(passed, allowMissingColumns=True)
+        .withColumn("latest", F.last("latest", ignorenulls=True).over(timeline))
+        .dropna(subset="days")
+        .withColumn("oldest", F.struct(before.alias("before"), latest["through"].alias("through")))
+        .select("wallet", "own.block", "days", "own", "oldest")
     )
 
 

@@ -1,15 +1,19 @@
-"""Threshold rules on how often, and how much, a wallet transacts within a period."""
+"""Threshold rules on how often, and how much, a wallet transacts within a period.
+
+Rules are rows and stay rows. Activity is summed per wallet and day, days are joined to the distinct
+periods, and only the periods' totals meet the rules. So the plan is the same for any number of them.
+"""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.amounts import is_above, zero_if_null
-from ledgerwatch.functions.times import within
+from ledgerwatch.functions.times import days_back, within
 from ledgerwatch.operators.watchlist import distinct_wallets
+from ledgerwatch.scaling.joins import broadcast_if_small
 from ledgerwatch.scaling.ranks import distribution, percentile
 from ledgerwatch.schemas import AMOUNT
 
@@ -17,79 +21,61 @@ from ledgerwatch.schemas import AMOUNT
 COUNT_RULE = "Transaction Count Rule"
 VOLUME_RULE = "Transaction Volume Rule"
 
-# Rules are hand-written settings and become part of the query plan.
-MAX_RULES = 1_000
-
 # More days than lie between any two timestamps, and few enough to calculate with.
 LONGEST_PERIOD_DAYS = 4_000_000
 
-
-class Rule(NamedTuple):
-    """A wallet breaches a rule if its count or volume in the period is above the threshold."""
-
-    name: str
-    period_days: int
-    threshold: float | None
-
-    @property
-    def counts_rows(self) -> bool:
-        return self.name.startswith(COUNT_RULE)
-
-    @property
-    def days(self) -> int:
-        """The period for date arithmetic; -1 stands for any period that holds nothing."""
-        return max(-1, min(self.period_days, LONGEST_PERIOD_DAYS))
-
-
-# The rules that a new warehouse starts with.
+# The rules that a new warehouse starts with: name, period in days and threshold.
 STANDARD_RULES = (
-    Rule(f"{COUNT_RULE} - 7d", 7, 100.0),
-    Rule(f"{COUNT_RULE} - 30d", 30, 300.0),
-    Rule(f"{VOLUME_RULE} - 7d", 7, 500_000.0),
-    Rule(f"{VOLUME_RULE} - 30d", 30, 2_000_000.0),
+    (f"{COUNT_RULE} - 7d", 7, 100.0),
+    (f"{COUNT_RULE} - 30d", 30, 300.0),
+    (f"{VOLUME_RULE} - 7d", 7, 500_000.0),
+    (f"{VOLUME_RULE} - 30d", 30, 2_000_000.0),
 )
 
 
-def load_rules(thresholds: DataFrame, with_drafts: bool = False) -> list[Rule]:
-    """The count and volume rules that have a period and, unless drafts count, a threshold."""
-    name = F.col("rule_name")
-    usable = thresholds.where(name.startswith(COUNT_RULE) | name.startswith(VOLUME_RULE)).dropna(
-        subset=["period_days"] if with_drafts else ["period_days", "threshold"]
-    )
-    rows = usable.select("rule_name", "period_days", "threshold").orderBy(name).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules: evaluate them in several sets")
-    return [Rule(*row) for row in rows]
+class Rules(NamedTuple):
+    """A wallet breaches a rule if its count or volume in the period is above the threshold.
 
+    ``rows`` has ``rule_name``, ``counts_rows``, ``days``, ``rule_period`` and ``threshold``. In
+    ``days``, -1 stands for any period that holds nothing.
+    """
 
-def longest_period(rules: Sequence[Rule]) -> int:
-    """How many days of transactions the rules need."""
-    return max((rule.days for rule in rules), default=0)
+    rows: DataFrame
+    size: int
+    longest_period: int
 
+    @property
+    def settings(self) -> DataFrame:
+        """The rules as the small side of a join."""
+        return broadcast_if_small(self.rows, self.size)
 
-def for_each_rule(
-    rows: DataFrame, rules: Sequence[Rule], **columns: Callable[[Rule], Column]
-) -> DataFrame:
-    """Repeat each row for every rule, adding the rule's settings and ``columns``."""
-    # Without rules, a sample that is sliced away still gives the array its type.
-    entries = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.counts_rows).alias("counts_rows"),
-            F.lit(rule.days).alias("days"),
-            F.lit(f"{rule.period_days} days").alias("rule_period"),
-            F.lit(rule.threshold).cast("double").alias("threshold"),
-            *(column(rule).alias(name) for name, column in columns.items()),
+    @property
+    def periods(self) -> DataFrame:
+        """Likewise each distinct number of ``days``, with its lowest threshold of either kind."""
+        counts_rows, threshold = F.col("counts_rows"), F.col("threshold")
+        lowest = self.rows.groupBy("days").agg(
+            F.min(F.when(counts_rows, threshold)).alias("lowest_count"),
+            F.min(F.when(~counts_rows, threshold)).alias("lowest_volume"),
         )
-        for rule in rules or STANDARD_RULES[:1]
-    ]
-    listed = F.array(*entries) if rules else F.slice(F.array(*entries), 1, 0)
-    return rows.withColumn("_rules", listed).select("*", F.inline("_rules")).drop("_rules")
+        return broadcast_if_small(lowest, self.size)
 
 
-def rule_settings(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule."""
-    return for_each_rule(spark.range(1, numPartitions=1), rules).drop("id")
+def load_rules(thresholds: DataFrame, with_drafts: bool = False) -> Rules:
+    """The count and volume rules that have a period and, unless drafts count, a threshold."""
+    name, period = F.col("rule_name"), F.col("period_days")
+    rows = (
+        thresholds.where(name.startswith(COUNT_RULE) | name.startswith(VOLUME_RULE))
+        .dropna(subset=["period_days"] if with_drafts else ["period_days", "threshold"])
+        .select(
+            name,
+            name.startswith(COUNT_RULE).alias("counts_rows"),
+            F.greatest(F.least(period, F.lit(LONGEST_PERIOD_DAYS)), F.lit(-1)).alias("days"),
+            F.concat(period.cast("string"), F.lit(" days")).alias("rule_period"),
+            "threshold",
+        )
+    )
+    size, longest = rows.agg(F.count("*"), F.max("days")).first()
+    return Rules(rows, size, longest or 0)
 
 
 def as_activity(transactions: DataFrame) -> DataFrame:
@@ -103,30 +89,41 @@ def as_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
+def activity_totals() -> list[Column]:
+    """The aggregates that sum up activity."""
+    return [F.sum("tx_count").alias("tx_count"), F.sum("amount").alias("amount")]
+
+
+def measured(count: Column | str = "tx_count", amount: Column | str = "amount") -> Column:
+    """Of a count and an amount, the one that the row's rule measures."""
+    count, amount = (F.col(value) if isinstance(value, str) else value for value in (count, amount))
+    return F.when(F.col("counts_rows"), count.cast(AMOUNT)).otherwise(amount)
+
+
 def rule_metrics(
-    activity: DataFrame, rules: Sequence[Rule], as_of: datetime, wallets: DataFrame | None = None
+    activity: DataFrame, rules: Rules, as_of: datetime, wallets: DataFrame | None = None
 ) -> DataFrame:
-    """The exact ``metric_value`` of every wallet under every rule; null with nothing to measure.
+    """The exact ``metric_value`` of each wallet under each rule in whose period it was active.
 
-    All periods are summed in one pass over the longest, and rows are multiplied by rules only
-    after that. ``wallets`` names the wallets to report instead of those that were active.
+    ``wallets`` names the wallets to report instead, under every rule. The metric is null where
+    there is nothing to measure.
     """
-
-    def total(rule: Rule) -> Column:
-        measured = F.col("tx_count" if rule.counts_rows else "amount")
-        return F.sum(F.when(within("timestamp_utc", as_of, rule.days), measured)).cast(AMOUNT)
-
-    places = {rule: place for place, rule in enumerate(rules)}
-    totals = (
-        activity.where(within("timestamp_utc", as_of, longest_period(rules)))
-        .groupBy("wallet")
-        .agg(F.array(*map(total, rules)).cast(f"array<{AMOUNT}>").alias("totals"))
+    daily = (
+        activity.where(within("timestamp_utc", as_of, rules.longest_period))
+        .groupBy("wallet", days_back("timestamp_utc", as_of).alias("age"))
+        .agg(*activity_totals())
     )
     if wallets is not None:
-        totals = wallets.join(totals, "wallet", "left")
-    return for_each_rule(
-        totals, rules, metric_value=lambda rule: F.get("totals", places.get(rule, 0))
-    ).drop("totals")
+        # An empty day that lies in every period keeps an idle wallet in the result.
+        idle = wallets.withColumn("age", F.lit(-1))
+        daily = daily.join(wallets, "wallet", "left_semi").unionByName(idle, True)
+    return (
+        daily.join(rules.periods, F.col("age") <= F.col("days"))
+        .groupBy("wallet", "days")
+        .agg(*activity_totals())
+        .join(rules.settings, "days")
+        .withColumn("metric_value", measured())
+    )
 
 
 def is_breach(metric: str = "metric_value") -> Column:
@@ -134,18 +131,18 @@ def is_breach(metric: str = "metric_value") -> Column:
     return is_above(F.col(metric), F.col("threshold"))
 
 
-def breaches(activity: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
+def breaches(activity: DataFrame, rules: Rules, as_of: datetime) -> DataFrame:
     """One row per rule and wallet in breach at ``as_of``, with the exact metric."""
-    measured = rule_metrics(activity, rules, as_of).where(is_breach())
-    return measured.select("rule_name", "wallet", "rule_period", "metric_value", "threshold")
+    found = rule_metrics(activity, rules, as_of).where(is_breach())
+    return found.select("rule_name", "wallet", "rule_period", "metric_value", "threshold")
 
 
 def rule_status(
-    transactions: DataFrame, rules: Sequence[Rule], watchlist: DataFrame, as_of: datetime
+    transactions: DataFrame, rules: Rules, watchlist: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Where each watched wallet stands against each rule, idle and passing wallets included."""
-    measured = rule_metrics(as_activity(transactions), rules, as_of, distinct_wallets(watchlist))
-    return measured.withColumn("metric_value", zero_if_null("metric_value")).select(
+    metrics = rule_metrics(as_activity(transactions), rules, as_of, distinct_wallets(watchlist))
+    return metrics.withColumn("metric_value", zero_if_null("metric_value")).select(
         "rule_name",
         "wallet",
         F.col("metric_value").cast("double"),
@@ -154,11 +151,11 @@ def rule_status(
     )
 
 
-def calibration(transactions: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
+def calibration(transactions: DataFrame, rules: Rules, as_of: datetime) -> DataFrame:
     """Exact percentiles of each rule's metric over wallets, for choosing its threshold."""
-    measured = rule_metrics(as_activity(transactions), rules, as_of)
+    metrics = rule_metrics(as_activity(transactions), rules, as_of)
     spread = (
-        distribution(measured, ["rule_name", "threshold"], F.col("metric_value"))
+        distribution(metrics, ["rule_name", "threshold"], F.col("metric_value"))
         .groupBy("rule_name")
         .agg(
             F.sum("rows").alias("wallets"),
@@ -168,8 +165,7 @@ def calibration(transactions: DataFrame, rules: Sequence[Rule], as_of: datetime)
         )
     )
     return (
-        rule_settings(transactions.sparkSession, rules)
-        .select("rule_name", "threshold")
+        rules.rows.select("rule_name", "threshold")
         .join(spread, "rule_name", "left")
         .fillna({"wallets": 0, "breaching": 0})
     )

@@ -12,12 +12,13 @@ from ledgerwatch.sources.dataset import read_table
 from ledgerwatch.storage.warehouse import Warehouse
 
 
-def _rules(spark: SparkSession, data_dir: str, with_drafts: bool = False) -> list[rules.Rule]:
+def _rules(spark: SparkSession, data_dir: str, with_drafts: bool = False) -> rules.Rules:
     return rules.load_rules(read_table(spark, data_dir, "alert_thresholds"), with_drafts)
 
 
-def _breaches(spark: SparkSession, data_dir: str, as_of: datetime, counts_rows: bool) -> DataFrame:
-    chosen = [rule for rule in _rules(spark, data_dir) if rule.counts_rows == counts_rows]
+def _breaches(spark: SparkSession, data_dir: str, as_of: datetime, kind: str) -> DataFrame:
+    thresholds = read_table(spark, data_dir, "alert_thresholds")
+    chosen = rules.load_rules(thresholds.where(F.col("rule_name").startswith(kind)))
     activity = rules.as_activity(read_table(spark, data_dir, "wallet_transactions"))
     return rules.breaches(activity, chosen, as_of)
 
@@ -35,7 +36,7 @@ def count_rule_breaches(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Wallets with more transactions than a count rule allows."""
-    breaches = _breaches(spark, data_dir, as_of, counts_rows=True)
+    breaches = _breaches(spark, data_dir, as_of, rules.COUNT_RULE)
     return breaches.withColumn("metric_value", F.col("metric_value").cast("bigint"))
 
 
@@ -43,7 +44,7 @@ def volume_rule_breaches(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Wallets that moved more value than a volume rule allows."""
-    return _breaches(spark, data_dir, as_of, counts_rows=False)
+    return _breaches(spark, data_dir, as_of, rules.VOLUME_RULE)
 
 
 def check_wallet_rules(

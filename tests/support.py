@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schemas
 from ledgerwatch.functions.times import stamp
+from ledgerwatch.operators.rules import Rules, load_rules
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.plans.catalog import all_queries
 from ledgerwatch.scaling.skew import MAX_GROUP_ROWS_SETTING
@@ -30,6 +31,8 @@ ABSENT = object()
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -47,6 +50,10 @@ def transactions(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), schemas.TRANSACTIONS)
 
 
+def rules_of(spark: SparkSession, *rows: tuple) -> Rules:
+    return load_rules(spark.createDataFrame(rows, schemas.ALERT_THRESHOLDS).coalesce(1))
+
+
 def structured(tx_id, amount="1", pulled_at=NOW, position=0, time=NOW, wallet="A", token="USDT"):
     """A structured record."""
     return (tx_id, time, "A", "B", token, amount, wallet, pulled_at, position)

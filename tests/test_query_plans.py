@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerwatch.operators import normalize
+from ledgerwatch import schemas
+from ledgerwatch.jobs.monitoring import report_anomalies
+from ledgerwatch.operators import normalize, pulls
+from ledgerwatch.operators.flows import between_watched_wallets
 from ledgerwatch.plans.catalog import all_queries
-from ledgerwatch.sources.dataset import read_pulls
-from tests.support import plan_text, settings
+from ledgerwatch.sources.dataset import read_pulls, read_table
+from tests.support import NOW, plan_text, pull, record, settings
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -34,7 +38,8 @@ def plan_of(spark, odd_dir):
     ],
 )
 def test_periods_reach_a_single_scan_that_skips_the_wide_columns(plan_of, name):
-    (scan,) = [line for line in plan_of(name).splitlines() if "FileScan" in line]
+    lines = plan_of(name).splitlines()
+    (scan,) = [line for line in lines if "wallet_transactions.parquet" in line]
     assert "GreaterThanOrEqual(timestamp_utc" in scan and "LessThanOrEqual(timestamp_utc" in scan
     assert "tx_id" not in scan and "address" not in scan
 
@@ -42,7 +47,6 @@ def test_periods_reach_a_single_scan_that_skips_the_wide_columns(plan_of, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "count_rule_breaches",
         "large_transactions",
         "large_transactions_unmasked",
         "large_transactions_backtest",
@@ -55,6 +59,33 @@ def test_ordinary_groups_take_one_shuffle_and_no_join(plan_of, name):
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Python" not in plan
 
 
+def test_rules_are_broadcast_to_totals_per_wallet_and_day(plan_of):
+    plan = plan_of("count_rule_breaches")
+    assert plan.count("hashpartitioning(wallet") == 2
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin", "BroadcastNestedLoopJoin"]
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (lambda warehouse, watchlist: report_anomalies(warehouse, NOW), 1),
+        (lambda w, watchlist: between_watched_wallets(w.transactions.read(), watchlist).count(), 2),
+    ],
+    ids=["anomalies", "flows between watched wallets"],
+)
+def test_how_often_a_job_reads_the_transactions(spark, warehouse, odd_dir, job, scans):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = read_table(spark, odd_dir, "wallet_transactions")
+    warehouse.attach(transactions=rows.mapInArrow(counted, rows.schema))
+    job(warehouse, read_table(spark, odd_dir, "watched_wallets"))
+    assert reads.value == scans
+
+
 @pytest.mark.parametrize("name", ["top_counterparties", "alert_evidence"])
 def test_top_ranks_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
@@ -70,4 +101,17 @@ def test_parsing_stays_in_compiled_jvm_code(spark, odd_dir):
         plan = plan_text(normalize.structured_records(parsed), "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan)]
     assert 0 < min(sizes) and max(sizes) < LARGEST_COMPILED_METHOD
-    assert "EvalPython" not in plan
+    assert "BatchEvalPython" not in plan
+
+
+def test_only_files_that_spark_cannot_read_exactly_go_to_python(spark, monkeypatch):
+    def marked(array, field_names):
+        mark = F.struct(*(F.lit("0").alias(name) for name in ("json", "text", "outline")))
+        return F.when(array.isNotNull(), F.array(mark))
+
+    monkeypatch.setattr(pulls, "exact_elements", marked)
+    usual = pull(record(amount=2**256, data="note 1e5", cost={"fee": 0.25}), None, "text")
+    files = spark.createDataFrame([usual, (pull(wallet="B")[0], "[1e400]")], schemas.RAW_PULLS)
+    records = pulls.landed_records(files)
+    assert [row.observed_wallet for row in records.where("record_json = '0'").collect()] == ["B"]
+    assert "EvalPython" not in plan_text(records)

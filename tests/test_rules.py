@@ -4,19 +4,42 @@ import pytest
 
 from ledgerwatch import schemas
 from ledgerwatch.operators import alerts, rule_history, rules
-from ledgerwatch.operators.rules import COUNT_RULE, VOLUME_RULE, Rule
-from tests.support import NOW, ago, assert_same_rows, transactions, tx
+from ledgerwatch.operators.rules import COUNT_RULE, VOLUME_RULE
+from ledgerwatch.plans.catalog import sql_definition
+from tests.odd_tables import write_tables
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    plan_text,
+    pull,
+    record,
+    results_ahead,
+    rules_of,
+    run_sql,
+    transactions,
+    tx,
+)
 
+MANY_RULES = [
+    (f"{kind} {number}", number % 41, number % 23 * scale)
+    for kind, scale in [(COUNT_RULE, 1.0), (VOLUME_RULE, 4.5)]
+    for number in range(1000)
+]
+RULE_QUERIES = """
+    etl_cycle count_rule_breaches volume_rule_breaches check_wallet_rules rules_to_alert_export
+    rule_status_all_wallets threshold_calibration rule_backtest threshold_crossings alert_audit
+    wallet_triage stream_wallet_rules
+""".split()
 
-def test_only_complete_rules_of_a_known_kind_are_in_force(spark, monkeypatch):
+
+def test_only_complete_rules_of_a_known_kind_are_in_force(spark):
     complete, draft = (COUNT_RULE, 7, 1.0), (f"{VOLUME_RULE} - draft", 7, None)
     others = [(VOLUME_RULE, None, 1.0), (COUNT_RULE.lower(), 7, 1.0), ("Dormancy Rule", 7, 1.0)]
     thresholds = spark.createDataFrame([complete, draft, *others], schemas.ALERT_THRESHOLDS)
-    assert rules.load_rules(thresholds) == [complete]
-    assert rules.load_rules(thresholds, with_drafts=True) == [complete, draft]
-    monkeypatch.setattr(rules, "MAX_RULES", 1)
-    with pytest.raises(ValueError):
-        rules.load_rules(thresholds, with_drafts=True)
+    for with_drafts, expected in [(False, [complete]), (True, [complete, draft])]:
+        loaded = rules.load_rules(thresholds, with_drafts).rows
+        assert_same_rows(loaded.select("rule_name", "days", "threshold"), expected)
 
 
 def test_a_breach_is_strictly_above_the_threshold_within_the_period(spark):
@@ -29,7 +52,7 @@ def test_a_breach_is_strictly_above_the_threshold_within_the_period(spark):
         tx(6, "no value", amount=None),
         tx(7, "no value", amount=None),
     ]
-    in_force = [Rule(COUNT_RULE, 1, 1.0), Rule(VOLUME_RULE, 1, 10.0)]
+    in_force = rules_of(spark, (COUNT_RULE, 1, 1.0), (VOLUME_RULE, 1, 10.0))
     found = rules.breaches(rules.as_activity(transactions(spark, rows)), in_force, NOW)
     expected = [(COUNT_RULE, "above"), (VOLUME_RULE, "above"), (COUNT_RULE, "no value")]
     assert_same_rows(found.select("rule_name", "wallet"), expected)
@@ -37,7 +60,7 @@ def test_a_breach_is_strictly_above_the_threshold_within_the_period(spark):
 
 def test_the_longest_possible_period_covers_all_time(spark):
     rows = transactions(spark, [tx(1, time=ago(days=15_000)), tx(2, time=ago(hours=18))])
-    forever = [Rule(COUNT_RULE, 2**31 - 1, 1.0)]
+    forever = rules_of(spark, (COUNT_RULE, 2**31 - 1, 1.0))
     assert rules.breaches(rules.as_activity(rows), forever, NOW).count() == 1
     assert rule_history.backtest(rows, forever, NOW).count() == 1
     assert rule_history.crossings(rows, forever).count() == 1
@@ -46,9 +69,9 @@ def test_the_longest_possible_period_covers_all_time(spark):
 def test_a_wallet_that_falls_back_crosses_again(spark):
     hours_ago = [100, 90, 76, 52, 20, 20]
     rows = transactions(spark, [tx(n, time=ago(hours=back)) for n, back in enumerate(hours_ago)])
-    found = rule_history.crossings(rows, [Rule(COUNT_RULE, 1, 1.0)]).drop("rule_name", "wallet")
+    found = rule_history.crossings(rows, rules_of(spark, (COUNT_RULE, 1, 1.0)))
     expected = [(ago(hours=90), 1.0, 2.0), (ago(hours=52), 1.0, 2.0), (ago(hours=20), 0.0, 2.0)]
-    assert_same_rows(found, expected)
+    assert_same_rows(found.drop("rule_name", "wallet"), expected)
 
 
 def test_an_episode_ends_after_more_than_an_hour_without_an_alert(spark):
@@ -59,3 +82,37 @@ def test_an_episode_ends_after_more_than_an_hour_without_an_alert(spark):
     ]
     found = alerts.episodes(spark.createDataFrame(rows, schemas.ALERT_LOG))
     assert_same_rows(found.select("alert_count", "peak_value"), [(2, 300.0), (1, 179.0)])
+
+
+def test_the_plan_does_not_grow_with_the_rules(spark):
+    activity = rules.as_activity(transactions(spark, [tx(1)]))
+    few, many = (rules_of(spark, *chosen) for chosen in (MANY_RULES[:2], MANY_RULES))
+    sizes = [len(plan_text(rules.breaches(activity, in_force, NOW))) for in_force in (few, many)]
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+class TestWithTwoThousandRules:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory):
+        rows = [tx(n, "AAB"[n % 3], ago(hours=n * n % 997), str(n % 9 - 1)) for n in range(40)]
+        logged = [(n, MANY_RULES[n][0], "A", None, 1.0, 0.0, "ALERT", NOW) for n in range(0, 2000, 9)]
+        tables = {
+            "wallet_transactions": rows,
+            "alert_thresholds": MANY_RULES,
+            "alert_log": logged,
+            "watched_wallets": [("A",), ("idle",)],
+            "raw_pulls": [pull(record())],
+        }
+        return write_tables(tmp_path_factory.mktemp("many_rules"), tables)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, folder):
+        with results_ahead(request, spark, folder) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", RULE_QUERIES)
+    def test_query(self, results, folder, name):
+        assert results[name].result()
+        assert_same_rows(results[name].result(), run_sql(sql_definition(name), folder))
