@@ -42,12 +42,7 @@ def to_table_rows(
 
 
 def not_superseded(rows: DataFrame, merge_log: DataFrame) -> DataFrame:
-    """The rows for whose key no later record has been merged. ``is_news`` if not even this one."""
-    merged = merge_log.groupBy(*KEY).agg(F.max(F.struct(*WRITE_ORDER)).alias("merged"))
-    own, unseen = F.struct(*WRITE_ORDER), F.col("merged").isNull()
-    return (
-        rows.join(merged, list(KEY), "left")
-        .where(unseen | (own >= F.col("merged")))
-        .withColumn("is_news", unseen | (own > F.col("merged")))
-        .drop("merged")
-    )
+    """The rows for whose key the log, which has one row per key, names no later record."""
+    merged = merge_log.select(*KEY, F.struct(*WRITE_ORDER).alias("merged"))
+    is_current = F.col("merged").isNull() | (F.struct(*WRITE_ORDER) >= F.col("merged"))
+    return rows.join(merged, list(KEY), "left").where(is_current).drop("merged")

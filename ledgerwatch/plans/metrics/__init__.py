@@ -25,10 +25,10 @@ def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge the structured records, refresh only their wallets, and return all metrics."""
     warehouse = Warehouse.temporary(spark)
     setup.seed(warehouse, transactions=read_table(spark, data_dir, "wallet_transactions"))
-    metrics_jobs.refresh_metrics(warehouse)
+    metrics_jobs.refresh_wallets(warehouse)
     records = read_table(spark, data_dir, "structured_records").where(merge.fits_table())
     load.merge_records(warehouse, records)
-    metrics_jobs.refresh_wallets(warehouse, records)
+    metrics_jobs.refresh_wallets(warehouse)
     touched = records.select("observed_wallet", F.lit(True).alias("refreshed")).distinct()
     marked = warehouse.wallet_metrics.read().join(touched, "observed_wallet", "left")
     return marked.fillna({"refreshed": False})

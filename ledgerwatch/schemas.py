@@ -41,6 +41,11 @@ WALLET_METRICS = f"""
     total_amount {AMOUNT}
 """
 
+TOKEN_TOTALS = f"""
+    observed_wallet string, token string, total_tx bigint, last_tx timestamp_ntz,
+    total_amount {AMOUNT}
+"""
+
 WALLET_METRICS_HISTORY = f"{WALLET_METRICS}, snapshot_ts timestamp_ntz"
 
 RISK_LABELS = "tx_id string, is_risky boolean"
@@ -51,6 +56,16 @@ TASK_RUNS = """
     error_message string
 """
 
+OLDER_TASK_RUNS = """
+    task_name string, task_schema string, run_state string, scheduled_time timestamp_ntz,
+    completed_time timestamp_ntz
+"""
+
+TASK_SCHEDULES = """
+    task_name string, task_schema string, valid_from timestamp_ntz, interval_minutes int,
+    task_state string
+"""
+
 QUERY_LOG = """
     query_id string, user_name string, warehouse_name string, start_time timestamp_ntz,
     end_time timestamp_ntz, execution_status string, error_code string, error_message string,

@@ -1,23 +1,38 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from copy import copy
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder.
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+))", re.DOTALL)
+
 
 class Location:
     """A file or folder, addressed like a ``pathlib.Path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(str(path))
+        self._text = self._path.toString()
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self}/{name}")
+        below = copy(self)
+        below._text = f"{self}/{name}"
+        below._path = self._to_path(below._text)
+        return below
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -26,7 +41,24 @@ class Location:
         """The names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(self._entries())
+
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file below this folder."""
+        for name, size in self._entries().items():
+            if size is None:
+                yield from ((f"{name}/{path}", length) for path, length in (self / name).walk())
+            else:
+                yield name, size
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def copy_to(self, target: "Location") -> None:
+        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._files, self._path, target._files, target._path, False, self._files.getConf()
+        )
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -49,6 +81,13 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
+    def _entries(self) -> dict[str, int | None]:
+        """Each name in this folder with its size, or ``None`` for a folder."""
+        # Fetched as one text, since a call into the JVM for each entry would take far longer.
+        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        found = _STATUS.findall(arrays.toString(self._files.listStatus(self._path)))
+        return {path.rpartition("/")[2]: int(size) if size else None for path, size in found}
+
 
 class WorkFolder(Location):
     """A folder that this run makes for itself, and the only kind that the library ever removes.
@@ -60,12 +99,19 @@ class WorkFolder(Location):
         super().__init__(spark, f"{parent}/ledgerwatch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._kept = False
 
     def __enter__(self) -> "WorkFolder":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.remove()
+        if not self._kept:
+            self.remove()
+
+    def keep(self) -> None:
+        """Let the folder outlast its block and the application."""
+        self._kept = True
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -7,10 +7,12 @@ place. Readers see the table before or after a write, never during it.
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +21,34 @@ from pyspark.sql.types import StructType
 from ledgerwatch.functions.times import as_utc
 from ledgerwatch.storage.files import Location
 
-# A day that has been appended to this often is worth rewriting as a whole.
-MAX_PARTS_PER_DAY = 16
+# Beyond so many parts, a partition's small ones are merged. That keeps the list of parts short.
+MAX_PARTS_PER_PARTITION = 16
+
+HASH_PARTITIONS = 16
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files, the day that its rows belong to and the run that wrote it."""
+    """A folder of Parquet files, its partition, and those of its files that no longer count."""
 
     folder: str
-    day: str
-    run: str | None
+    partition: str
+    retired: Sequence[str] = ()
+
+
+class Change(NamedTuple):
+    """A table's parts after a write that is on disk, but not yet committed."""
+
+    table: "Table"
+    parts: list[Part]
+    added: list[Part]
 
 
 class Table:
-    """A stored table, optionally partitioned by the date of the column ``day_column``."""
+    """A stored table, partitioned by the date of ``day_column`` or the hash of ``hash_column``.
+
+    The files also hold a hash of ``indexed_keys``, so that a key is found by reading 8 bytes a row.
+    Tables with one path but different ``section`` names share their versions and can commit as one.
+    """
 
     def __init__(
         self,
@@ -40,38 +56,53 @@ class Table:
         path: str,
         schema: StructType | str,
         day_column: str | None = None,
+        *,
+        hash_column: str | None = None,
+        indexed_keys: Sequence[str] = (),
+        section: str = "rows",
     ):
         self.spark = spark
         self.path = str(path)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
-        self.day_column = day_column
+        self.partition_column = day_column or hash_column
+        self._partition_kind = "day" if day_column else "bucket"
+        self._indexed_keys = list(indexed_keys)
+        self._section = section
         self.after_write: Callable[[], None] = lambda: None
 
     def version(self) -> int:
-        """How often the table has been written; 0 if it doesn't exist."""
-        return self._current()[0]
+        """How often the table has been written. Versions have no gaps, so a few probes tell."""
+        version, stride = 0, 1
+        while stride:
+            if self._version_file(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.version():
-            self._publish(1, [])
+            self.commit(Change(self, [], []), based_on=0)
 
     def stored_columns(self) -> list[str]:
         """The columns that the table was last written with."""
-        version = self.version()
-        return list(self._describe(version)["columns"]) if version else []
+        return list(self._describe()["sections"].get(self._section, {}).get("columns", ()))
+
+    def notes(self) -> dict:
+        """The few figures that the latest commit stored next to the rows."""
+        return self._describe()["notes"]
 
     def has_files(self) -> bool:
-        return bool(self._current()[1])
+        return bool(self._parts())
 
     def is_empty(self) -> bool:
         return not self.has_files() or self.read().isEmpty()
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given ISO dates."""
-        _, parts = self._current()
-        return self._scan([part for part in parts if days is None or part.day in days])
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. A day is named by its ISO date."""
+        return self._scan(self._parts_in(partitions))
 
     def read_recent(self, as_of: datetime, days: int) -> DataFrame:
         """The partitions that a window of ``days`` days up to ``as_of`` can touch."""
@@ -80,115 +111,197 @@ class Table:
 
     def read_between(self, first_day: date, last_day: date = date.max) -> DataFrame:
         """The rows of a span of dates, both ends included."""
-        _, parts = self._current()
-        return self._scan([part for part in parts if str(first_day) <= part.day <= str(last_day)])
+        first, last = str(first_day), str(last_day)
+        return self._scan([part for part in self._parts() if first <= part.partition <= last])
 
-    def read_run(self, run: str) -> DataFrame:
-        """The rows that ``run`` wrote."""
-        return self._scan([part for part in self._current()[1] if part.run == run])
+    def read_key_hashes(self, keys: Sequence[str], partitions: Collection[str] | None) -> DataFrame:
+        """Each row's ``_key_hash`` and the ``_file`` that holds it."""
+        rows = self._scan(self._parts_in(partitions), "_key_hash")
+        if list(keys) != self._indexed_keys:
+            rows = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        return rows.select("_key_hash", _file_name())
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of files that ``read_key_hashes`` has named, each with its ``_file``."""
+        rows = self._scan([Part(file, "") for file in files])
+        return rows.select("*", _file_name() if files else F.lit("").alias("_file"))
 
     def has_run(self, run: str) -> bool:
-        return any(part.run == run for part in self._current()[1])
+        return bool(self._version_of(run))
+
+    def read_run(self, run: str) -> DataFrame:
+        """The rows that ``run`` wrote."""
+        return self._scan(self._parts(self._version_of(run), "added"))
 
     def last_run(self) -> str | None:
-        """The run that wrote the newest rows."""
-        _, parts = self._current()
-        return parts[-1].run if parts else None
+        """The run that made the latest commit."""
+        return self._describe()["run"]
 
-    @property
-    def day(self) -> Column:
-        """A row's partition: its ISO date, or empty text in a table that has only one."""
-        return F.col(self.day_column).cast("date").cast("string") if self.day_column else F.lit("")
+    def partitions(self) -> set[str]:
+        return {part.partition for part in self._parts()}
 
-    def days_of(self, rows: DataFrame) -> set[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
-        return {day for (day,) in rows.select(self.day).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
 
-    def fragmented_days(self) -> set[str]:
-        """The partitions that many appends have left in many small pieces."""
-        pieces = Counter(part.day for part in self._current()[1])
-        return {day for day, count in pieces.items() if count >= MAX_PARTS_PER_DAY}
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that were written after an earlier version."""
+        return {part.partition for part in set(self._parts(version)) ^ set(self._parts())}
 
     def append(self, rows: DataFrame, run: str | None = None, based_on: int | None = None) -> None:
         """Add rows. Those of a named ``run`` that was added before are not added again."""
         if run is None or not self.has_run(run):
-            self.replace(rows, days=(), run=run, based_on=based_on)
+            self.replace(rows, partitions=(), run=run, based_on=based_on)
 
     def replace(
         self,
         rows: DataFrame,
-        days: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
         run: str | None = None,
         based_on: int | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given days.
+        """Put ``rows`` in the place of the whole table, or of the given partitions."""
+        version = self.version() if based_on is None else based_on
+        replaced = self.partitions() if partitions is None else partitions
+        self.commit(self.stage(rows, replaced), based_on=version, run=run)
+
+    def stage(
+        self, rows: DataFrame, partitions: Collection[str] = (), files: Collection[str] = ()
+    ) -> Change:
+        """Write rows that are to take the place of some partitions and files."""
+        retired = defaultdict(list)
+        for folder, _, name in (file.rpartition("/") for file in sorted(files)):
+            retired[folder].append(name)
+        kept = []
+        for folder, partition, gone in self._parts():
+            part = Part(folder, partition, (*gone, *retired.get(folder, ())))
+            if partition not in partitions and (folder not in retired or self._paths(part)):
+                kept.append(part)
+        added = self._write(rows)
+        return Change(self, self._compacted(kept + added), added)
+
+    def commit(
+        self, *changes: Change | None, based_on: int, run: str | None = None, **notes: object
+    ) -> None:
+        """Let staged changes to this table and to its fellow sections take effect together.
 
-        Rows that were derived from the table name that version as ``based_on``. If another job
-        has written since, this raises ``FileExistsError`` instead of undoing its work.
+        ``based_on`` is the version that they were derived from. If another job has written since,
+        this raises ``FileExistsError`` instead of undoing its work.
         """
-        latest, parts = self._current()
-        kept = [part for part in parts if days is not None and part.day not in days]
-        version = latest if based_on is None else based_on
-        self._publish(version + 1, kept + self._write(rows, run))
+        if not any(changes):
+            return
+        sections = self._describe(based_on)["sections"]
+        for table, parts, added in filter(None, changes):
+            columns = {field.name: field.dataType.simpleString() for field in table.schema}
+            sections[table._section] = {"columns": columns, "parts": parts, "added": added}
+        draft = self._location(f"versions/{uuid.uuid4().hex}.draft")
+        draft.write_text(json.dumps({"run": run, "notes": notes, "sections": sections}))
+        if run and not (attempt := self._attempts_of(run) / str(based_on + 1)).exists():
+            attempt.write_text("")
+        draft.publish_as(self._version_file(based_on + 1))
+        self.after_write()
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the table no longer refers to, or doesn't yet.
+        """The data folders and files that no section refers to any longer, or not yet.
 
         A slow reader or a running writer may still need them, so removing them is left to a
         retention policy that knows how long jobs take.
         """
-        used = {part.folder for part in self._current()[1]}
-        unused = []
-        for write in Location(self.spark, f"{self.path}/data").names():
-            folder = f"data/{write}"
-            unused += [name for name in self._day_folders(folder) or [folder] if name not in used]
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _day_folders(self, folder: str) -> list[str]:
-        names = Location(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in names if name.startswith("day=")]
-
-    def _scan(self, parts: list[Part]) -> DataFrame:
+        sections = self._describe()["sections"].values()
+        retired = {folder: names for section in sections for folder, _, names in section["parts"]}
+        unused = [f"{folder}/{name}" for folder, names in retired.items() for name in names]
+        for write in self._location("data").names():
+            folders = self._partition_folders(f"data/{write}") or [f"data/{write}"]
+            unused += [folder for folder in folders if folder not in retired]
+        return [f"{self.path}/{name}" for name in unused if self._location(name).exists()]
+
+    def _partition(self) -> Column:
+        if not self.partition_column:
+            return F.lit("")
+        if self._partition_kind == "day":
+            return F.col(self.partition_column).cast("date").cast("string")
+        return F.pmod(F.xxhash64(self.partition_column), F.lit(HASH_PARTITIONS)).cast("string")
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        folder, kind = f"data/{uuid.uuid4().hex}", self._partition_kind
+        rows = rows.to(self.schema)
+        if self._indexed_keys:
+            rows = rows.withColumn("_key_hash", F.xxhash64(*self._indexed_keys))
+        if not self.partition_column:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return [Part(folder, "")]
+        # Rebalancing gives a small partition one file and splits a large one over many.
+        divided = rows.withColumn(kind, self._partition()).hint("rebalance", kind)
+        divided.write.partitionBy(kind).parquet(f"{self.path}/{folder}")
+        return [Part(name, name.rpartition("=")[2]) for name in self._partition_folders(folder)]
+
+    def _compacted(self, parts: list[Part]) -> list[Part]:
+        """Merge the parts of fragmented partitions, but for any that outweigh all smaller ones."""
+        by_partition, merged = defaultdict(list), []
+        for part in parts:
+            by_partition[part.partition].append(part)
+        for pieces in by_partition.values():
+            if len(pieces) > MAX_PARTS_PER_PARTITION:
+                sized = sorted((self._location(part.folder).size(), part) for part in pieces)
+                while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                    sized.pop()
+                merged += [part for _, part in sized]
+        if not merged:
+            return parts
+        rows = self._scan(merged) if self.partition_column else self._scan(merged).hint("rebalance")
+        return [part for part in parts if part not in merged] + self._write(rows)
+
+    def _scan(self, parts: list[Part], *hash_columns: str) -> DataFrame:
+        schema = StructType(list(self.schema))
+        for name in hash_columns:
+            schema.add(name, "long")
         if not parts:
-            return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{part.folder}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return no_rows(self.spark, schema)
+        paths = [path for part in parts for path in self._paths(part)]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _paths(self, part: Part) -> list[str]:
+        folder = f"{self.path}/{part.folder}"
+        if not part.retired:
+            return [folder]
+        names = set(self._location(part.folder).names()) - set(part.retired)
+        return [f"{folder}/{name}" for name in sorted(names) if name.endswith(".parquet")]
+
+    def _partition_folders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._location(folder).names() if "=" in name]
+
+    def _parts_in(self, partitions: Collection[str] | None) -> list[Part]:
+        return [part for part in self._parts() if partitions is None or part.partition in partitions]
+
+    def _parts(self, version: int | None = None, which: str = "parts") -> list[Part]:
+        listed = self._describe(version)["sections"].get(self._section, {}).get(which, ())
+        return [Part(folder, partition, tuple(retired)) for folder, partition, retired in listed]
+
+    def _describe(self, version: int | None = None) -> dict:
+        version = self.version() if version is None else version
+        if not version:
+            return {"run": None, "notes": {}, "sections": {}}
+        return json.loads(self._version_file(version).read_text())
 
-    def _write(self, rows: DataFrame, run: str | None) -> list[Part]:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        rows = rows.to(self.schema)
-        if not self.day_column:
-            rows.write.parquet(target)
-            return [Part(folder, "", run)]
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.withColumn("day", self.day).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(target)
-        return [Part(name, name.rpartition("=")[2], run) for name in self._day_folders(folder)]
+    def _version_of(self, run: str) -> int:
+        """The version that a run committed, among those that it tried to; else 0."""
+        for version in map(int, self._attempts_of(run).names()):
+            if self._version_file(version).exists() and self._describe(version)["run"] == run:
+                return version
+        return 0
 
-    def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/versions/{version:010d}.json")
+    def _attempts_of(self, run: str) -> Location:
+        return self._location(f"runs/{quote(run, safe='')}")
 
-    def _current(self) -> tuple[int, list[Part]]:
-        """The latest version and its parts. Versions have no gaps, so a few probes find it."""
-        version, stride = 0, 1
-        while stride:
-            if self._version_file(version + stride).exists():
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        parts = self._describe(version)["parts"] if version else []
-        return version, [Part(*part) for part in parts]
+    def _version_file(self, version: int) -> Location:
+        return self._location(f"versions/{version:010d}.json")
 
-    def _describe(self, version: int) -> dict:
-        return json.loads(self._version_file(version).read_text())
+    def _location(self, name: str) -> Location:
+        return self._root / name
 
-    def _publish(self, version: int, parts: list[Part]) -> None:
-        draft = Location(self.spark, f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        columns = {field.name: field.dataType.simpleString() for field in self.schema}
-        draft.write_text(json.dumps({"columns": columns, "parts": parts}))
-        draft.publish_as(self._version_file(version))
-        self.after_write()
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
 
 
 class ExternalTable:
@@ -208,3 +321,8 @@ class ExternalTable:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty, so that joins with it are planned away."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _file_name() -> Column:
+    below_data = F.substring_index("_metadata.file_path", "/data/", -1)
+    return F.concat(F.lit("data/"), below_data).alias("_file")

@@ -1,4 +1,4 @@
-"""Update rows of a stored table by key, rewriting only the days in which a row changes."""
+"""Find and update rows of a stored table by key, touching only the files that hold them."""
 
 from collections.abc import Callable, Sequence
 
@@ -12,7 +12,55 @@ from ledgerwatch.storage.scratch import (
     materialize_with,
     scratch_scope,
 )
-from ledgerwatch.storage.table import Table
+from ledgerwatch.storage.table import Change, Table
+
+
+def find_stored(table: Table, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """The stored rows with a key of the batch, each with its ``_file``.
+
+    An update may move a row to any day, so unless the key fixes the partition, all are searched.
+    But the search reads only hashes of keys; whole rows come from the files that it has hit.
+    """
+    wanted, partitions = batch.select(*keys), table.partitions()
+    if partitions and table.partition_column in keys:
+        partitions &= table.partitions_of(wanted)
+    if not partitions:
+        return table.read_files([])
+    hashes = broadcast_if_small(wanted.select(F.xxhash64(*keys).alias("_key_hash")), batch_rows)
+    hits = table.read_key_hashes(keys, partitions).join(hashes, "_key_hash", "left_semi")
+    files = [file for (file,) in hits.select("_file").distinct().collect()]
+    return rows_with_keys(table.read_files(files), wanted, batch_rows)
+
+
+def stage_upsert(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    batch_rows: int,
+    stored: DataFrame | None = None,
+) -> Change | None:
+    """Write the batch's new and changed rows, if any, and the rest of the files that they replace.
+
+    The batch is read several times. Give ``stored`` if ``find_stored`` has been called already.
+    """
+    if not table.has_files():
+        return table.stage(batch)
+    if stored is None:
+        stored = find_stored(table, batch, keys, batch_rows)
+    content = F.struct(*table.schema.names)
+    old = stored.select(*keys, content.alias("_old"), "_file")
+    compared = join_null_safe(batch.select(table.schema.names), old, keys, "left")
+    changes, change_count, update_count, stale_files = materialize_with(
+        compared.where(~content.eqNullSafe(F.col("_old"))).drop("_old"),
+        F.count("*"),
+        F.count("_file"),
+        F.collect_set("_file"),
+    )
+    if not change_count:
+        return None
+    updated = broadcast_if_small(changes.dropna(subset="_file").select(*keys), update_count)
+    untouched = join_null_safe(table.read_files(stale_files), updated, keys, "left_anti")
+    return table.stage(untouched.unionByName(changes), files=stale_files)
 
 
 @scratch_scope()
@@ -21,48 +69,39 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    run: str | None = None,
     batch_rows: int | None = None,
 ) -> None:
     """Insert the rows of ``batch``, or let them update the stored rows with the same keys.
 
-    New rows are appended, and rows that are stored already as they are cause no writing at all.
+    Rows that are stored already as they are cause no writing at all.
 
     ``combine(stored, batch)`` gets the stored rows of the batch's keys and returns the row to
-    keep for each; without it the batch's row is kept. Name a ``run`` where combining twice would
-    differ from combining once. Give ``batch_rows`` for a batch that is cheap to read again.
+    keep for each; without it the batch's row is kept. Give ``batch_rows`` for a batch that is
+    cheap to read again.
     """
     version = table.version()
-    if run and table.has_run(run):
-        return
     if not table.has_files():
-        table.append(combine(table.read(), batch) if combine else batch, run, based_on=version)
+        table.append(combine(table.read(), batch) if combine else batch, based_on=version)
         return
     if batch_rows is None:
         batch, batch_rows = materialize_counted(batch)
     if not batch_rows:
         return
-
-    # Unless the key fixes the day, an update may move a row, so every day has to be searched.
-    searched = table.read(table.days_of(batch) if table.day_column in keys else None)
-    stored = rows_with_keys(searched, batch.select(*keys), batch_rows)
+    stored = find_stored(table, batch, keys, batch_rows)
     if combine:
         stored = materialize(stored)
-        batch = combine(stored, batch)
-    figures = F.count("*"), F.count("_old_day"), F.collect_set("_old_day")
-    changes, change_count, update_count, stale_days = materialize_with(
-        _changes(table, stored, batch, keys), *figures
-    )
-    if change_count:
-        days = set(stale_days) | table.fragmented_days()
-        updated = broadcast_if_small(changes.dropna(subset="_old_day").select(*keys), update_count)
-        untouched = join_null_safe(table.read(days), updated, keys, "left_anti")
-        table.replace(untouched.unionByName(changes.drop("_old_day")), days, run, based_on=version)
+        batch = combine(stored.drop("_file"), batch)
+    table.commit(stage_upsert(table, batch, keys, batch_rows, stored), based_on=version)
 
 
-def _changes(table: Table, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch's new and changed rows, the latter with the day of the row that they replace."""
-    content = F.struct(*table.schema.names)
-    old = stored.select(*keys, content.alias("_old"), table.day.alias("_old_day"))
-    compared = join_null_safe(batch.select(table.schema.names), old, keys, "left")
-    return compared.where(~content.eqNullSafe(F.col("_old"))).drop("_old")
+@scratch_scope()
+def insert_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose keys aren't stored yet, so that doing it twice equals doing it once."""
+    version = table.version()
+    if table.has_files():
+        batch, batch_rows = materialize_counted(batch)
+        stored = find_stored(table, batch, keys, batch_rows).select(*keys)
+        batch, new_rows = materialize_counted(join_null_safe(batch, stored, keys, "left_anti"))
+        if not new_rows:
+            return
+    table.append(batch, based_on=version)

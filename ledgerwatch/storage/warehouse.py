@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerwatch import schemas
+from ledgerwatch.operators.merge import KEY
+from ledgerwatch.operators.normalize import REJECT_KEY
 from ledgerwatch.storage.files import Location
 from ledgerwatch.storage.scratch import scratch_folder
 from ledgerwatch.storage.table import ExternalTable, Table
@@ -19,19 +21,28 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, keep_raw: bool = False):
         self.spark = spark
         self.root = str(root)
-        self.transactions = self.table("transactions", schemas.TRANSACTIONS, "timestamp_utc")
+        self.transactions = self.table(
+            "transactions", schemas.TRANSACTIONS, "timestamp_utc", indexed_keys=KEY
+        )
+        self.merge_log = self.table(
+            "transactions", schemas.MERGE_LOG, "pulled_at", indexed_keys=KEY, section="merge_log"
+        )
         self.keep_raw = keep_raw or "raw" in self.transactions.stored_columns()
         if self.keep_raw:
             self.transactions.schema.add("raw", "string")
         self.alert_thresholds = self.table("alert_thresholds", schemas.ALERT_THRESHOLDS)
         self.alert_log = self.table("alert_log", schemas.ALERT_LOG, "alert_time")
-        self.wallet_metrics = self.table("wallet_metrics", schemas.WALLET_METRICS)
+        self.wallet_metrics = self.table(
+            "wallet_metrics", schemas.WALLET_METRICS, hash_column="observed_wallet"
+        )
+        self.daily_totals = self.table(
+            "wallet_metrics", schemas.TOKEN_TOTALS, "last_tx", section="daily_totals"
+        )
         self.wallet_metrics_hist = self.table(
             "wallet_metrics_hist", schemas.WALLET_METRICS_HISTORY, "snapshot_ts"
         )
         self.failure_log = self.table("failure_log", schemas.FAILURE_LOG)
-        self.merge_log = self.table("merge_log", schemas.MERGE_LOG, "pulled_at")
-        self.quarantine = self.table("quarantine", schemas.QUARANTINE)
+        self.quarantine = self.table("quarantine", schemas.QUARANTINE, indexed_keys=REJECT_KEY)
 
     @classmethod
     def temporary(cls, spark: SparkSession, keep_raw: bool = False) -> "Warehouse":
@@ -46,11 +57,13 @@ class Warehouse:
             setattr(self, name, ExternalTable(rows))
         return self
 
-    def table(self, name: str, schema: StructType | str, day_column: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{name}", schema, day_column)
+    def table(
+        self, name: str, schema: StructType | str, day_column: str | None = None, **layout: object
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/tables/{name}", schema, day_column, **layout)
 
     def unused_folders(self) -> list[str]:
-        """The folders that earlier versions of any table have left behind."""
+        """The folders and files that earlier versions of any table have left behind."""
         names = Location(self.spark, f"{self.root}/tables").names()
         tables = [self.table(name, StructType()) for name in names]
         return [folder for table in tables for folder in table.unused_folders()]

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerwatch.scaling.skew import KeySkew
 from ledgerwatch.storage import table as tables
 from ledgerwatch.storage.exports import export_json
-from ledgerwatch.storage.scratch import materialize_with, scratch_scope, shared_folder
+from ledgerwatch.storage.scratch import LoopState, materialize_with, scratch_scope, shared_folder
 from ledgerwatch.storage.table import Table
-from ledgerwatch.storage.upsert import upsert
+from ledgerwatch.storage.upsert import find_stored, upsert
 from tests.support import NOW, assert_same_rows, json_lines, settings
 
 SCHEMA = "key string, happened date, value int"
@@ -94,7 +95,7 @@ def test_unchanged_rows_and_empty_batches_write_nothing(table, frame):
 
 
 def test_a_much_appended_day_is_rewritten_whole(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS_PER_DAY", 2)
+    monkeypatch.setattr(tables, "MAX_PARTS_PER_PARTITION", 2)
     added = [("c", MARCH_1, 3), ("d", MARCH_1, 4)]
     for row, file_count in zip(added, (2, 1)):
         upsert(table, frame(row), ["key"])
@@ -102,6 +103,29 @@ def test_a_much_appended_day_is_rewritten_whole(table, frame, monkeypatch):
     assert_same_rows(table.read(), ROWS + added)
 
 
+def test_a_small_batch_reads_and_rewrites_only_the_file_that_holds_its_key(spark, tmp_path, frame):
+    table = Table(spark, tmp_path, SCHEMA, "happened", indexed_keys=["key"])
+    rows = [(f"k{number}", (MARCH_1, MARCH_30)[number % 2], number) for number in range(12)]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        table.replace(frame(*rows))
+    before, changed = files_of(table), ("k0", MARCH_1, 99)
+    assert len(find_stored(table, frame(changed), ["key"], 1).inputFiles()) == 1
+    upsert(table, frame(changed), ["key"])
+    assert (len(before), len(before & files_of(table)), len(table.unused_folders())) == (6, 5, 1)
+    assert_same_rows(table.read(), [changed, *rows[1:]])
+
+
+def test_many_appends_leave_few_parts_and_every_run_is_remembered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS_PER_PARTITION", 3)
+    table = Table(spark, tmp_path, "id bigint")
+    table.append(spark.range(-50_000, 0, numPartitions=1))
+    large = files_of(table)
+    for number in [*range(8), 0]:
+        table.append(spark.range(number, number + 1, numPartitions=1), f"run:{number}")
+    assert large < files_of(table) and len(files_of(table)) <= 3
+    assert table.read().count() == 50_008 and table.read_run("run:1").collect() == [(1,)]
+
+
 def test_an_export_keeps_its_order_and_is_never_rewritten(spark, tmp_path):
     rows = spark.range(100).orderBy(F.desc("id"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -123,11 +147,22 @@ def test_materialized_rows_live_in_the_shared_folder_for_their_scope(spark):
     assert not file.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = LoopState()
+    (first,) = state.advance(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    second, total = state.advance(first.withColumn("id", F.col("id") + 1), F.sum("id"))
+    assert not file.exists() and total == 6 and second.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder_however_little_data_there_is(master):
     cluster = Mock()
     cluster.conf.get.return_value = None
     cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        KeySkew.measure(Mock(sparkSession=cluster), "wallet", row_count=1)
     cluster.sparkContext.setCheckpointDir.assert_not_called()
