@@ -14,6 +14,7 @@ from ledgerwatch import schemas
 from ledgerwatch.functions.times import as_utc, stamp, utc_now
 from ledgerwatch.jobs import archive, cycle, load, metrics, monitoring, setup
 from ledgerwatch.operators.task_history import health_check
+from ledgerwatch.operators.watchlist import watched_pulls
 from ledgerwatch.plans.catalog import all_queries
 from ledgerwatch.session import build_session
 from ledgerwatch.sources.dataset import read_table, stream_table
@@ -47,6 +48,7 @@ OPTIONS = {
     "--records": {"required": True, "help": "folder of structured records in JSON"},
     "--minutes": {"type": int, "default": service.POLLING_MINUTES, "help": "time between batches"},
     "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
+    "--load-only": {"action": "store_true", "help": "leave rules and exports to other jobs"},
     "--output": {"help": "new folder to write the result to in Parquet, instead of showing it"},
     "table": {"choices": STREAMS, "help": "the table to keep current"},
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
@@ -64,8 +66,8 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _cycle(warehouse: Warehouse, args: Namespace) -> None:
-    """Load the landed pulls, refresh the metrics, check the rules and export the findings."""
-    pulls = read_landing_folder(warehouse.spark, args.landing)
+    """Load the newly landed pulls, refresh the metrics, check the rules and export the findings."""
+    pulls = read_landing_folder(warehouse.spark, args.landing, load.loaded_files(warehouse).names())
     cycle.run_cycle(warehouse, pulls, read_watchlist(warehouse.spark, args.watchlist), _now(args))
 
 
@@ -77,10 +79,15 @@ def _run_stream(start: Callable[..., Stream], args: Namespace) -> None:
 
 
 def _service(warehouse: Warehouse, args: Namespace) -> None:
-    """Load new pulls at once and then on a schedule, carrying on after a stop or a failure."""
-    pulls = stream_landing_folder(warehouse.spark, args.landing)
-    watchlist = partial(read_watchlist, warehouse.spark, args.watchlist)
-    _run_stream(partial(service.start_loading, warehouse, pulls, watchlist), args)
+    """Run a cycle at once and then on a schedule, carrying on after a stop or a failure."""
+    source = stream_landing_folder(warehouse.spark, args.landing)
+    inputs = warehouse, source, partial(read_watchlist, warehouse.spark, args.watchlist)
+    if not args.once:
+        service.serve(*inputs, args.minutes, lambda: _now(args), with_checks=not args.load_only)
+    elif args.load_only:
+        service.load_arrivals(*inputs)
+    else:
+        service.run_service_cycle(*inputs, _now(args))
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -97,7 +104,13 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 def _archive(warehouse: Warehouse, args: Namespace) -> None:
     """Copy the watched wallets' pulls to the archive."""
     pulls = read_landing_folder(warehouse.spark, args.landing)
-    archive.archive_pulls(warehouse, pulls, read_watchlist(warehouse.spark, args.watchlist))
+    watched = watched_pulls(pulls, read_watchlist(warehouse.spark, args.watchlist))
+    archive.archive_pulls(warehouse, watched, stamp(_now(args)))
+
+
+def _replay(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge all archived pulls again, to restore lost rows or to apply corrected parsing."""
+    load.replay_archive(warehouse)
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
@@ -125,12 +138,12 @@ def _health_check(warehouse: Warehouse, args: Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Query the warehouse's tables and views by name."""
-    setup.register_views(warehouse, args.as_of)
+    setup.open_warehouse(warehouse.spark, warehouse.root, args.as_of)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
 def _unused_folders(warehouse: Warehouse, args: Namespace) -> None:
-    """Name the data folders that no table refers to, for a retention policy to remove."""
+    """Name the folders and files that no table refers to, for a retention policy to remove."""
     for folder in warehouse.unused_folders():
         print(folder)
 
@@ -146,10 +159,10 @@ def _at_run_time(job: Callable[[Warehouse, datetime], object]) -> Callable:
 WAREHOUSE_COMMANDS = {
     "setup": (_setup, "--existing"),
     "cycle": (_cycle, "--landing", "--watchlist"),
-    "service": (_service, "--landing", "--watchlist", "--minutes", "--once"),
+    "service": (_service, "--landing", "--watchlist", "--minutes", "--once", "--load-only"),
     "stream": (_stream, "table", "--data", "--minutes", "--once"),
     "archive": (_archive, "--landing", "--watchlist"),
-    "replay": (_at_run_time(archive.replay_archive),),
+    "replay": (_replay,),
     "load": (_load, "--records"),
     "refresh-metrics": (_refresh_metrics,),
     "snapshot-metrics": (_at_run_time(metrics.append_snapshot),),

@@ -14,6 +14,7 @@ from ledgerwatch.jobs.load import load_pulls
 from ledgerwatch.jobs.metrics import refresh_metrics
 from ledgerwatch.jobs.monitoring import check_rules, export_alerts, report_anomalies
 from ledgerwatch.operators.watchlist import watched_pulls
+from ledgerwatch.scaling.actions import run_together
 from ledgerwatch.storage.exports import read_export
 from ledgerwatch.storage.warehouse import Warehouse
 
@@ -31,33 +32,39 @@ class CycleResult(NamedTuple):
 def run_cycle(
     warehouse: Warehouse, pulls: DataFrame, watchlist: DataFrame, as_of: datetime
 ) -> CycleResult:
-    """Load the watched wallets' pulls, then refresh metrics, check rules, and export findings.
-
-    A step after the load that fails doesn't hold up the later ones: alerts still go out if the
-    anomaly report breaks. The failures are raised together at the end, and running the cycle
-    again for the same time completes it.
-    """
+    """Load the watched wallets' new pulls, refresh metrics, check rules, and export findings."""
     started = time.monotonic()
     load_pulls(warehouse, watched_pulls(pulls, watchlist), stamp(as_of))
+    _, result = run_together(
+        warehouse.spark, lambda: refresh_metrics(warehouse), lambda: run_checks(warehouse, as_of)
+    )
+    logger.info("The cycle of %s took %.1f seconds", as_of, time.monotonic() - started)
+    return result
+
+
+def run_checks(warehouse: Warehouse, as_of: datetime) -> CycleResult:
+    """Check the rules and export the alerts, and meanwhile report the anomalies.
+
+    A step that fails doesn't hold up the others: alerts still go out if the anomaly report breaks.
+    The failures are raised together at the end, and a second run for the same time completes it.
+    """
     failures = []
 
-    def attempt(step, *arguments):
+    def attempt(step):
         try:
-            return step(warehouse, *arguments)
+            return step(warehouse, as_of)
         except Exception as error:
             logger.exception("Step %s failed", step.__name__)
             failures.append(error)
 
-    attempt(refresh_metrics)
-    result = CycleResult(
-        new_alerts=attempt(check_rules, as_of),
-        anomalies_path=attempt(report_anomalies, as_of),
-        alerts_path=attempt(export_alerts, as_of),
+    (new_alerts, alerts_path), anomalies_path = run_together(
+        warehouse.spark,
+        lambda: (attempt(check_rules), attempt(export_alerts)),
+        lambda: attempt(report_anomalies),
     )
     if failures:
         raise ExceptionGroup(f"The cycle of {as_of} is incomplete", failures)
-    logger.info("The cycle of %s took %.1f seconds", as_of, time.monotonic() - started)
-    return result
+    return CycleResult(new_alerts, anomalies_path, alerts_path)
 
 
 def summarize_cycle(warehouse: Warehouse, result: CycleResult) -> DataFrame:

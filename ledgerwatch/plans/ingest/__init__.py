@@ -1,6 +1,6 @@
 """Reading, validating and loading pulls, and checking the loads."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions.amounts import parse_decimal
 from ledgerwatch.functions.times import stamp
-from ledgerwatch.jobs import archive, cycle, load, setup
+from ledgerwatch.jobs import archive, cycle, load, metrics, setup
 from ledgerwatch.operators import load_checks, normalize, pulls, record_details, watchlist
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import read_pulls, read_table
@@ -26,9 +26,17 @@ def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_watchlist(spark, f"{data_dir}/watched_wallets.parquet")
 
 
-def _with_archive(spark: SparkSession, data_dir: str) -> Warehouse:
+def _with_archive(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    archive.archive_pulls(warehouse, read_pulls(spark, data_dir), _watchlist(spark, data_dir))
+    watched = watchlist.watched_pulls(read_pulls(spark, data_dir), _watchlist(spark, data_dir))
+    archive.archive_pulls(warehouse, watched, stamp(as_of))
+    return warehouse
+
+
+def _set_up(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    names = ("wallet_transactions", "alert_thresholds", "alert_log")
+    setup.set_up(warehouse, *(read_table(spark, data_dir, name) for name in names), as_of)
     return warehouse
 
 
@@ -51,13 +59,7 @@ def warehouse_setup(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Set up a warehouse from existing data, and return the size of each table and view."""
-    setup.set_up(
-        Warehouse.temporary(spark),
-        read_table(spark, data_dir, "wallet_transactions"),
-        read_table(spark, data_dir, "alert_thresholds"),
-        read_table(spark, data_dir, "alert_log"),
-        as_of,
-    )
+    _set_up(spark, data_dir, as_of)
     sizes = (
         spark.table(name).agg(
             F.lit(name).alias("relation_name"),
@@ -69,21 +71,48 @@ def warehouse_setup(
     return reduce(DataFrame.unionByName, sizes)
 
 
-def archive_raw_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the watched wallets' pulls, and return how many records each archived pull has."""
-    return archive.read_archive(_with_archive(spark, data_dir)).select(
-        "observed_wallet",
-        "pulled_at",
-        F.json_array_length("body").cast("bigint").alias("record_count"),
+def reopen_warehouse(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Set up and load a warehouse, and query its views from a new session half an hour later."""
+    warehouse = _set_up(spark, data_dir, as_of)
+    load.merge_records(warehouse, read_table(spark, data_dir, "structured_records"))
+    metrics.refresh_metrics(warehouse)
+
+    later = spark.newSession()
+    setup.open_warehouse(later, warehouse.root, as_of + timedelta(minutes=30))
+    alerts = later.table("active_alerts").groupBy(F.col("wallet").alias("observed_wallet")).count()
+    return (
+        later.table("wallet_metrics_view")
+        .join(later.table("wallet_metrics_7d"), "observed_wallet", "left")
+        .join(alerts, "observed_wallet", "left")
+        .select(
+            "observed_wallet",
+            "total_tx",
+            "last_tx",
+            "total_amount",
+            "minutes_since_last_tx",
+            "tx_count_7d",
+            "vol_7d",
+            F.zeroifnull("count").alias("active_alert_count"),
+        )
     )
 
 
+def archive_raw_pulls(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Archive the watched wallets' pulls, and return how many records each archived pull has."""
+    archived = archive.read_archive(_with_archive(spark, data_dir, as_of))
+    return archived.select("observed_wallet", "pulled_at", "record_count")
+
+
 def replay_archived_pulls(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Archive the watched wallets' pulls, and rebuild a transactions table from the archive."""
-    warehouse = _with_archive(spark, data_dir)
-    archive.replay_archive(warehouse, as_of)
+    warehouse = _with_archive(spark, data_dir, as_of)
+    load.replay_archive(warehouse)
     return warehouse.transactions.read()
 
 
@@ -110,12 +139,10 @@ def normalize_transactions(
     )
 
 
-def quarantine_records(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the files and records that can't be loaded, and return the quarantine."""
     warehouse = Warehouse.temporary(spark)
-    load.quarantine_rejects(warehouse, _parsed(spark, data_dir), stamp(as_of))
+    load.quarantine_rejects(warehouse, _parsed(spark, data_dir))
     return warehouse.quarantine.read()
 
 

@@ -6,23 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.jobs import setup
 from ledgerwatch.plans import DEFAULT_AS_OF
-from ledgerwatch.sources.dataset import read_table, stream_pulls, stream_table
+from ledgerwatch.sources.dataset import read_pulls, read_table, stream_pulls, stream_table
 from ledgerwatch.sources.watchlist import read_watchlist
 from ledgerwatch.storage.warehouse import Warehouse
 from ledgerwatch.streaming import feeds, findings, rolling, service, totals
+from ledgerwatch.streaming.rehearsal import rehearse
+
+
+def _watchlist(spark: SparkSession, data_dir: str) -> service.Watchlist:
+    return lambda: read_watchlist(spark, f"{data_dir}/watched_wallets.parquet")
 
 
 def etl_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load pulls into the transactions table as they arrive, and return the final table."""
     warehouse = Warehouse.temporary(spark)
     setup.seed(warehouse, transactions=read_table(spark, data_dir, "wallet_transactions"))
-    stream = service.start_loading(
+    service.load_arrivals(warehouse, stream_pulls(spark, data_dir), _watchlist(spark, data_dir))
+    return warehouse.transactions.read()
+
+
+def monitoring_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run service cycles a day before and shortly after ``as_of``, and report on each."""
+    warehouse = Warehouse.temporary(spark).attach(
+        alert_thresholds=read_table(spark, data_dir, "alert_thresholds")
+    )
+    setup.seed(
         warehouse,
-        stream_pulls(spark, data_dir),
-        lambda: read_watchlist(spark, f"{data_dir}/watched_wallets.parquet"),
-        every=None,
+        transactions=read_table(spark, data_dir, "wallet_transactions"),
+        alert_log=read_table(spark, data_dir, "alert_log"),
     )
-    return stream.finish()
+    cycle_times = [as_of + timedelta(minutes=minutes) for minutes in (-24 * 60, 20, 30)]
+    return rehearse(warehouse, read_pulls(spark, data_dir), _watchlist(spark, data_dir), cycle_times)
 
 
 def stream_deduplicate_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schemas
-from ledgerwatch.sources.landing import read_landing_folder, stream_landing_folder
+from ledgerwatch.sources.landing import (
+    PullSource,
+    file_stream,
+    read_landing_folder,
+    stream_landing_folder,
+)
 from ledgerwatch.storage.files import Location
 
 TABLES = {
@@ -15,6 +20,8 @@ TABLES = {
     "alert_log": schemas.ALERT_LOG,
     "risk_labels": schemas.RISK_LABELS,
     "task_runs": schemas.TASK_RUNS,
+    "older_task_runs": schemas.OLDER_TASK_RUNS,
+    "task_schedules": schemas.TASK_SCHEDULES,
     "query_log": schemas.QUERY_LOG,
 }
 
@@ -28,7 +35,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """One input table as a stream of its files. A backlog is worked off in several batches."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(TABLES[name])
     # A stream needs a folder or a pattern, and the pattern also covers a table in a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -40,11 +47,11 @@ def read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(read_table(spark, data_dir, "raw_pulls"))
 
 
-def stream_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pulls(spark: SparkSession, data_dir: str) -> PullSource:
     """The same pulls as a stream."""
     if Location(spark, f"{data_dir}/landing").exists():
         return stream_landing_folder(spark, f"{data_dir}/landing")
-    return _spread(stream_table(spark, data_dir, "raw_pulls"))
+    return PullSource(_spread(stream_table(spark, data_dir, "raw_pulls")))
 
 
 def _spread(pulls: DataFrame) -> DataFrame:

@@ -1,28 +1,90 @@
 """The landing folder, where each pull of a wallet arrives as one JSON file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from ledgerwatch.schemas import RAW_PULLS
+from ledgerwatch.storage.files import Location
+from ledgerwatch.storage.scratch import scratch_folder
+from ledgerwatch.storage.table import no_rows
+
+OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
+
+
+class PullSource(NamedTuple):
+    """A ``stream`` of pulls, and a way to read the ``unlisted`` ones, which no stream can show."""
 
-# A file that is renamed while it is being listed will be found under its new name.
-OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+    stream: DataFrame
+    unlisted: Callable[[], DataFrame] | None = None
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``(file_name, body)`` row per landed file. Spark passes over files of zero bytes."""
-    return _as_pulls(spark.read.load(str(folder), "text", **OPTIONS))
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that picks up each new file once, and works off a backlog in several batches."""
+    # By default a stream ignores files a week older than the newest, such as restored ones.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def read_landing_folder(
+    spark: SparkSession, folder: str, known: DataFrame | None = None
+) -> DataFrame:
+    """One ``(file_name, body)`` row per landed file, less any ``file_name`` that is ``known``.
+
+    Files that landed before the oldest unknown one aren't even opened.
+    """
+    files, unlisted = spark.read.load(str(folder), "text", **OPTIONS), unlisted_files(spark, folder)
+    if known is None:
+        return _as_pulls(files).union(unlisted)
+    landed = F.unix_micros("_metadata.file_modification_time")
+    listing = spark.read.load(str(folder), "binaryFile", **OPTIONS)
+    unknown = listing.select(_name(), landed.alias("landed")).join(known, "file_name", "left_anti")
+    recent = files.where(landed >= F.lit(unknown.agg(F.min("landed")).first()[0]))
+    return _as_pulls(recent).union(unlisted).join(known, "file_name", "left_anti")
 
 
 def stream_landing_folder(
     spark: SparkSession, folder: str, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The same rows as a stream, which picks up each new file once."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default a stream ignores files that are a week older than the newest; late pulls count.
-    reader = reader.option("maxFileAge", "36500d")
-    return _as_pulls(reader.load(str(folder), "text", **OPTIONS))
+) -> PullSource:
+    """The same rows as they land."""
+    files = file_stream(spark, files_per_batch).load(str(folder), "text", **OPTIONS)
+    return PullSource(_as_pulls(files), lambda: unlisted_files(spark, folder))
 
 
-def _as_pulls(files: DataFrame) -> DataFrame:
+def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers pass over: empty ones, and those that look hidden to them.
+
+    The latter are copied to scratch space under a harmless name, and read from there.
+    """
+    root = Location(spark, folder)
+    sizes = dict(root.walk())
+    empty = [(path.rpartition("/")[2], "") for path, size in sizes.items() if not size]
+    rows = spark.createDataFrame(empty, RAW_PULLS) if empty else no_rows(spark, RAW_PULLS)
+    hidden = [path for path, size in sizes.items() if size and _looks_hidden(path)]
+    if not hidden:
+        return rows
+    copies = scratch_folder(spark)
+    for number, path in enumerate(hidden):
+        (root / path).copy_to(copies / f"{number}/+{path.rpartition('/')[2]}+")
+    copied = _as_pulls(spark.read.load(str(copies), "text", **OPTIONS))
+    unwrapped = F.col("file_name").substr(F.lit(2), F.length("file_name") - 2)
+    return rows.union(copied.withColumn("file_name", unwrapped))
+
+
+def _looks_hidden(path: str) -> bool:
+    return any(
+        name.startswith(".") or name.endswith("._COPYING_") or (name[0] == "_" and "=" not in name)
+        for name in path.split("/")
+    )
+
+
+def _name() -> Column:
     # The name comes URL-encoded, with a plus sign standing for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
+def _as_pulls(files: DataFrame) -> DataFrame:
+    return files.select(_name(), F.col("value").alias("body"))

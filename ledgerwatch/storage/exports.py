@@ -28,15 +28,21 @@ def export_json(rows: DataFrame, folder: str, name: str) -> str | None:
         return str(target)
     # Counting while writing a draft spares computing the rows twice, once just to see if any exist.
     with WorkFolder(spark, posixpath.dirname(folder.rstrip("/")) or ".") as work:
-        draft, written = work / name, Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**JSON_OPTIONS).json(str(draft))
-        if not written.get["rows"]:
+        draft = work / name
+        if not write_json(rows, draft):
             return None
         draft.publish_as(target)
     return str(target)
 
 
+def write_json(rows: DataFrame, folder: Location) -> int:
+    """Write JSON Lines files into a folder, and return the number of rows."""
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.mode("append").options(**JSON_OPTIONS).json(str(folder))
+    return written.get["rows"]
+
+
 def read_export(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
     """The rows behind a result of ``export_json``."""
     if path is None:

@@ -1,17 +1,14 @@
 """Append-only feeds that announce each thing once, however often and however late it recurs.
 
-No watermark is set, because a repeat may come at any time. The keys seen stay in Spark's state.
+A repeat may come at any time, so no watermark could bound Spark's state. The feed itself is the
+memory instead: each batch is reduced to one row per key and looked up in it.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerwatch.operators.merge import RECORD_KEY
 from ledgerwatch.operators.task_history import TASK, failed_runs
-from ledgerwatch.storage.scratch import cached
+from ledgerwatch.storage.upsert import insert_new
 from ledgerwatch.storage.warehouse import Warehouse
 from ledgerwatch.streaming.runner import Stream, start_batches
 
@@ -33,29 +30,9 @@ def start_failure_feed(warehouse: Warehouse, runs: DataFrame, every: str | None
 def _start_feed(
     warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str], every: str | None
 ) -> Stream:
-    feed = warehouse.table(name, rows.schema)
-
-    def append(batch: DataFrame, run: str) -> None:
-        # Spark saves a batch's state only if the batch is read, even when it is a repeat.
-        with cached(batch):
-            if batch.count():
-                feed.append(batch, run)
-
-    unseen = _thin_out_copies(rows, keys).dropDuplicates(keys)
-    return Stream(start_batches(unseen, warehouse, name, append, every), feed.read)
-
-
-def _thin_out_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
-
-    On a stream ``dropDuplicates`` has no step before its shuffle, so without this every copy of a
-    much repeated key would travel to the same task.
-    """
+    feed = warehouse.table(name, rows.schema, indexed_keys=keys)
 
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].to_numpy())
+    def announce(batch: DataFrame, run: str) -> None:
+        insert_new(feed, batch.dropDuplicates(keys), keys)
 
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    return Stream(start_batches(rows, warehouse, name, announce, every), feed.read)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import as_utc, at, utc_now
 from ledgerwatch.operators import counterparties, large_amounts
+from ledgerwatch.scaling.actions import run_together
 from ledgerwatch.scaling.skew import lookup
 from ledgerwatch.schemas import AMOUNT
-from ledgerwatch.storage.scratch import cached
-from ledgerwatch.storage.upsert import upsert
+from ledgerwatch.storage.scratch import materialize, materialize_counted
+from ledgerwatch.storage.upsert import find_stored, stage_upsert
 from ledgerwatch.storage.warehouse import Warehouse
 from ledgerwatch.streaming.runner import Stream, start_batches
 
@@ -65,19 +66,37 @@ def start_counterparty_checks(
     All but a wallet's very first are findings. A late row can take the place of a pair's first
     transfer or of the wallet's very first, so both are judged again with each batch.
     """
-    firsts = warehouse.table("first_transfers", FIRST_TRANSFERS, day_column="timestamp_utc")
-
-    def earliest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        pairs = counterparties.first_transfers(stored.drop("is_finding").unionByName(arrived))
-        openings = counterparties.opening_transfers(pairs).withColumn("is_finding", F.lit(False))
-        marked = pairs.join(openings, ["wallet", "transaction_id"], "left")
+    pair = ["wallet", "to_address"]
+    firsts = warehouse.table(
+        "first_transfers", FIRST_TRANSFERS, hash_column="wallet", indexed_keys=pair
+    )
+    # Each wallet's very first transfer once more, so that finding it takes no scan of all pairs.
+    openings = warehouse.table(
+        "first_transfers", FIRST_TRANSFERS, hash_column="wallet", section="openings"
+    )
+
+    def judged(transfers: DataFrame) -> DataFrame:
+        pairs = counterparties.first_transfers(transfers)
+        very_first = counterparties.opening_transfers(pairs).withColumn("is_finding", F.lit(False))
+        marked = pairs.join(very_first, ["wallet", "transaction_id"], "left")
         return marked.fillna({"is_finding": True})
 
     def update(batch: DataFrame, run: str) -> None:
-        with cached(counterparties.first_transfers(batch)) as arrived:
-            openings = firsts.read().where(~F.col("is_finding")).drop("is_finding")
-            challenged = openings.join(arrived.select("wallet").distinct(), "wallet", "left_semi")
-            upsert(firsts, challenged.unionByName(arrived), ["wallet", "to_address"], earliest)
+        version, stored_pairs, stored_openings = firsts.version(), None, None
+        if firsts.has_files():
+            arrived, count = materialize_counted(counterparties.first_transfers(batch))
+            stored_openings = materialize(find_stored(openings, arrived, ["wallet"], count))
+            challenged = arrived.union(stored_openings.select(arrived.columns))
+            stored_pairs = materialize(find_stored(firsts, challenged, pair, 2 * count))
+            batch = arrived.union(stored_pairs.select(arrived.columns))
+        rows, count = materialize_counted(judged(batch))
+        very_first = rows.where(~F.col("is_finding"))
+        changes = run_together(
+            warehouse.spark,
+            lambda: stage_upsert(firsts, rows, pair, count, stored_pairs),
+            lambda: stage_upsert(openings, very_first, ["wallet"], count, stored_openings),
+        )
+        firsts.commit(*changes, based_on=version)
 
     transfers = counterparties.as_transfers(transactions)
     query = start_batches(transfers, warehouse, "first_transfers", update, every)

@@ -1,25 +1,22 @@
-"""Checks over a rolling period, repeated whenever transactions arrive.
+"""Checks over a rolling period, repeated whenever transactions arrive or the clock moves on.
 
-A sliding window of 30 days would put every row in thousands of windows. Instead, arrivals are
-added to a table of quarter-hour totals per wallet, and the batch checks run over the days of that
-table which the period covers. So the clock can move and rules can change without a restart.
+A sliding window of 30 days would put every row in thousands of windows. Instead, the few columns
+that the checks need are appended to a table by day, and the batch checks run over the days which
+the period covers. So results are exact at any instant, and rules can change without a restart.
 """
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerwatch.functions import times
 from ledgerwatch.operators import bursts, rules
 from ledgerwatch.schemas import AMOUNT
 from ledgerwatch.storage.table import Table
-from ledgerwatch.storage.upsert import upsert
 from ledgerwatch.storage.warehouse import Warehouse
-from ledgerwatch.streaming.runner import Stream, start_batches
-
-STEP_SECONDS = 900
+from ledgerwatch.streaming.runner import Stream, repeat_while_active, start_batches
 
 ACTIVITY = f"wallet string, timestamp_utc timestamp_ntz, tx_count bigint, amount {AMOUNT}"
 BREACHES = "rule_name string, wallet string, metric_value double, threshold double"
@@ -34,11 +31,11 @@ def start_rule_checks(
     clock: Clock = times.utc_now,
     every: str | None = None,
 ) -> Stream:
-    """Keep the breaches as of the clock's last full quarter hour in ``current_breaches``."""
+    """Keep the breaches as of the clock in ``current_breaches``."""
 
     def check(activity: Table, as_of: datetime) -> DataFrame:
         in_force = rules.load_rules(warehouse.alert_thresholds.read())
-        recent = activity.read_recent(as_of, rules.longest_period(in_force))
+        recent = activity.read_recent(as_of, in_force.longest_period)
         return rules.breaches(recent, in_force, as_of)
 
     return _start(warehouse, transactions, "current_breaches", BREACHES, check, clock, every)
@@ -69,35 +66,23 @@ def _start(
 ) -> Stream:
     activity = warehouse.table(f"{name}_activity", ACTIVITY, day_column="timestamp_utc")
     findings = warehouse.table(name, schema)
+    one_at_a_time, checked = Lock(), None
+
+    def current_findings() -> DataFrame:
+        nonlocal checked
+        with one_at_a_time:
+            now, version = times.as_utc(clock()), activity.version()
+            if checked != (now, version):
+                findings.replace(check(activity, now))
+                checked = now, version
+            return findings.read()
 
     def update(batch: DataFrame, run: str) -> None:
-        upsert(
-            activity,
-            _totals(batch),
-            ["wallet", "timestamp_utc"],
-            combine=lambda stored, added: _totals(stored.unionByName(added)),
-            run=run,
-        )
-        now = times.as_utc(clock())
-        last_step = now - (now - times.EPOCH) % timedelta(seconds=STEP_SECONDS)
-        findings.replace(check(activity, last_step))
-
-    query = start_batches(_in_steps(transactions), warehouse, name, update, every)
-    return Stream(query, findings.read)
-
-
-def _in_steps(transactions: DataFrame) -> DataFrame:
-    """Move times to the middle of their quarter hour, except those exactly on one.
-
-    Every period that starts and ends on a quarter hour then holds the same rows as before.
-    """
-    start = times.floor_time("timestamp_utc", STEP_SECONDS)
-    middle = start + times.interval(seconds=STEP_SECONDS // 2)
-    moved = F.when(F.col("timestamp_utc") == start, start).otherwise(middle)
-    return rules.as_activity(transactions).drop("tx_id").withColumn("timestamp_utc", moved)
-
-
-def _totals(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("wallet", "timestamp_utc").agg(
-        F.sum("tx_count").alias("tx_count"), F.sum("amount").alias("amount")
-    )
+        activity.append(batch, run)
+        current_findings()
+
+    arrivals = rules.as_activity(transactions).drop("tx_id")
+    query = start_batches(arrivals, warehouse, name, update, every)
+    if every:
+        repeat_while_active(query, every, current_findings)
+    return Stream(query, current_findings)

@@ -46,13 +46,14 @@ def start_wallet_metrics(
     rather than a growing set of tokens per wallet.
     """
     totals = metrics.token_totals(transactions)
-    by_token = warehouse.table("wallet_token_totals", totals.schema)
+    by_token = warehouse.table("wallet_token_totals", totals.schema, hash_column="observed_wallet")
 
     def store(batch: DataFrame, run: str) -> None:
         changed, size = materialize_counted(batch)
         upsert(by_token, changed, ["observed_wallet", "token"], batch_rows=size)
         wallets = changed.select("observed_wallet").distinct()
-        rows = lookup(by_token.read(), wallets, "observed_wallet", ["token"], "left_semi", size)
+        nearby = by_token.read(by_token.partitions_of(changed))
+        rows = lookup(nearby, wallets, "observed_wallet", ["token"], "left_semi", size)
         upsert(warehouse.wallet_metrics, metrics.roll_up_tokens(rows), ["observed_wallet"])
 
     query = start_batches(totals, warehouse, "wallet_metrics", store, every)

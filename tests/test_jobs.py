@@ -10,9 +10,11 @@ from ledgerwatch.functions.times import utc_now
 from ledgerwatch.jobs import archive, cycle, load, metrics, monitoring, setup
 from ledgerwatch.operators.pulls import landed_records
 from ledgerwatch.operators.record_details import with_raw_fields
+from ledgerwatch.operators.watchlist import watched_pulls
 from ledgerwatch.plans import ingest
 from ledgerwatch.plans.catalog import sql_definition
 from ledgerwatch.sources.dataset import read_table
+from ledgerwatch.storage.files import Location
 from ledgerwatch.storage.warehouse import Warehouse
 from tests.support import (
     NOW,
@@ -75,15 +77,67 @@ def test_a_late_pull_loses_even_to_a_newer_one_that_changed_nothing(warehouse):
 
 
 def test_a_merge_that_failed_keeps_no_older_pull_out(warehouse):
-    with patch.object(load, "upsert", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(load, "stage_upsert", side_effect=OSError), pytest.raises(OSError):
         merge(warehouse, structured("t1", "2", pulled_at=NOW))
     merge(warehouse, structured("t1", "1", pulled_at=ago(days=1)))
     assert_same_rows(warehouse.transactions.read(), [tx("t1")])
 
 
+def test_the_merge_log_has_one_row_per_key_and_commits_with_the_table(warehouse):
+    for hours, amount in [(30, "1"), (2, "1"), (1, "2")]:
+        before = max(warehouse.transactions.version(), 1)
+        merge(warehouse, *(structured(f"t{n}", amount, ago(hours=hours), n) for n in range(5)))
+        assert warehouse.transactions.version() == warehouse.merge_log.version() == before + 1
+    expected = [(f"t{number}", "A", ago(hours=1), number) for number in range(5)]
+    assert_same_rows(warehouse.merge_log.read(), expected)
+
+
+def test_a_refresh_reads_only_changed_days_and_keeps_most_metrics_files(spark, warehouse):
+    rows = [tx(number, f"W{number % 40}", ago(days=number)) for number in range(60)]
+    setup.seed(warehouse, transactions=transactions(spark, rows))
+    metrics.refresh_wallets(warehouse)
+    before = set(warehouse.wallet_metrics.read().inputFiles())
+    merge(warehouse, structured("0", "0.25", time=ago(days=70), wallet="W0", token="other"))
+    with patch.object(warehouse.transactions, "read", wraps=warehouse.transactions.read) as read:
+        metrics.refresh_wallets(warehouse)
+    read.assert_called_once_with({"2025-03-31", "2025-01-20"})
+    stored = warehouse.wallet_metrics.read()
+    assert len(before) > 10 and len(before - set(stored.inputFiles())) == 1
+    assert ("W0", 2, 2, ago(days=40), Decimal("1.25")) in stored.collect() and stored.count() == 40
+
+
+@pytest.mark.parametrize("stopped_before", ["merging", "publishing"])
+def test_each_landed_file_is_archived_exported_and_quarantined_once(warehouse, stopped_before):
+    def offer(count, run):
+        pulls = warehouse.spark.createDataFrame(files[:count] * 2, schemas.RAW_PULLS)
+        load.load_pulls(warehouse, pulls.coalesce(2), run)
+
+    def publish_all_but_exports(draft, target, publish=Location.publish_as):
+        if "/out/" in str(target):
+            raise OSError
+        publish(draft, target)
+
+    files = [pull(record(hash=f"t{hours}"), None, time=ago(hours=hours)) for hours in range(3)]
+    faults = {
+        "merging": patch.object(load, "merge_records", side_effect=OSError),
+        "publishing": patch.object(Location, "publish_as", publish_all_but_exports),
+    }
+    offer(1, "first")
+    with faults[stopped_before], pytest.raises(OSError):
+        offer(2, "second")
+    offer(3, "first")
+
+    exports = Path(warehouse.output_folder("structured")).iterdir()
+    exported = [line["transaction_id"] for export in exports for line in json_lines(export)]
+    assert sorted(exported) == ["t0", "t1", "t2"] and warehouse.transactions.read().count() == 3
+    assert_same_rows(archive.read_archive(warehouse).select("file_name", "body"), files)
+    assert_same_rows(warehouse.quarantine.read().select("file_name"), [file[:1] for file in files])
+
+
 def test_originals_keep_their_types_and_survive_later_merges(spark, tmp_path):
     first = pull(record(contractType=31, block=7.0, confirmed="true"), record(hash="t2", block=7))
-    later = pull(record(hash="t2", block=8, contractType=1.5), time=ago(minutes=-10))
+    name, body = pull(record(hash="t2", block=8, contractType=1.5), time=ago(minutes=-10))
+    later = name, body.replace('"block"', '"block": 1e400, "block"')
     for keep_raw, file in [(True, first), (False, later)]:
         warehouse = Warehouse(spark, tmp_path, keep_raw)
         load.load_pulls(warehouse, spark.createDataFrame([file], schemas.RAW_PULLS), file[0])
@@ -96,13 +150,14 @@ def test_the_archive_holds_each_watched_pull_once_and_untouched(spark, warehouse
     kept = [pull(record(amount=2**256), None, "text"), pull(record(), time=ago(days=1))]
     passed_over = [pull(time=ago(days=2)), pull(record(), wallet="a"), (pull()[0] + ".tmp", "[1]")]
     for files in (kept[:1], kept + passed_over):
-        archive.archive_pulls(warehouse, spark.createDataFrame(files, schemas.RAW_PULLS), watchlist)
+        pulls = watched_pulls(spark.createDataFrame(files, schemas.RAW_PULLS), watchlist)
+        archive.archive_pulls(warehouse, pulls, "run")
     assert_same_rows(archive.read_archive(warehouse).select("file_name", "body"), kept)
 
 
-def test_a_pull_with_a_huge_memo_is_archived_and_read_whole(spark, warehouse, watchlist):
+def test_a_pull_with_a_huge_memo_is_archived_and_read_whole(spark, warehouse):
     pulls = spark.createDataFrame([pull(record(data="x" * 21_000_000))], schemas.RAW_PULLS)
-    archive.archive_pulls(warehouse, pulls, watchlist)
+    archive.archive_pulls(warehouse, pulls, "run")
     records = landed_records(archive.read_archive(warehouse))
     assert records.selectExpr("tx_hash", "length(record_json) > 21e6").collect() == [("t1", True)]
 
@@ -122,10 +177,11 @@ def test_setup_counts_match_the_queries_of_the_same_names(spark, odd_dir):
         assert_same_rows(spark.table(name), run_sql(sql_definition(name), odd_dir))
 
 
-def test_setup_seeds_the_standard_rules_and_keeps_what_is_stored(spark, warehouse):
+def test_setup_seeds_the_standard_rules_and_keeps_what_is_stored(spark, warehouse, caplog):
     setup.set_up(warehouse, transactions(spark, [tx("first")]))
     setup.set_up(warehouse, transactions(spark, [tx("second"), tx("third")]))
     assert_same_rows(spark.table("transactions"), [tx("first")])
+    assert ["transactions has rows already" in message for message in caplog.messages] == [True]
     thresholds = spark.sql("SELECT period_days, threshold FROM alert_thresholds")
     assert_same_rows(thresholds, [(7, 100.0), (30, 300.0), (7, 500000.0), (30, 2000000.0)])
 
@@ -139,6 +195,15 @@ def test_views_follow_later_loads_and_the_clock(spark, warehouse):
     assert 0 <= spark.table("wallet_metrics_view").first().minutes_since_last_tx < 30
 
 
+def test_opening_a_warehouse_in_another_session_writes_nothing(spark, monitored, tmp_path):
+    before, later = sorted(tmp_path.rglob("*")), spark.newSession()
+    setup.open_warehouse(later, monitored.root, NOW)
+    assert later.sql("SELECT tx_count_7d FROM wallet_metrics_7d").collect() == [(1,)]
+    assert sorted(tmp_path.rglob("*")) == before
+    with pytest.raises(FileNotFoundError):
+        setup.open_warehouse(later, tmp_path / "elsewhere")
+
+
 def test_snapshots_are_added_once_and_a_backfill_replaces_only_its_own(spark, warehouse):
     midnight = ago(hours=18)
     warehouse.transactions.replace(transactions(spark, [tx("t1", time=ago(days=5))]))
@@ -156,7 +221,8 @@ def test_each_rule_run_logs_once_with_new_ids_and_the_current_rules(spark, monit
     monitoring.check_rules(monitored, NOW)
     added = [("Transaction Volume Rule - any", 1, 0.5)]
     monitored.alert_thresholds.append(spark.createDataFrame(added, schemas.ALERT_THRESHOLDS))
-    monitoring.check_rules(monitored, later)
+    with patch.object(monitored.alert_log, "read", side_effect=AssertionError("scans the log")):
+        monitoring.check_rules(monitored, later)
     assert monitoring.check_rules(monitored, NOW).count() == 1
     log = monitored.alert_log.read().select("alert_id", "threshold", "alert_time")
     assert_same_rows(log, [(1, 0.0, NOW), (2, 0.0, later), (3, 0.5, later)])

@@ -1,6 +1,10 @@
+import os
+
 import pytest
 
+from ledgerwatch import schemas
 from ledgerwatch.sources.dataset import read_pulls
+from ledgerwatch.sources.landing import read_landing_folder
 from ledgerwatch.sources.watchlist import read_watchlist
 from tests.support import assert_same_rows, land, pull, record
 
@@ -8,8 +12,20 @@ from tests.support import assert_same_rows, land, pull, record
 def test_a_landing_folder_gives_the_same_rows_as_the_table(spark, tmp_path):
     # The second file is corrupted on purpose.
     files = [pull(record(data="é"), wallet="a b+c%"), ("B_20250331T180000Z.json.tmp", "[{\n")]
-    land(tmp_path / "landing", *files)
-    assert_same_rows(read_pulls(spark, str(tmp_path)), files)
+    files += [pull(record(), wallet="_x"), (".partial", "["), ("up._COPYING_", "["), ("_a=b", "1")]
+    files += [(pull(wallet="empty")[0], ""), ("_SUCCESS", "")]
+    nested = [pull(record(), wallet="nested"), ("blank", "")]
+    land(land(tmp_path / "landing", *files) / "_old", *nested)
+    assert_same_rows(read_pulls(spark, str(tmp_path)), files + nested)
+
+
+def test_known_files_are_left_out_however_old_the_others_are(spark, tmp_path):
+    files = [pull(record(), wallet=wallet) for wallet in ("known", "_known", "new", "restored")]
+    landing = land(tmp_path / "landing", *files)
+    os.utime(landing / files[3][0], (0, 0))
+    for count in (2, 4):
+        known = spark.createDataFrame(files[:count], schemas.RAW_PULLS).drop("body")
+        assert_same_rows(read_landing_folder(spark, landing, known), files[count:])
 
 
 @pytest.mark.parametrize(

@@ -1,8 +1,10 @@
 """Streams end with the batch result, whatever the order of arrival and however they are stopped."""
 
+import os
 import random
 import time
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,13 +60,17 @@ def forget_last_batch(warehouse):
 
 
 def run_in_pieces(spark, warehouse, odd_dir, tmp_path, table, start, *arguments):
-    """Deliver a table's rows shuffled and in two pieces, with a crash after the first."""
+    """Deliver a table's rows shuffled and in two pieces, with a crash after the first.
+
+    The second file is dated a month before the first, as one restored from a backup would be.
+    """
     rows = pq.read_table(f"{odd_dir}/{table}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
     arrivals = tmp_path / f"{table}.parquet"
     arrivals.mkdir()
     for piece in range(2):
         pq.write_table(rows.take(order[piece::2]), arrivals / f"{piece}.parquet")
+        os.utime(arrivals / f"{piece}.parquet", (0, time.time() - piece * 30 * 86_400))
         result = start(warehouse, stream_table(spark, str(tmp_path), table), *arguments).finish()
         forget_last_batch(warehouse)
     return result
@@ -102,29 +108,83 @@ def test_a_breach_is_withdrawn_when_the_clock_moves_on(spark, warehouse, tmp_pat
         assert [row.wallet for row in stream.finish().collect()] == [wallet]
 
 
-def test_the_service_retries_a_failed_batch_and_lets_no_older_pull_win(spark, warehouse, tmp_path):
+def test_breaches_appear_and_expire_without_new_arrivals(spark, warehouse, tmp_path):
+    def wait_for(*wallets):
+        deadline = time.monotonic() + 120
+        while {row.wallet for row in breaches.read().collect()} != set(wallets):
+            assert stream.query.isActive and time.monotonic() < deadline
+            time.sleep(0.3)
+
+    rule = [("Transaction Count Rule - 1d", 1, 0.0)]
+    warehouse.attach(alert_thresholds=spark.createDataFrame(rule, schemas.ALERT_THRESHOLDS))
+    rows = transactions(spark, [tx(1, "old", ago(days=1, minutes=-3)), tx(2, "new", ago(minutes=-5))])
+    rows.write.parquet(f"{tmp_path}/wallet_transactions.parquet")
+    arrivals, now = stream_table(spark, str(tmp_path), "wallet_transactions"), NOW
+    breaches = warehouse.table("current_breaches", rolling.BREACHES)
+    stream = rolling.start_rule_checks(warehouse, arrivals, lambda: now, every="1 second")
+    try:
+        wait_for("old")
+        now = ago(minutes=-10)
+        wait_for("new")
+    finally:
+        stream.query.stop()
+    assert rolling.start_rule_checks(warehouse, arrivals, lambda: ago(days=-2)).finish().isEmpty()
+
+
+@pytest.mark.parametrize("start", [totals.start_wallet_metrics, findings.start_counterparty_checks])
+def test_a_batch_of_one_wallet_leaves_most_files_untouched(spark, warehouse, tmp_path, start):
+    def files_after(rows):
+        arrival = transactions(spark, rows).coalesce(1)
+        arrival.write.mode("append").parquet(f"{tmp_path}/wallet_transactions.parquet")
+        arrivals = stream_table(spark, str(tmp_path), "wallet_transactions")
+        return set(start(warehouse, arrivals).finish().inputFiles())
+
+    before = files_after([tx(number, f"W{number}") for number in range(60)])
+    after = files_after([tx("earlier", "W0", ago(days=1), recipient="C")])
+    assert len(before) > 10 and len(before - after) == 1
+
+
+def test_the_service_outlives_a_failure_and_lets_no_older_pull_win(spark, warehouse, tmp_path):
     outages = [OSError("the list is being edited")]
 
     def watchlist():
         if outages:
             raise outages.pop()
-        return spark.sql("SELECT 'A' AS wallet UNION SELECT 'B'")
-
-    def start():
-        pulls = stream_landing_folder(spark, tmp_path / "landing")
-        return service.start_loading(warehouse, pulls, watchlist, every=None)
+        return spark.sql("SELECT 'A' AS wallet UNION SELECT '_B'")
 
-    land(tmp_path / "landing", pull(record(amount="2000000"), None), pull(record(), wallet="B"))
-    service.keep_running(start, retry_seconds=0)
-    forget_last_batch(warehouse)
-    outdated = record(amount="9000000", timestamp=NOW_MILLIS - 86_400_000)
-    land(tmp_path / "landing", pull(outdated, record(hash="t2"), time=ago(hours=1)))
+    def between_cycles():
+        yield
+        forget_last_batch(warehouse)
+        outdated = record(amount="9000000", timestamp=NOW_MILLIS - 86_400_000)
+        land(landing, pull(outdated, record(hash="t2"), time=ago(hours=1)))
+        yield
+        yield
+        raise KeyboardInterrupt
 
-    stored = start().finish().select("observed_wallet", "tx_id", "timestamp_utc")
-    assert_same_rows(stored, [("A", "t1", NOW), ("A", "t2", NOW), ("B", "t1", NOW)])
+    rule = [("Transaction Volume Rule - 1d", 1, 3.0)]
+    warehouse.attach(alert_thresholds=spark.createDataFrame(rule, schemas.ALERT_THRESHOLDS))
+    files = [pull(record(amount="2000000"), None), pull(record(), wallet="_B"), ("empty", "")]
+    landing, moments = land(tmp_path / "landing", *files), (ago(minutes=-10 * n) for n in range(4))
+    with patch.object(service, "time", wraps=time) as timer, pytest.raises(KeyboardInterrupt):
+        timer.sleep.side_effect = between_cycles()
+        source = stream_landing_folder(spark, landing)
+        service.serve(warehouse, source, watchlist, clock=lambda: next(moments))
+
+    stored = warehouse.transactions.read().select("observed_wallet", "tx_id", "timestamp_utc")
+    assert_same_rows(stored, [("A", "t1", NOW), ("A", "t2", NOW), ("_B", "t1", NOW)])
     totals_by_wallet = warehouse.wallet_metrics.read().select("observed_wallet", "total_amount")
-    assert dict(totals_by_wallet.collect()) == {"A": 3.5, "B": 1.5}
-    assert warehouse.quarantine.read().count() == 1
+    assert dict(totals_by_wallet.collect()) == {"A": 3.5, "_B": 1.5}
+    assert_same_rows(warehouse.quarantine.read().select("stage"), [("parse",), ("file",)])
+    # The last cycle had no new file, and checked the rules all the same.
+    alerts = warehouse.alert_log.read().select("alert_time")
+    assert_same_rows(alerts, [(ago(minutes=-20),), (ago(minutes=-30),)])
+
+
+def test_a_failed_batch_is_tried_again(spark, warehouse, odd_dir):
+    arrivals = stream_table(spark, odd_dir, "task_runs")
+    with patch.object(feeds, "insert_new", side_effect=[OSError, None]) as store:
+        service.keep_running(lambda: feeds.start_failure_feed(warehouse, arrivals), retry_seconds=0)
+    assert store.call_count == 2
 
 
 def test_a_scheduled_stream_runs_at_once_and_stays_up(spark, warehouse, odd_dir):
