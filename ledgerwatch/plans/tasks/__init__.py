@@ -5,12 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.jobs import monitoring
-from ledgerwatch.operators import task_history
+from ledgerwatch.operators import task_history, task_schedules
 from ledgerwatch.plans import DEFAULT_AS_OF
 from ledgerwatch.sources.dataset import read_table
 from ledgerwatch.storage.warehouse import Warehouse
 
 
+def _schedules_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    older = read_table(spark, data_dir, "older_task_runs")
+    runs = read_table(spark, data_dir, "task_runs").select(older.columns).union(older)
+    return read_table(spark, data_dir, "task_schedules"), runs
+
+
 def log_task_failures(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -61,3 +67,17 @@ def failed_run_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_history.failures_with_statements(
         read_table(spark, data_dir, "task_runs"), read_table(spark, data_dir, "query_log")
     )
+
+
+def task_inventory(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every task with its current schedule, its last run and when it is due next."""
+    return task_schedules.inventory(*_schedules_and_runs(spark, data_dir), as_of)
+
+
+def missed_task_runs(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The times at which a task was due but has no run at all, not even a failed one."""
+    return task_schedules.missed_runs(*_schedules_and_runs(spark, data_dir), as_of)

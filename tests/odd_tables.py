@@ -61,6 +61,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             "risk_labels": [(f"t{n % 300}", draw.choice([True, False, None])) for n in range(400)],
             "task_runs": _task_runs(draw),
             "query_log": _statements(draw),
+            "older_task_runs": [("OLD", "one", "FAILED", _time(draw, 4), None) for _ in range(9)],
+            "task_schedules": _schedules(draw),
         },
     )
 
@@ -193,3 +195,14 @@ def _statements(draw: random.Random) -> list[tuple]:
         (f"q{n}", "user", "small", _time(draw, 1), NOW, "FAIL", "042", "broke", draw.choice(texts))
         for n in range(100)
     ]
+
+
+def _schedules(draw: random.Random) -> list[tuple]:
+    starts = {ago(hours=-1), NOW, *(_time(draw, 3) for _ in range(12))}
+    states = ["started"] * 5 + ["suspended", "STARTED", None]
+    return [
+        (name, schema, start, draw.choice([15, 60, 60, 1440, 0, -5, None]), draw.choice(states))
+        for name in ("REFRESH_WALLET_METRICS", "OLD", "NEVER_RAN")
+        for schema in ("one", "One")
+        for start in draw.sample(sorted(starts), 5)
+    ]
