@@ -35,6 +35,7 @@ class Ancestry(NamedTuple):
     parts: frozenset[str] = frozenset()
     level: int = UNMARKED
     words: tuple[str, ...] = ()
+    article: Element | None = None
 
 
 class Page:
@@ -47,7 +48,13 @@ class Page:
         for element in elements[1:]:
             above = inherited[element.parent.number]
             inherited.append(_descend(above, element, element in wrappers))
-        self.ancestry = [inherited[block.element.number] for block in self.blocks]
+        ancestry = [inherited[block.element.number] for block in self.blocks]
+        # Teasers and comments are often articles of their own.
+        expected = (None, _lead_article(self.blocks, ancestry))
+        self.ancestry = [
+            at if at.article in expected else at._replace(parts=at.parts | {"further article"})
+            for at in ancestry
+        ]
 
     def features(self) -> list[list[str]]:
         """The names of each block's features."""
@@ -96,7 +103,20 @@ def _descend(above: Ancestry, element: Element, is_wrapper: bool) -> Ancestry:
         parts = parts - {"header"} | ({"advert"} if "banner" in names else set())
     level = _LEVEL_OF_TAG.get(tag, NAMED if named_content and not parts else UNMARKED)
     tags = above.tags | {tag} if tag in BLOCK_TAGS else above.tags
-    return Ancestry(tags, above.parts | parts, max(above.level, level), words[:4] or above.words)
+    article = element if tag == "article" else above.article
+    level, words = max(above.level, level), words[:4] or above.words
+    return Ancestry(tags, above.parts | parts, level, words, article)
+
+
+def _lead_article(blocks: list[Block], ancestry: list[Ancestry]) -> Element | None:
+    """The <article> with the most prose, among those with a headline if any has one."""
+    prose, headed = Counter(), set()
+    for block, at in zip(blocks, ancestry):
+        if at.article and not at.parts:
+            prose[at.article] += len(block.text) - block.link_chars
+            if block.element.block.tag == "h1":
+                headed.add(at.article)
+    return max(prose, key=lambda article: (article in headed, prose[article]), default=None)
 
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:

@@ -9,6 +9,7 @@ import random
 from ledgerwatch.llm.html_features import CONTENT_WORDS, PART_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_FRAMES = ["{}{}{}{}", "{}<div>{}{}</div>{}"] * 3 + ["<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}"]
 _DISPLAYS = [("blockquote", "<p>"), ("blockquote", ""), ("pre", ""), ("figure", "<figcaption>")]
 _SITE_NAMES = ["<h1><a href=x>{}</a></h1>", "<div>{}</div>", "<a href=x>{}</a>"]
 _PARTS_WITHIN_ARTICLES = ["advert", *(part for part in PART_WORDS if part != "header")]
@@ -31,16 +32,16 @@ class _Composer:
         top = self._some({"notice": 0.3, "header": 0.7, "menu": 0.9, "advert": 0.4})
         before = self._some({"menu": 0.2, "advert": 0.15, "notice": 0.1})
         column = before + self._article() + self._some({"sidebar": 0.2, "comments": 0.4})
+        if "<article>" in column and "<h1>" in column and self._chance(0.3):
+            further = (self._filling(self._draw.choice(["sidebar", "comments"])) for _ in range(2))
+            column += "".join(f"<article>{inner}</article>" for inner in further)
         if self._chance(0.4):
             column = f"<main>{column}</main>" if self._style == "semantic" else self._box(column)
         columns = [column, self._some({"sidebar": 0.6, "form": 0.2})]
         self._draw.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        elif self._chance(0.4):
-            columns = ["<div>", *columns, "</div>"]
         bottom = self._some({"advert": 0.2, "form": 0.2, "footer": 0.9, "notice": 0.2})
-        return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>"
+        body = self._draw.choice(_FRAMES).format(top, *columns, bottom)
+        return f"<html><body>{body}</body></html>"
 
     def _article(self) -> str:
         self._in_article = True
@@ -103,7 +104,7 @@ class _Composer:
         if self._style == "semantic" and part in _SEMANTIC_TAGS and self._chance(0.8):
             return "<{0}>{1}</{0}>".format(_SEMANTIC_TAGS[part], inner)
         if self._style == "plain" or (not self._in_article and self._chance(0.15)):
-            return f"<div>{inner}</div>"
+            return inner if part == "footer" and self._chance(0.5) else f"<div>{inner}</div>"
         tag = self._draw.choice(["div", "div", "section"])
         return f"<{tag} class={self._draw.choice(PART_WORDS[part].split())}>{inner}</{tag}>"
 
