@@ -1,8 +1 @@
 """Operators that turn crawled text into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it needn't be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,8 @@
 """Exact maximum inner product search in one shard, by branch and bound (Ram and Gray, 2012).
 
-No point within ``radius`` of ``centre`` scores above ``query · centre + |query| * radius``. A query
-visits the child with the higher bound first, and skips every ball whose bound is below its current
-k-th score. Queries walk the tree together, so that a leaf is scored by one matrix product.
+No point within ``radius`` of ``centre`` scores above ``query @ centre + |query| * radius``. A
+query visits the child with the higher bound first, and skips every ball whose bound is below its
+current k-th score. Queries walk the tree together, so that a leaf is scored by one matrix product.
 """
 
 from dataclasses import dataclass

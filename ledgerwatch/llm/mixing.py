@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.columns import spare_names
 from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
 from ledgerwatch.scaling.ranks import numbered
-from ledgerwatch.storage.scratch import materialize, materialize_counted, materialize_with
+from ledgerwatch.storage.scratch import materialize, materialize_with
 
 # Each source's shuffled documents are laid out in 2**12 lots, so that no task sees a whole source.
 LOT_BITS = 12
@@ -96,7 +96,7 @@ def mix_sources(
     lot, facts = spare_names(docs, "lot", "facts")
     side = _lot_facts(lots, targets, source_count, quotas, block_tokens).toDF(lot, facts)
     placed = docs.withColumn(lot, F.xxhash64(source_col, place))
-    placed = placed.join(broadcast_if_small(side, lot_count), lot).select(*placed, facts)
+    placed = placed.join(broadcast_if_small(side, lot_count), lot)
     known = F.col(facts)
     offset = known["start"] + _sum_before(size, Window.partitionBy(lot).orderBy(ticket, size))
     epoch_tokens = F.greatest(known["source_size"], F.lit(1))

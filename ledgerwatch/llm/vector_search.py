@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.ball_tree import NO_SCORE, BallTree
 from ledgerwatch.storage.scratch import LoopState, materialize_counted, materialize_result
+from ledgerwatch.storage.table import no_rows
 
 # Each wave covers so many times the shards before it, and hands back about that many lists' worth.
 WAVE_GROWTH = 16
@@ -74,7 +75,7 @@ def top_inner_products(
 
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         hit_columns = "query bigint, query_id bigint, vec_id bigint, score bigint"
-        best = vectors.sparkSession.createDataFrame([], f"{hit_columns}, rank int").limit(0)
+        best = no_rows(vectors.sparkSession, f"{hit_columns}, rank int")
         state = LoopState()
         for first, last in _waves(shards):
             floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
