@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerwatch.llm.columns import DOCUMENT, characters, identity
-from ledgerwatch.llm.hashing import hash_each, random_table, window_minima
+from ledgerwatch.llm.hashing import random_table, window_minima
 from ledgerwatch.llm.spans import Span, between, remove_spans
 
 # Each character shifts the hash by a bit, so the hash forgets it after so many more.
@@ -63,7 +64,7 @@ class Chunker:
 
     def digests(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and digest of each chunk with the followers that make it long enough."""
-        data = text.encode("utf-32-le")
+        data = memoryview(text.encode("utf-32-le"))
         cuts = self.cuts(np.frombuffer(data, "<u4"))
         starts = cuts[cuts + self.min_chars <= len(text)]
         ends = cuts[np.searchsorted(cuts, starts + self.min_chars)]
@@ -71,7 +72,8 @@ class Chunker:
             # The last chunks have too few followers, and join those before them instead.
             starts, ends = np.append(starts, starts[-1]), np.append(ends, len(text))
         places = map(slice, (4 * starts).tolist(), (4 * ends).tolist())
-        return starts, ends, hash_each([data[place] for place in places])
+        hashes = (xxh3_64_intdigest(data[place]) for place in places)
+        return starts, ends, np.fromiter(hashes, np.uint64, len(starts))
 
 
 def gear_hashes(code_points: np.ndarray) -> np.ndarray:
@@ -112,22 +114,28 @@ def remove_repeated_passages(
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa.RecordBatch]:
-    """The chunks of each batch's documents, ``seen`` if an equal one is earlier in the batch."""
+    """The chunks of each batch's documents.
+
+    Those that repeat an earlier one of the batch are ``seen``, and merged where they touch.
+    """
     for batch in filter(len, batches):
         docs, versions, texts = zip(*sorted(set(zip(*batch.to_pydict().values()))))
         starts, ends, digests = zip(*map(chunker.digests, texts))
-        counts = list(map(len, starts))
+        owners = np.repeat(np.arange(len(texts)), list(map(len, starts)))
         starts, ends, digests = map(np.concatenate, (starts, ends, digests))
-        seen = np.ones(len(digests), bool)
+        seen, continues = np.ones(len(digests), bool), np.zeros(len(digests), bool)
         seen[np.unique(digests, return_index=True)[1]] = False
+        touches = (owners[1:] == owners[:-1]) & (starts[1:] <= ends[:-1])
+        continues[1:] = seen[1:] & seen[:-1] & touches
+        opens, closes = ~continues, ~np.roll(continues, -1)
         yield pa.record_batch(
             {
-                "doc": np.repeat(docs, counts),
-                "version": np.repeat(versions, counts),
-                "start": starts.astype(np.int32),
-                "size": (ends - starts).astype(np.int32),
-                "digest": digests.view(np.int64),
-                "seen": seen,
+                "doc": np.array(docs)[owners[opens]],
+                "version": np.array(versions)[owners[opens]],
+                "start": starts[opens].astype(np.int32),
+                "size": (ends[closes] - starts[opens]).astype(np.int32),
+                "digest": digests[opens].view(np.int64),
+                "seen": seen[opens],
             }
         )
 
