@@ -25,9 +25,10 @@ from ledgerwatch.storage.scratch import materialize, materialize_with
 # Each source's shuffled documents are laid out in 2**12 lots, so that no task sees a whole source.
 LOT_BITS = 12
 
-# Unless a block size is given, a mix has at least so many blocks in all and per source.
-MIN_BLOCKS = 2**17
-MIN_BLOCKS_PER_SOURCE = 256
+# Unless a block size is given, the smallest target spans so many blocks, as far as that takes no
+# more blocks than the larger of two limits: one for the mix, and one for each source in it.
+BLOCKS_IN_SMALLEST_TARGET = 4_096
+MAX_BLOCKS, MAX_BLOCKS_PER_SOURCE = 2**22, 256
 
 
 class Mix(NamedTuple):
@@ -83,12 +84,15 @@ def mix_sources(
         F.sum("tokens"),
     )
     budget = (tokens or 0) if budget is None else budget
-    targets, source_count, total = materialize_with(
-        _targets(lots, weights, budget, max_epochs), F.count("*"), F.sum("target")
+    targets, source_count, total, smallest = materialize_with(
+        _targets(lots, weights, budget, max_epochs),
+        F.count("*"),
+        F.coalesce(F.sum("target"), F.lit(0.0)),
+        F.coalesce(F.min(F.when(F.col("target") > 0, F.col("target"))), F.lit(0.0)),
     )
-    total = total or 0
     if block_tokens is None:
-        block_tokens = max(1, int(total) // max(MIN_BLOCKS, MIN_BLOCKS_PER_SOURCE * source_count))
+        most_blocks = max(MAX_BLOCKS, MAX_BLOCKS_PER_SOURCE * source_count)
+        block_tokens = int(max(1, smallest / BLOCKS_IN_SMALLEST_TARGET, total / most_blocks))
     quotas = materialize(
         _apportion(targets, source_count, round(total / block_tokens), block_tokens, shards)
     )
