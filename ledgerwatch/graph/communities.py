@@ -125,8 +125,9 @@ def _next_community(level: int, sweep: int) -> Column:
     So neighbours meet instead of swapping places, and each node has a turn in every two sweeps.
     """
     own, offered = F.col("community"), F.col("offer.community")
-    place, new_place = (F.xxhash64(name, F.lit(level), F.lit(sweep // 2)) for name in (own, offered))
-    return F.when((new_place > place) == (sweep % 2 == 0), offered).otherwise(own)
+    seed = F.lit(level), F.lit(sweep // 2)
+    upwards = F.xxhash64(offered, *seed) > F.xxhash64(own, *seed)
+    return F.when(upwards == (sweep % 2 == 0), offered).otherwise(own)
 
 
 def _exact_sum(value: str) -> Column:

@@ -149,7 +149,7 @@ def _undecided_blocks(activity: DataFrame, rules: Rules) -> DataFrame:
 def _window_ends(activity: DataFrame, rules: Rules) -> DataFrame:
     """For each active block and period, the wallet's running totals at both ends of the window.
 
-    They are given ``before`` and ``through`` the ``own`` block and the ``oldest`` one in the window.
+    They are given ``before`` and ``through`` the ``own`` block and the window's ``oldest`` one.
     """
 
     def running(last_row: int) -> Column:
@@ -158,23 +158,24 @@ def _window_ends(activity: DataFrame, rules: Rules) -> DataFrame:
         names = ("tx_count", "amount", "gains", "losses")
         return F.struct(*(F.sum(name).over(span).alias(name) for name in names))
 
+    own = F.struct("block", running(-1).alias("before"), running(0).alias("through"))
     blocks = (
         activity.groupBy("wallet", "block")
         .agg(*activity_totals(), _gains(), F.count_if(F.col("amount") < 0).alias("losses"))
-        .withColumn("own", F.struct("block", running(-1).alias("before"), running(0).alias("through")))
+        .withColumn("own", own)
     )
     # Each window's start is put among the wallet's blocks, and reads the latest one up to there.
     start = F.col("block") - F.col("days") * BLOCKS_PER_DAY
     starts = _with_periods(blocks, rules).select("wallet", start.alias("place"), "days", "own")
     passed = blocks.select("wallet", F.col("block").alias("place"), F.col("own").alias("latest"))
     timeline = Window.partitionBy("wallet").orderBy("place", F.asc_nulls_first("days"))
-    latest = F.col("latest")
-    before = F.when(latest["block"] == F.col("place"), latest["before"]).otherwise(latest["through"])
+    is_oldest, through = F.col("latest.block") == F.col("place"), F.col("latest.through")
+    before = F.when(is_oldest, F.col("latest.before")).otherwise(through)
     return (
         starts.unionByName(passed, allowMissingColumns=True)
         .withColumn("latest", F.last("latest", ignorenulls=True).over(timeline))
         .dropna(subset="days")
-        .withColumn("oldest", F.struct(before.alias("before"), latest["through"].alias("through")))
+        .withColumn("oldest", F.struct(before.alias("before"), through.alias("through")))
         .select("wallet", "own.block", "days", "own", "oldest")
     )
 

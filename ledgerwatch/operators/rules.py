@@ -1,7 +1,7 @@
 """Threshold rules on how often, and how much, a wallet transacts within a period.
 
 Rules are rows and stay rows. Activity is summed per wallet and day, days are joined to the distinct
-periods, and only the periods' totals meet the rules. So the plan is the same for any number of them.
+periods, and only the periods' totals meet the rules. So any number of them has the same plan.
 """
 
 from datetime import datetime

@@ -38,7 +38,8 @@ def monitoring_service(
         alert_log=read_table(spark, data_dir, "alert_log"),
     )
     cycle_times = [as_of + timedelta(minutes=minutes) for minutes in (-24 * 60, 20, 30)]
-    return rehearse(warehouse, read_pulls(spark, data_dir), _watchlist(spark, data_dir), cycle_times)
+    pulls = read_pulls(spark, data_dir)
+    return rehearse(warehouse, pulls, _watchlist(spark, data_dir), cycle_times)
 
 
 def stream_deduplicate_pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,7 +271,8 @@ class Table:
         return [f"{folder}/{name}" for name in self._location(folder).names() if "=" in name]
 
     def _parts_in(self, partitions: Collection[str] | None) -> list[Part]:
-        return [part for part in self._parts() if partitions is None or part.partition in partitions]
+        parts = self._parts()
+        return [part for part in parts if partitions is None or part.partition in partitions]
 
     def _parts(self, version: int | None = None, which: str = "parts") -> list[Part]:
         listed = self._describe(version)["sections"].get(self._section, {}).get(which, ())

@@ -6,7 +6,8 @@ from ledgerwatch.graph import tracing
 from ledgerwatch.graph.clusters import address_clusters
 from ledgerwatch.graph.communities import address_communities
 from ledgerwatch.graph.rank import address_rank
-from tests.support import NOW, ago, assert_same_rows, transactions, tx
+from ledgerwatch.plans.catalog import all_queries
+from tests.support import NOW, ago, assert_same_rows, data_dir, run_sql, settings, transactions, tx
 
 ODD_LINKS = [("self", "self"), ("lonely", None), (None, None), ("", "é"), ("é", ""), ("", "é")]
 
@@ -93,7 +94,7 @@ def test_communities_are_found_although_an_exchange_links_everyone(spark, either
     links = [pair for circle in circles for pair in combinations(sorted(circle), 2)]
     links += [(member, "exchange") for circle in circles for member in circle] + ODD_LINKS
     found = defaultdict(set)
-    rows = address_communities(transfers(spark, links), sweeps=(4, 2)).collect()
+    rows = address_communities(transfers(spark, links)).collect()
     for row in rows:
         found[row.community_id].add(row.address)
     assert all(row.community_id == min(found[row.community_id]) for row in rows)
@@ -102,3 +103,23 @@ def test_communities_are_found_although_an_exchange_links_everyone(spark, either
         {"", "é"},
         *circles,
     ]
+
+
+def test_communities_are_strong_and_do_not_depend_on_partitioning(spark):
+    def communities(partitions):
+        fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+        with settings(spark, fixed):
+            rows = all_queries()["address_communities"](spark, data_dir("sf0.01")).collect()
+        return {row.address: row.community_id for row in rows}
+
+    found = communities("3")
+    assert found == communities("8")
+    links = """SELECT from_address, to_address, 1 + ln(count(DISTINCT tx_id))
+        FROM wallet_transactions WHERE from_address <> to_address GROUP BY ALL"""
+    inside, strengths = 0, Counter()
+    for sender, recipient, weight in run_sql(links, data_dir("sf0.01")):
+        inside += 2 * weight * (found[sender] == found[recipient])
+        strengths[found[sender]] += weight
+        strengths[found[recipient]] += weight
+    by_chance = sum(strength**2 for strength in strengths.values()) / strengths.total()
+    assert (inside - by_chance) / strengths.total() > 0.55

@@ -96,7 +96,8 @@ class TestWithTwoThousandRules:
     @classmethod
     def folder(cls, tmp_path_factory):
         rows = [tx(n, "AAB"[n % 3], ago(hours=n * n % 997), str(n % 9 - 1)) for n in range(40)]
-        logged = [(n, MANY_RULES[n][0], "A", None, 1.0, 0.0, "ALERT", NOW) for n in range(0, 2000, 9)]
+        names = [name for name, *_ in MANY_RULES[::9]]
+        logged = [(n, name, "A", None, 1.0, 0.0, "ALERT", NOW) for n, name in enumerate(names)]
         tables = {
             "wallet_transactions": rows,
             "alert_thresholds": MANY_RULES,

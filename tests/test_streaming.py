@@ -117,8 +117,8 @@ def test_breaches_appear_and_expire_without_new_arrivals(spark, warehouse, tmp_p
 
     rule = [("Transaction Count Rule - 1d", 1, 0.0)]
     warehouse.attach(alert_thresholds=spark.createDataFrame(rule, schemas.ALERT_THRESHOLDS))
-    rows = transactions(spark, [tx(1, "old", ago(days=1, minutes=-3)), tx(2, "new", ago(minutes=-5))])
-    rows.write.parquet(f"{tmp_path}/wallet_transactions.parquet")
+    rows = [tx(1, "old", ago(days=1, minutes=-3)), tx(2, "new", ago(minutes=-5))]
+    transactions(spark, rows).write.parquet(f"{tmp_path}/wallet_transactions.parquet")
     arrivals, now = stream_table(spark, str(tmp_path), "wallet_transactions"), NOW
     breaches = warehouse.table("current_breaches", rolling.BREACHES)
     stream = rolling.start_rule_checks(warehouse, arrivals, lambda: now, every="1 second")
