@@ -7,4 +7,4 @@ from pyspark import cloudpickle
 # Tasks carry what they need of this package with them, so executors needn't have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
