@@ -98,7 +98,7 @@ def _descend(above: Ancestry, element: Element, is_wrapper: bool) -> Ancestry:
     if is_wrapper and tag not in ("aside", "footer", "header", "nav"):
         parts = set()
     named_content = not _CONTENT.isdisjoint(names)
-    if above.level >= IN_MAIN or named_content:
+    if above.level >= IN_MAIN or (named_content and "main" not in names):
         # An article's own header holds its title, whereas a banner there is an advert.
         parts = parts - {"header"} | ({"advert"} if "banner" in names else set())
     level = _LEVEL_OF_TAG.get(tag, NAMED if named_content and not parts else UNMARKED)

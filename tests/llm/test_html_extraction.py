@@ -36,6 +36,7 @@ LAYOUTS = {
         <p>{TWO}</p><form><p>Sign up for more.</p><button>Go</button></form>
         <div class=comments>{COMMENT}</div></article>""",
     "named": f"""<div id=cookieBar><p>{OTHER}</p></div><div class=top-menu>{MENU}</div>
+        <div class="main-header"><h1>Site</h1><p>{OTHER}</p></div>
         <div class="post-body">{BODY}</div><div class="sidebar"><h3>Also</h3><p>{OTHER}</p></div>
         <ol class=comment-list><li>{COMMENT}<li>{COMMENT}<li>{COMMENT}</ol>""",
     "unnamed": f"""<div class=a1>{MENU}</div><div class=b2><div class=c3>{BODY}</div>
