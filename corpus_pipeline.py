@@ -1,9 +1,8 @@
 """From raw documents to a sharded training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given. Nulls, empty and long texts, ties,
-repeated rows and empty tables have the results that each stage's operator defines, and further
-columns pass through untouched whatever they are called.
+All but the last return the columns that they were given. In every stage, texts are read to their
+end, further columns pass through whatever they are called, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,19 +20,31 @@ from ledgerwatch.storage.scratch import LoopState
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that importance resampling draws towards those labelled as good."""
+    """The documents that importance resampling draws towards those labelled as good.
+
+    A null or empty text weighs as much as an unremarkable one, and a null id is just unlabelled.
+    Repeated rows, and any that tie with the last one drawn, stay or go together.
+    """
     model, share = fit_to_quality_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
     weighed = _beside_rows(docs, "doc_id", model.log_weight().alias("log_weight"))
     return gumbel_top_k(weighed, share=share).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of exact and near copies."""
+    """The document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, and a hash of the text breaks ties. Of repeated rows one stays. Null and
+    empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their benchmark passages. One that is mostly such passages goes."""
+    """The documents without their benchmark passages. One that is mostly such passages goes.
+
+    Rows are judged one by one, so ids may be null or repeated. Those without a leak, null and empty
+    texts included, are unchanged; the others get a new ``n_chars``.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     checked = decontaminate(_beside_rows(docs, "text"), benchmark)
     length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
@@ -43,7 +54,11 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document whole, from none to three times, so that the sources reach their weights."""
+    """Each document whole, from none to three times, so that the sources reach their weights.
+
+    A null source is the last source, and equal claims go to the earlier one. Repeated rows count
+    separately, and ids may be null. Null and empty texts add no words, and go.
+    """
     sized = _beside_rows(
         docs, "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("key")
     )
@@ -53,7 +68,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents grouped by their ``shard``, which replaces any column of that name."""
+    """The documents grouped by their ``shard``, which replaces any column of that name.
+
+    Every row stays, whatever its text. Rows with equal ids, or with none, share a shard.
+    """
     return group_by_shard(assign_shards(docs, SHARDS))
 
 
