@@ -67,8 +67,12 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
 
 def _cycle(warehouse: Warehouse, args: Namespace) -> None:
     """Load the newly landed pulls, refresh the metrics, check the rules and export the findings."""
-    pulls = read_landing_folder(warehouse.spark, args.landing, load.loaded_files(warehouse).names())
-    cycle.run_cycle(warehouse, pulls, read_watchlist(warehouse.spark, args.watchlist), _now(args))
+    watchlist = read_watchlist(warehouse.spark, args.watchlist)
+    ledger = load.loaded_files(warehouse)
+    pulls = read_landing_folder(
+        warehouse.spark, args.landing, lambda files: ledger.unseen(watched_pulls(files, watchlist))
+    )
+    cycle.run_cycle(warehouse, pulls, watchlist, _now(args))
 
 
 def _run_stream(start: Callable[..., Stream], args: Namespace) -> None:

@@ -29,27 +29,29 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 
 def read_landing_folder(
-    spark: SparkSession, folder: str, known: DataFrame | None = None
+    spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """One ``(file_name, body)`` row per landed file, less any ``file_name`` that is ``known``.
+    """One ``(file_name, body)`` row per landed file, or per file that ``choose`` keeps by its name.
 
-    Files that landed before the oldest unknown one aren't even opened.
+    Files that landed before the oldest chosen one aren't even opened.
     """
     files, unlisted = spark.read.load(str(folder), "text", **OPTIONS), unlisted_files(spark, folder)
-    if known is None:
+    if choose is None:
         return _as_pulls(files).union(unlisted)
     landed = F.unix_micros("_metadata.file_modification_time")
     listing = spark.read.load(str(folder), "binaryFile", **OPTIONS)
-    unknown = listing.select(_name(), landed.alias("landed")).join(known, "file_name", "left_anti")
-    recent = files.where(landed >= F.lit(unknown.agg(F.min("landed")).first()[0]))
-    return _as_pulls(recent).union(unlisted).join(known, "file_name", "left_anti")
+    (oldest,) = choose(listing.select(_name(), landed.alias("landed"))).agg(F.min("landed")).first()
+    return choose(_as_pulls(files.where(landed >= F.lit(oldest))).union(unlisted))
 
 
 def stream_landing_folder(
     spark: SparkSession, folder: str, files_per_batch: int = 100_000
 ) -> PullSource:
     """The same rows as they land."""
-    files = file_stream(spark, files_per_batch).load(str(folder), "text", **OPTIONS)
+    # A batch's files are fixed once it is planned, so one that has since been renamed would fail it
+    # for good. Spark logs such a file instead, and the next batch finds it under its new name.
+    reader = file_stream(spark, files_per_batch).option("ignoreMissingFiles", "true")
+    files = reader.load(str(folder), "text", **OPTIONS)
     return PullSource(_as_pulls(files), lambda: unlisted_files(spark, folder))
 
 

@@ -1,17 +1,12 @@
 """Find and update rows of a stored table by key, touching only the files that hold them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe, rows_with_keys
-from ledgerwatch.storage.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_with,
-    scratch_scope,
-)
+from ledgerwatch.storage.scratch import materialize_counted, materialize_with, scratch_scope
 from ledgerwatch.storage.table import Change, Table
 
 
@@ -65,33 +60,21 @@ def stage_upsert(
 
 @scratch_scope()
 def upsert(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    batch_rows: int | None = None,
+    table: Table, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
 ) -> None:
-    """Insert the rows of ``batch``, or let them update the stored rows with the same keys.
+    """Insert the rows of ``batch``, or let them replace the stored rows with the same keys.
 
-    Rows that are stored already as they are cause no writing at all.
-
-    ``combine(stored, batch)`` gets the stored rows of the batch's keys and returns the row to
-    keep for each; without it the batch's row is kept. Give ``batch_rows`` for a batch that is
-    cheap to read again.
+    Rows that are stored already as they are cause no writing at all. Give ``batch_rows`` for a
+    batch that is cheap to read again.
     """
     version = table.version()
     if not table.has_files():
-        table.append(combine(table.read(), batch) if combine else batch, based_on=version)
+        table.append(batch, based_on=version)
         return
     if batch_rows is None:
         batch, batch_rows = materialize_counted(batch)
-    if not batch_rows:
-        return
-    stored = find_stored(table, batch, keys, batch_rows)
-    if combine:
-        stored = materialize(stored)
-        batch = combine(stored.drop("_file"), batch)
-    table.commit(stage_upsert(table, batch, keys, batch_rows, stored), based_on=version)
+    if batch_rows:
+        table.commit(stage_upsert(table, batch, keys, batch_rows), based_on=version)
 
 
 @scratch_scope()

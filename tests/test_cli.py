@@ -5,7 +5,7 @@ import pytest
 from ledgerwatch import cli
 from ledgerwatch.plans.catalog import all_queries
 from ledgerwatch.streaming.findings import LIMITS
-from tests.support import NOW, json_lines, land, pull, record
+from tests.support import NOW, ago, json_lines, land, pull, record
 
 
 @pytest.fixture
@@ -28,6 +28,12 @@ def test_from_landed_files_to_an_exported_alert(run, tmp_path):
     (alert,) = json_lines(tmp_path / "first/out/alerts/alerts_20250331T180000Z")
     assert (alert["RULE"], alert["VALUE"]) == ("Transaction Volume Rule - 7d", 600000)
 
+    land(landing, pull(record(hash="t2", amount="0"), None, time=ago(hours=1)))
+    run("service", *common, "--landing", landing, "--watchlist", watchlist, "--once")
+    for kind in ("raw", "structured"):
+        exports = (tmp_path / "first/out" / kind).iterdir()
+        assert [len(json_lines(export)) for export in exports] == [1, 1]
+
     common = ["--warehouse", tmp_path / "second", "--as-of", NOW]
     run("load", *common, "--records", tmp_path / "first/out/structured/*")
     assert "600000.00000000" in run("sql", *common, "SELECT vol_7d FROM wallet_metrics_7d")

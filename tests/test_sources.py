@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from ledgerwatch import schemas
 from ledgerwatch.sources.dataset import read_pulls
 from ledgerwatch.sources.landing import read_landing_folder
 from ledgerwatch.sources.watchlist import read_watchlist
@@ -19,13 +18,15 @@ def test_a_landing_folder_gives_the_same_rows_as_the_table(spark, tmp_path):
     assert_same_rows(read_pulls(spark, str(tmp_path)), files + nested)
 
 
-def test_known_files_are_left_out_however_old_the_others_are(spark, tmp_path):
+def test_chosen_files_are_read_however_old_they_are(spark, tmp_path):
+    def all_but(count):
+        return lambda rows: rows.where(~rows.file_name.isin([name for name, _ in files[:count]]))
+
     files = [pull(record(), wallet=wallet) for wallet in ("known", "_known", "new", "restored")]
     landing = land(tmp_path / "landing", *files)
     os.utime(landing / files[3][0], (0, 0))
     for count in (2, 4):
-        known = spark.createDataFrame(files[:count], schemas.RAW_PULLS).drop("body")
-        assert_same_rows(read_landing_folder(spark, landing, known), files[count:])
+        assert_same_rows(read_landing_folder(spark, landing, all_but(count)), files[count:])
 
 
 @pytest.mark.parametrize(

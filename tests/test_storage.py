@@ -1,6 +1,6 @@
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,12 +78,12 @@ def test_an_update_moves_a_row_and_leaves_other_days_alone(table, frame):
 
 
 def test_an_update_fails_rather_than_undo_another_writer(table, frame):
-    def interrupted(stored, batch):
-        table.append(frame(("other", MARCH_1, 5)))
-        return batch
+    def interrupted(rows, files, stage=table.stage):
+        Table(table.spark, table.path, SCHEMA, "happened").append(frame(("other", MARCH_1, 5)))
+        return stage(rows, files=files)
 
-    with pytest.raises(FileExistsError):
-        upsert(table, frame(("a", MARCH_1, 9)), ["key"], combine=interrupted)
+    with patch.object(table, "stage", interrupted), pytest.raises(FileExistsError):
+        upsert(table, frame(("a", MARCH_1, 9)), ["key"])
     assert_same_rows(table.read(), [*ROWS, ("other", MARCH_1, 5)])
 
 
