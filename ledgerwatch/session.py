@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Jobs repeat the same few hundred plans, which shouldn't be compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few months of day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Streams remember keys for good, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,9 +14,10 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # These four only cut the fixed cost of a job, which dominates on tiny tables.
+        # These five only cut the fixed cost of a job, which dominates on tiny tables.
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "200")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Its clocks change within the test data, which shows up any use of the session's zone.
