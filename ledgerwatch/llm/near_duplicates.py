@@ -7,7 +7,7 @@ a bucket. Buckets are then settled in two passes, neither of which lists pairs:
    a group of near copies, and connects nearly all of it.
 2. In buckets that still span several components, the nodes outside the largest are compared with
    all others. A bucket that a common passage has crowded with unrelated texts is first divided by
-   rare shingles, which loses no link.
+   rare shingles, and buckets with much the same members are pooled. Neither loses a link.
 
 In both passes the collision-corrected estimate comes first, and only the texts that it can't rule
 out are fetched, so that their links can be confirmed on full sets.
@@ -33,9 +33,6 @@ from ledgerwatch.storage.scratch import (
     materialize_with,
 )
 
-# A node weighs its shingles plus this, so that a block of short texts is bounded in number too.
-NODE_WEIGHT = 1_000
-
 _SEATS = "tile bigint, side int, node bigint, component bigint, band int"
 
 
@@ -43,10 +40,12 @@ _SEATS = "tile bigint, side int, node bigint, component bigint, band int"
 class WorkSizes:
     """How the comparisons are divided among tasks. No size leaves a pair uncompared.
 
-    A task holds two blocks of about ``block_shingles`` at a time. Above ``crowd`` unconnected nodes
-    in a bucket, counting their shingles costs less than comparing all their sketches.
+    A task holds two blocks at a time. The nodes in a block bound its time, and their shingles its
+    memory. Above ``crowd`` unconnected nodes in a bucket, counting their shingles costs less than
+    comparing all their sketches.
     """
 
+    block_nodes: int = 128
     block_shingles: int = 500_000
     crowd: int = 4_096
 
@@ -152,7 +151,7 @@ class _LinkSearch:
         if crowded_count:
             divided = materialize(_unsettled(self._by_rare_shingles(buckets.where(crowded))))
             buckets = buckets.where(~crowded).unionByName(divided)
-        return [first, connected_components(self._links(buckets.drop("outside_core")))]
+        return [first, connected_components(self._links(_pooled(buckets)))]
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """Each ``group`` of several nodes that agree in a ``band``, with its ``first`` node."""
@@ -161,7 +160,7 @@ class _LinkSearch:
             F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
             for band in range(self._similarity.bands)
         ]
-        weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
+        weight = F.col("n_shingles").alias("weight")
         banded = nodes.select("node", weight, F.posexplode(F.array(*keys)).alias("band", "group"))
         shared, count = materialize_counted(
             banded.groupBy("group")
@@ -198,7 +197,7 @@ class _LinkSearch:
         )
         shared, count = materialize_counted(uses.groupBy("group").count().where("count > 1"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
-        needed = (F.col("weight") - NODE_WEIGHT) * numerator
+        needed = F.col("weight") * numerator
         return (
             lookup(uses, shared, "group", ["node"], "inner", count, "count")
             .withColumn("place", F.row_number().over(commonest_first).cast("bigint"))
@@ -208,7 +207,7 @@ class _LinkSearch:
 
     def _links(self, members: DataFrame) -> DataFrame:
         """Confirmed links that connect all that is linked within each group."""
-        seats = tiles.seat(members, self._sizes.block_shingles)
+        seats = tiles.seat(members, self._sizes.block_nodes, self._sizes.block_shingles)
         sketched = seats.join(self._sketches.drop(*DOCUMENT), "node")
         plausible, count = materialize_counted(
             tiles.map_tiles(sketched, self._similarity.plausible_seats, _SEATS)
@@ -232,10 +231,28 @@ def _unsettled(members: DataFrame) -> DataFrame:
         )
         .where(F.col("outside_core") > 0)
     )
-    return (
-        lookup(members, groups, "group", ["node"], "inner", count)
-        .withColumn("in_core", F.col("component") == F.col("core"))
-        .drop("core", "size")
+    unsettled = lookup(members, groups, "group", ["node"], "inner", count, "size")
+    return unsettled.withColumn("in_core", F.col("component") == F.col("core"))
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """Make one group of those with the same core, wherever that leaves fewer pairs to compare.
+
+    A cloud of similar texts fills a bucket in every band, and would else be seated for each.
+    """
+    in_core, member = F.col("in_core"), ["node", "weight", "component", "in_core"]
+    partners = F.sum(F.when(~in_core, F.col("size")).cast("double")).alias("partners")
+    by_core = members.groupBy("core", *member).agg(partners)
+    pooled_pairs = F.count_if(~in_core).cast("double") * F.count("*")
+    pools, count = materialize_counted(
+        by_core.groupBy("core").agg((pooled_pairs < F.sum("partners")).alias("pays")).where("pays")
+    )
+    apart = lookup(members, pools, "core", ["node"], "left_anti", count)
+    together = lookup(by_core, pools, "core", ["node"], "left_semi", count)
+    return materialize(
+        apart.select("group", "band", *member).union(
+            together.select(F.xxhash64("core"), F.lit(NO_BAND), *member)
+        )
     )
 
 

@@ -20,17 +20,17 @@ from ledgerwatch.storage.scratch import materialize_counted
 OUTPUT_BATCH_ROWS = 10_000
 
 
-def seat(members: DataFrame, block_weight: int) -> DataFrame:
+def seat(members: DataFrame, block_members: int, block_weight: int) -> DataFrame:
     """Each member once for every ``tile`` that it sits in, with its ``side`` there.
 
     ``members`` is stored and has ``group``, ``node``, ``weight`` and ``in_core``. Any two members
     of a group that aren't both in its core meet in exactly one tile: both on side 0, or on sides 1
-    and 2. The weights in a block add up to about ``block_weight``.
+    and 2. Blocks hold about ``block_members``, or fewer if those would exceed ``block_weight``.
     """
 
     def blocks(chosen: Column) -> Column:
-        weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
-        return F.least(F.ceil(weight / block_weight), F.count_if(chosen))
+        count, weight = F.count_if(chosen), F.sum(F.when(chosen, F.col("weight")))
+        return F.least(F.ceil(F.greatest(count / block_members, weight / block_weight)), count)
 
     in_core, outer, core = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
     shapes, group_count = materialize_counted(
