@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.columns import utf8
 from ledgerwatch.llm.hashing import random_table
-from ledgerwatch.storage.scratch import materialize
+from ledgerwatch.storage.scratch import materialize, materialize_with
 
 # Texts are hashed about so many bytes at a time, which keeps the working arrays in the cache.
 SLICE_BYTES = 2**18
@@ -113,16 +113,19 @@ def fit_to_quality_labels(
     The target is a hash sample of at most ``max_target_docs`` good documents, which bounds the
     broadcast of their ids; the raw model covers the whole corpus. The share is that of good
     documents among the labelled ones plus two standard errors, so that an unlucky draw of labels
-    costs no good text. Null labels and ids are ignored, and of conflicting labels the worse counts.
-    Without any labels the share is 1.
+    costs no good text. Null labels and those of absent documents are ignored, and of conflicting
+    labels the worse counts. Without any labels the share is 1.
     """
-    verdicts = (
+    present = docs.select(F.col(id_col).alias("doc")).distinct()
+    verdicts, labelled, good = materialize_with(
         labels.select(F.col(id_col).alias("doc"), "quality")
         .dropna()
         .groupBy("doc")
         .agg((F.min("quality") == 1).alias("good"))
+        .join(present, "doc", "left_semi"),
+        F.count("*"),
+        F.count_if("good"),
     )
-    labelled, good = verdicts.agg(F.count("*"), F.count_if("good")).first()
     share = good / labelled if labelled else 1.0
     share += 2 * math.sqrt(share * (1 - share) / max(labelled, 1))
     # Thinning first keeps the exact cut from gathering that many ids from every partition.

@@ -63,6 +63,8 @@ def test_labels_may_be_null_conflicting_or_missing(spark):
     model, share = fit((None, 1), (1, None))
     assert share == 1 and not model.log_ratios.any()
     assert fit((1, 1), (1, 0))[1] == 0
+    # Junk that an earlier step has removed must not cost good documents their place.
+    assert fit((1, 1), *((absent, 0) for absent in range(3, 50)))[1] == 1
 
 
 def test_exactly_the_k_highest_keys_are_kept(spark):
