@@ -2,22 +2,20 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import day_of, midnight
-from ledgerwatch.storage.scratch import materialize, materialize_counted
+from ledgerwatch.storage.scratch import materialize
 
 WEEK = 7
 
 # The spans of past days whose mean counts the forecast blends.
 SPANS = (7, 28, 56)
 
-# With fewer examples than this, the blend isn't learned and the four-week rate is used.
-LEAST_EXAMPLES = 100
+# The ridge penalty for straying from the four-week rate. It is fixed, so examples soon outweigh it.
+PENALTY = 100.0
 
 
 def forecast_week(transactions: DataFrame, start: date) -> DataFrame:
@@ -25,7 +23,8 @@ def forecast_week(transactions: DataFrame, start: date) -> DataFrame:
 
     Most wallets are too quiet to show a weekly rhythm of their own, so their recent rates are
     scaled by that of all wallets. How to blend the rates, and with it the overall growth, is
-    learned by forecasting the week before. ``actual_count`` is given for comparison.
+    learned by forecasting the week before; the less there is to learn from, the closer the blend
+    stays to the four-week rate. ``actual_count`` is given for comparison.
     """
     end = midnight(F.lit(start + timedelta(days=WEEK)))
     daily = materialize(
@@ -33,27 +32,29 @@ def forecast_week(transactions: DataFrame, start: date) -> DataFrame:
         .groupBy("observed_wallet", day_of("timestamp_utc").alias("day"))
         .count()
     )
-    coming = _examples(daily, start)
-    past, example_count = materialize_counted(_examples(daily, start - timedelta(days=WEEK)))
-    if example_count < LEAST_EXAMPLES:
-        predicted = coming.withColumn("prediction", F.col("rate_28"))
-    else:
-        inputs = [*(f"rate_{span}" for span in SPANS), "own_weekday"]
-        # Counts vary more the higher they are, and the busiest wallets mustn't decide alone.
-        stages = [
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LinearRegression(labelCol="actual_count", weightCol="weight", regParam=0.01),
-        ]
-        predicted = Pipeline(stages=stages).fit(past).transform(coming)
-    return predicted.select(
+    prediction = _fit_blend(_examples(daily, start - timedelta(days=WEEK)))
+    return _examples(daily, start).select(
         "observed_wallet",
         "forecast_date",
         "actual_count",
         "last_week_count",
-        F.greatest("prediction", F.lit(0.0)).alias("forecast_count"),
+        F.greatest(prediction, F.lit(0.0)).alias("forecast_count"),
     )
 
 
+def _fit_blend(examples: DataFrame) -> Column:
+    """The four-week rate, corrected by a ridge regression whose equations take one aggregate."""
+    inputs = [F.lit(1.0), *(F.col(f"rate_{span}") for span in SPANS), F.col("own_weekday")]
+    base = F.col("rate_28")
+    # Counts vary more the higher they are, and the busiest wallets mustn't decide alone.
+    weight = 1 / (1 + F.col("mean_28"))
+    products = [weight * a * b for a in inputs for b in [*inputs, F.col("actual_count") - base]]
+    sums = examples.agg(*(F.zeroifnull(F.sum(product)) for product in products)).first()
+    equations = np.reshape(sums, (len(inputs), -1))
+    factors = np.linalg.solve(equations[:, :-1] + PENALTY * np.eye(len(inputs)), equations[:, -1])
+    return sum((value * factor for value, factor in zip(inputs, factors.tolist())), base)
+
+
 def _examples(daily: DataFrame, start: date) -> DataFrame:
     """One row per wallet known before ``start`` and per date of the week from there."""
     offset = F.datediff("day", F.lit(start))
@@ -89,6 +90,5 @@ def _examples(daily: DataFrame, start: date) -> DataFrame:
         .where(F.col("first_offset") < 0)
         .select("*", F.inline("week"))
         .withColumns({f"rate_{span}": F.col(f"mean_{span}") * F.col("rhythm") for span in SPANS})
-        .withColumn("weight", 1 / (1 + F.col("mean_28")))
         .drop("week")
     )

@@ -10,6 +10,9 @@ from ledgerwatch.functions.times import day_of
 # 2^14 registers: a standard error of 0.8% in at most 16 KB, and far less for small sets.
 SKETCH_PRECISION = 14
 
+# The frequent items of all input splits are merged in so many independent shares.
+SUMMARY_SHARES = 128
+
 
 def _distinct_sketch(column: str) -> Column:
     # Hashed first, because the sketch would pass over empty text.
@@ -58,12 +61,21 @@ def active_addresses(daily_sketches: DataFrame, spans: Sequence[int] = (1, 7, 30
 def heavy_recipients(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     """The addresses that receive at least one in ``one_in`` transactions.
 
-    A frequent-items summary names at most ``2 * one_in`` candidates and misses no such address.
-    A second scan counts only those, so neither pass shuffles the other addresses.
+    Such an address is as frequent in at least one share of the input, and so is among the
+    ``2 * one_in`` candidates that the share's frequent-items summary names. A second scan counts
+    only those, so neither pass shuffles the other addresses.
     """
     recipients = transactions.select("to_address").dropna()
-    candidates = recipients.freqItems(["to_address"], support=0.5 / one_in).select(
-        F.explode("to_address_freqItems").alias("to_address")
+    frequent = F.call_function(
+        "approx_top_k", F.col("to_address"), F.lit(2 * one_in), F.lit(8 * one_in)
+    )
+    candidates = (
+        recipients.withColumn("share", F.spark_partition_id() % SUMMARY_SHARES)
+        .groupBy("share")
+        .agg(frequent.alias("frequent"), F.count("*").alias("share_rows"))
+        .select(F.inline("frequent"), "share_rows")
+        .where(F.col("count") * 2 * one_in >= F.col("share_rows"))
+        .select(F.col("item").alias("to_address"))
     )
     total_rows = recipients.agg(F.count("*")).scalar()
     return (

@@ -4,7 +4,9 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerwatch.operators.sketches import SUMMARY_SHARES, heavy_recipients
 from ledgerwatch.plans import estimates
 from ledgerwatch.plans.catalog import sql_definition
 from tests.support import assert_same_rows, data_dir, run_sql
@@ -53,6 +55,20 @@ def test_no_heavy_recipient_is_lost_among_many_light_ones(spark):
     assert_same_rows(estimates.approx_heavy_recipients(spark, folder), exact)
 
 
+@pytest.mark.parametrize("splits", [1, SUMMARY_SHARES + 7])
+def test_recipients_right_at_the_share_are_found_whether_spread_or_bunched(spark, splits):
+    row = F.col("id")
+    recipient = (
+        F.when(row % 50 == 0, "spread")
+        .when((row < 2000) & (row % 2 == 1), "bunched")
+        .when((row % 50 == 2) & (row > 2), "one short")
+        .otherwise(row.cast("string"))
+    )
+    rows = spark.range(50_000, numPartitions=splits).select(recipient.alias("to_address"))
+    expected = [("bunched", 1000, 50_000), ("spread", 1000, 50_000)]
+    assert_same_rows(heavy_recipients(rows, one_in=50), expected)
+
+
 def test_limits_from_an_approximate_median(spark, folder):
     exact = f"""
         SELECT observed_wallet, list(amount::DOUBLE ORDER BY amount)

@@ -125,6 +125,19 @@ def test_the_forecast_has_true_counts_and_ignores_the_future(odd_transactions, o
     assert_same_rows(week.drop("actual_count"), blind.drop("actual_count").collect())
 
 
+def test_a_short_history_keeps_the_forecast_near_the_four_week_rate(spark):
+    def forecasts(counts_by_day):
+        rows = [("w", datetime(2025, 3, day)) for day, n in counts_by_day.items() for _ in range(n)]
+        table = spark.createDataFrame(rows, "observed_wallet string, timestamp_utc timestamp_ntz")
+        week = forecast.forecast_week(table, date(2025, 3, 24))
+        return [row.forecast_count for row in week.collect()]
+
+    last_week, week_before = dict.fromkeys(range(17, 24), 3), dict.fromkeys(range(10, 17), 1)
+    assert forecasts(last_week) == pytest.approx([3] * 7)
+    # The growth from one week to the next counts, but one wallet is little evidence of it.
+    assert all(2 < count < 3 for count in forecasts(week_before | last_week))
+
+
 def test_planted_odd_days_get_the_highest_scores(spark):
     draw, rows = random.Random(1), []
 
