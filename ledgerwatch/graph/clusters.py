@@ -1,12 +1,19 @@
 """Connected components, and the addresses that are linked by any chain of transfers."""
 
+import math
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.graph.network import both_directions, rename_ends
+from ledgerwatch.graph.contraction import lowest_in_reach
+from ledgerwatch.graph.network import rename_ends
 from ledgerwatch.scaling.skew import lookup
 from ledgerwatch.storage.scratch import LoopState, materialize, materialize_counted
 
+# A task follows chains through about so many edges at a time, in some 100 MB if they hold addresses.
+PORTION_EDGES = 250_000
+
 
 def address_clusters(transactions: DataFrame) -> DataFrame:
     """Each address with its cluster's smallest address and size."""
@@ -23,22 +30,27 @@ def address_clusters(transactions: DataFrame) -> DataFrame:
     return labelled.select(F.col("node").alias("address"), "cluster_id", "cluster_size")
 
 
-def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
+def connected_components(
+    edges: DataFrame, portion_edges: int = PORTION_EDGES
+) -> tuple[DataFrame, int]:
     """Each ``node`` of stored edges with a ``leader`` that names its component, and their number.
 
-    In every step each node joins its lowest neighbour, and linked groups become the nodes of the
-    next step. The first step compares the nodes themselves, which folds a star around a low node
-    at once. Later ones compare hashes, so the graph shrinks by a constant share each time: even a
-    chain of a million edges takes a few dozen steps, each cheaper than the one before.
+    In every step each node joins the lowest node that a portion of the edges connects it with, and
+    linked groups become the nodes of the next step. The first step compares the nodes themselves,
+    which folds a star around a low node at once. Later ones compare hashes, so the graph shrinks by
+    a constant share at least, and by more the fewer portions it fills. Which of its nodes names a
+    component depends on how the edges are stored.
     """
     steps, remaining = [], LoopState()
     while True:
-        leaders, node_count = materialize_counted(_leaders(edges, step=len(steps)))
+        lowest = lowest_in_reach(edges, partial(_rank, len(steps)), portion_edges)
+        leaders, node_count = materialize_counted(lowest)
         steps.append((leaders, node_count))
         merged = rename_ends(edges, leaders, node_count).where(F.col("source") != F.col("target"))
         edges, edge_count = remaining.advance(_undirected(merged), F.count("*"))
         if not edge_count:
             return _final_leaders(steps)
+        edges = edges.coalesce(math.ceil(edge_count / portion_edges))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -46,16 +58,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(*ends).toDF("source", "target").distinct()
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the lowest among itself and its neighbours."""
-
-    def rank(node: Column | str) -> Column | str:
-        return F.xxhash64(F.lit(step), node) if step else node
-
-    neighbours = both_directions(edges).select(
-        F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("neighbour")
-    )
-    return neighbours.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("leader"))
+def _rank(step: int, node: str) -> Column:
+    return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
 
 def _final_leaders(steps: list[tuple[DataFrame, int]]) -> tuple[DataFrame, int]:

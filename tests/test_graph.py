@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from ledgerwatch.graph import tracing
-from ledgerwatch.graph.clusters import address_clusters
+from ledgerwatch.graph.clusters import address_clusters, connected_components
 from ledgerwatch.graph.communities import address_communities
 from ledgerwatch.graph.rank import address_rank
 from ledgerwatch.plans.catalog import all_queries
@@ -48,6 +48,21 @@ def test_clusters_match_merging_sets(spark, either_size):
     assert_same_rows(address_clusters(transfers(spark, links)), expected)
 
 
+def test_components_reach_across_tasks_and_their_portions(spark):
+    nodes = random.Random(1).sample(range(-5000, 5000), 600)
+    chains = [nodes[:400], nodes[400:598], nodes[598:]]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    random.Random(2).shuffle(links)
+    edges = spark.createDataFrame(links, "source bigint, target bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        members, count = connected_components(edges, portion_edges=25)
+    found = defaultdict(list)
+    for node, leader in members.collect():
+        found[leader].append(node)
+    assert count == 600 and all(leader in group for leader, group in found.items())
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, chains))
+
+
 def test_rank_matches_plain_iteration(spark):
     links = random_links(80, 40) + ODD_LINKS
     assert_same_rows(address_rank(transfers(spark, links)), page_rank(links, 20))
