@@ -15,6 +15,9 @@ LAST_ID = 2**63 - 1
 # The names under which ``identity`` tells documents apart.
 DOCUMENT = ("doc", "version")
 
+# A word is a run without ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
@@ -22,8 +25,8 @@ def ascii_lower(text: Column) -> Column:
 
 
 def word_count(text: Column | str) -> Column:
-    """The number of runs without ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    """The number of words; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
 def utf8(text: str) -> Column:

@@ -17,10 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.columns import spare_names
+from ledgerwatch.llm.columns import WORD, spare_names, word_count
 from ledgerwatch.scaling.joins import broadcast_if_small, join_null_safe
 from ledgerwatch.scaling.ranks import numbered
-from ledgerwatch.storage.scratch import materialize, materialize_with
+from ledgerwatch.scaling.skew import lookup
+from ledgerwatch.storage.scratch import materialize, materialize_counted, materialize_with
 
 # Each source's shuffled documents are laid out in 2**12 lots, so that no task sees a whole source.
 LOT_BITS = 12
@@ -60,7 +61,7 @@ def mix_sources(
     seed: int = 0,
     source_col: str = "source",
     size_col: str = "size",
-    shuffle_by: Sequence[str] = ("doc_id",),
+    shuffle_by: Sequence[str] = (),
 ) -> Mix:
     """Share ``budget`` tokens, by default as many as there are, by ``source`` and ``weight``.
 
@@ -70,11 +71,13 @@ def mix_sources(
     nothing, and repeated weights add up. A null or negative size counts as 0. Equal quotients go
     to the earlier source. Repeated rows count separately and lie side by side in the stream. An
     empty table gives an empty mix.
+
+    The stream's order is a hash of the seed and ``shuffle_by``, by default ``doc_id`` and the size.
     """
     if min(max_epochs, shards, 1 if block_tokens is None else block_tokens) < 1:
         raise ValueError("max_epochs, shards and block_tokens must be at least 1")
     size = F.greatest(F.col(size_col).cast("bigint"), F.lit(0))
-    ticket = F.xxhash64(F.lit(seed), *shuffle_by, size)
+    ticket = _ticket(seed, *(shuffle_by or ("doc_id", size)))
     place = F.shiftright(ticket, 64 - LOT_BITS)
     lots, lot_count, tokens = materialize_with(
         docs.select(F.col(source_col).alias("source"), place.alias("place"), size.alias("tokens"))
@@ -147,9 +150,60 @@ def reading_plan(
 
 def whole_copies(mix: Mix, size_col: str = "size") -> DataFrame:
     """Each document as often as the mix takes it; a part of at least half counts as a copy."""
-    (copy,) = spare_names(mix.documents, "copy")
-    copies = F.round(F.try_divide("taken", size_col)).cast("int")
-    return mix.documents.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)
+    return _repeated(mix.documents, _copies(size_col))
+
+
+def mix_texts(
+    docs: DataFrame,
+    weights: DataFrame,
+    *,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    **options: int | None,
+) -> DataFrame:
+    """The ``whole_copies`` of a mix by words, with the ``options`` of ``mix_sources``.
+
+    Only sizes are shuffled. A source's last epoch is a prefix of its stream, so one cut per source
+    tells every text, where it lies, how often it is taken.
+
+    Rows equal in source, id and text are taken equally often, as one document of their total size.
+    Ids and sources may be null. Null and empty texts have no words and go, and long ones are
+    counted to their end. All columns pass through untouched, and an empty table stays empty.
+    """
+    worded, key = docs.where(F.col(text_col).rlike(WORD)), F.xxhash64(id_col, text_col)
+    sizes = worded.select(source_col, key, word_count(text_col)).toDF("source", "key", "size")
+    sized = materialize(sizes.groupBy("source", "key").agg(F.sum("size").alias("size")))
+    mix = mix_sources(sized, weights, seed=seed, shuffle_by=["key"], **options)
+    copies = _copies("size")
+    last_of_prefix = F.max(F.struct(copies.alias("copies"), _ticket(seed, "key").alias("ticket")))
+    cuts, source_count = materialize_counted(
+        mix.documents.groupBy(F.xxhash64("source").alias("source")).agg(
+            last_of_prefix.alias("last"), F.min(copies).alias("beyond")
+        )
+    )
+
+    source, last, beyond, ticket = spare_names(docs, *cuts.columns, "ticket")
+    drawn = worded.withColumns({source: F.xxhash64(source_col), ticket: _ticket(seed, key)})
+    placed = lookup(drawn, cuts.toDF(source, last, beyond), source, [ticket], "inner", source_count)
+    in_prefix = F.col(ticket) <= F.col(last)["ticket"]
+    times = F.when(in_prefix, F.col(last)["copies"]).otherwise(F.col(beyond))
+    return _repeated(placed, times).drop(source, last, beyond, ticket)
+
+
+def _ticket(seed: int, *keys: Column | str) -> Column:
+    """What orders the documents in a source's stream."""
+    return F.xxhash64(F.lit(seed), *keys)
+
+
+def _copies(size_col: str) -> Column:
+    return F.round(F.try_divide("taken", size_col)).cast("int")
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    (copy,) = spare_names(rows, "copy")
+    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), times))).drop(copy)
 
 
 def _targets(lots: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:

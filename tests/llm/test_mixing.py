@@ -2,8 +2,15 @@ import random
 from collections import Counter
 
 import pytest
-
-from ledgerwatch.llm.mixing import mix_sources, reading_plan, repeating_weights, whole_copies
+from pyspark.sql import functions as F
+
+from ledgerwatch.llm.mixing import (
+    mix_sources,
+    mix_texts,
+    reading_plan,
+    repeating_weights,
+    whole_copies,
+)
 from tests.llm.support import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -16,10 +23,18 @@ WEIGHTS = {"hot": 1.0, "mid": 2.0, None: 1.0, "tiny": 5.0}
 BLOCK, SHARDS = 10, 7
 
 
+def weight_table(spark, weights):
+    return spark.createDataFrame(list(weights), "source string, weight double")
+
+
 def mixed(spark, rows, weights, **options):
-    table = spark.createDataFrame(list(weights), "source string, weight double")
     docs = spark.createDataFrame(rows, SIZED) if isinstance(rows, list) else rows
-    return mix_sources(docs, table, **options)
+    return mix_sources(docs, weight_table(spark, weights), **options)
+
+
+def with_texts(spark, rows):
+    text = F.repeat(F.lit("word "), F.col("size").cast("int"))
+    return spark.createDataFrame(rows, SIZED).withColumn("text", text)
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +107,24 @@ def test_other_columns_pass_through(spark):
     assert_clashing_columns_survive(whole_copies(mixed(spark, docs, WEIGHTS.items())))
 
 
+def test_one_cut_per_source_gives_the_whole_copies_of_the_mix(spark, either_size):
+    docs, options = with_texts(spark, ROWS), {"seed": 3, "block_tokens": BLOCK}
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    expected = whole_copies(mixed(spark, keyed, WEIGHTS.items(), shuffle_by=["key"], **options))
+    result = mix_texts(docs, weight_table(spark, WEIGHTS.items()), **options)
+    assert_same_rows(result, expected.select(docs.columns).collect())
+
+
+def test_odd_texts_are_mixed_without_being_shuffled(spark):
+    rows = [(None, None, 2), (None, None, 2), (1, None, 0), (2, None, None), (3, "wordless", 0)]
+    rows += [(4, "long", 100_000), (5, "unlisted", 8)]
+    weights = weight_table(spark, [(None, 1.0), ("long", 1.0), ("wordless", 1.0)])
+    result = mix_texts(with_clashing_columns(with_texts(spark, rows), "size", "taken"), weights)
+    assert "Exchange hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+    assert Counter(row.doc_id for row in result.collect()) == {None: 6, 4: 1}
+    assert_clashing_columns_survive(result)
+
+
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = spark.createDataFrame([(s,) for s in ["b", None, "B", "é", "b"]], "source string")
     expected = [("B", 5.0), ("b", 2.0), ("é", 1.0), (None, 5.0)]
