@@ -8,10 +8,9 @@ end, further columns pass through whatever they are called, and an empty table s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.columns import word_count
 from ledgerwatch.llm.decontamination import decontaminate
 from ledgerwatch.llm.importance import fit_to_quality_labels, gumbel_top_k
-from ledgerwatch.llm.mixing import mix_sources, repeating_weights, whole_copies
+from ledgerwatch.llm.mixing import mix_texts, repeating_weights
 from ledgerwatch.llm.near_duplicates import drop_near_duplicates
 from ledgerwatch.llm.queries import SHARDS, SOURCE_WEIGHTS
 from ledgerwatch.llm.sharding import assign_shards, group_by_shard
@@ -56,15 +55,10 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document whole, from none to three times, so that the sources reach their weights.
 
-    A null source is the last source, and equal claims go to the earlier one. Repeated rows count
-    separately, and ids may be null. Null and empty texts add no words, and go.
+    A null source is the last source, and equal claims go to the earlier one. Repeated rows all
+    count and are taken equally often; ids may be null. Null and empty texts add no words, and go.
     """
-    sized = _beside_rows(
-        docs, "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("key")
-    )
-    weights = repeating_weights(docs, SOURCE_WEIGHTS)
-    mix = mix_sources(sized, weights, shards=SHARDS, shuffle_by=["key"])
-    return whole_copies(mix).select("row.*")
+    return mix_texts(docs, repeating_weights(docs, SOURCE_WEIGHTS), shards=SHARDS)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
