@@ -107,9 +107,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``text`` less the runs of 3 or more lines that occur earlier."""
+    """Each document's ``text`` less every line that occurs earlier, alone or in a run."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs).withColumn("removed_lines", total_length("removed"))
+    cleaned = remove_repeated_lines(docs, min_run=1, gram_lines=1)
+    return cleaned.withColumn("removed_lines", total_length("removed"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
