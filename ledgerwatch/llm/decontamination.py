@@ -8,7 +8,7 @@ documents stream through it where they lie.
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.columns import batched, spare_names, utf8, with_fields
 from ledgerwatch.llm.spans import SPANS_TYPE, Span, as_pairs, between
 from ledgerwatch.llm.suffix_automaton import Item, Matches, SuffixAutomaton
-from ledgerwatch.storage.scratch import materialize, materialize_with
+from ledgerwatch.scaling.joins import broadcast_if_small
+from ledgerwatch.storage.scratch import materialize, materialize_result, materialize_with
 
 _WORD_CHARACTERS = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _NORMALISED = bytes(byte if byte in _WORD_CHARACTERS else ord(" ") for byte in range(256)).lower()
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _MATCHES = f"spans {SPANS_TYPE}, items array<string>, longest bigint"
+_OUTCOME = f"struct<matches: array<struct<{_MATCHES}>>, cleaned: binary>"
 _FINDINGS = {
     "n_words": "bigint",
     "n_hit": "bigint",
@@ -85,32 +87,38 @@ def decontaminate(
 
     An automaton holds about ``words_per_automaton`` words, at 500 bytes each. A larger benchmark is
     split into several, each of which takes a pass over the documents; only then is there a shuffle.
+    Texts that were cut pass through all of them again, so splitting never changes the result.
     """
     parts = _benchmark_parts(benchmark, words_per_automaton)
-    digest, elsewhere = spare_names(docs, "digest", "elsewhere")
+    digest, stored = spare_names(docs, "digest", "stored")
     if len(parts) > 1:
-        found = _matches_by_digest(docs, text_col, (_automaton(part, limits) for part in parts[1:]))
-        same_text = F.md5(utf8(text_col)) == F.col(digest)
-        docs = docs.join(found.toDF(digest, elsewhere), same_text, "left")
+        texts = docs.select(utf8(text_col).alias("text"))
+        found = materialize_result(lambda: _outcomes_by_digest(texts, parts, limits))
+        docs = docs.join(found.toDF(digest, stored), F.md5(utf8(text_col)) == F.col(digest), "left")
+        automaton = None
     else:
-        docs = docs.withColumn(elsewhere, F.lit(None).cast(f"array<struct<{_MATCHES}>>"))
-    automaton = _automaton(parts[0], limits)
+        docs = docs.withColumn(stored, F.lit(None).cast(_OUTCOME))
+        automaton = _automaton(parts[0], limits)
 
-    def examine(text: bytes, other_parts: list[dict] | None) -> tuple:
+    def examine(text: bytes, matches: list[dict] | None, cleaned: bytes | None) -> tuple:
         words = normalised_words(text)
-        spans, items, longest = _combined([automaton.scan(words), *map(_parsed, other_parts or ())])
+        if automaton is None:
+            spans, items, longest = _combined([*map(_parsed, matches or ())])
+        else:
+            spans, items, longest = _combined([automaton.scan(words)])
+            cleaned = _without_leaks(text, spans, automaton)
         n_hit = sum(end - start for start, end in spans)
         usable = n_hit <= limits.document_coverage * len(words)
-        cleaned = _without_leaks(text, spans, automaton) if spans else None
-        return len(words), n_hit, sorted(items), longest, spans, usable, cleaned
+        clean_text = cleaned.decode(errors="replace") if spans else None
+        return len(words), n_hit, sorted(items), longest, spans, usable, clean_text
 
     returns = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
     (original,) = spare_names(docs, "original")
-    findings = batched(examine, returns)(utf8(text_col), elsewhere)
+    findings = batched(examine, returns)(utf8(text_col), f"{stored}.matches", f"{stored}.cleaned")
     return (
         with_fields(docs.withColumn(original, F.col(text_col)), findings, *_FINDINGS)
         .withColumn("clean_text", F.coalesce("clean_text", original))
-        .drop(digest, elsewhere, original)
+        .drop(digest, stored, original)
     )
 
 
@@ -133,22 +141,51 @@ def _automaton(part: DataFrame, limits: Limits) -> SuffixAutomaton:
     )
 
 
-def _matches_by_digest(
-    docs: DataFrame, text_col: str, automata: Iterator[SuffixAutomaton]
-) -> DataFrame:
-    """For each distinct text, its longest match and the leaks that each automaton finds."""
+def _outcomes_by_digest(texts: DataFrame, parts: list[DataFrame], limits: Limits) -> DataFrame:
+    """For each distinct text, its ``matches`` and, if it has leaks, its ``cleaned`` bytes.
+
+    The two sides of a cut can make up a leak of any part, so cut texts are scanned until none has.
+    """
+
+    def cut_once(text: bytes, spans: list[dict]) -> bytes:
+        return _cut_words(text, _merged(as_pairs(spans)))
+
+    found = latest = materialize(_matches_by_digest(texts, parts, limits))
+    texts = texts.select(F.md5("text").alias("origin"), "text")
+    shortened = texts.limit(0)
+    while True:
+        spans = latest.select("digest", F.flatten("matches.spans").alias("spans"))
+        leaks, count = materialize_with(spans.where(F.size("spans") > 0), F.sum(F.size("spans")))
+        if not count:
+            break
+        leaking = texts.join(broadcast_if_small(leaks, count), F.md5("text") == F.col("digest"))
+        rest = batched(cut_once, "binary")("text", "spans").alias("text")
+        texts = materialize(leaking.select("origin", rest).distinct())
+        shortened = shortened.union(texts)
+        latest = _matches_by_digest(texts, parts, limits)
+    # Every cut shortens a text, so its shortest form is its last.
+    last = F.min_by("text", F.length("text")).alias("cleaned")
+    cleaned = shortened.groupBy(F.col("origin").alias("digest")).agg(last)
+    return found.join(cleaned, "digest", "left").select(
+        "digest", F.struct("matches", "cleaned").alias("outcome")
+    )
+
+
+def _matches_by_digest(texts: DataFrame, parts: list[DataFrame], limits: Limits) -> DataFrame:
+    """For each distinct text, its longest match and the leaks that each part's automaton finds."""
+
+    def one_pass(part: DataFrame) -> DataFrame:
+        automaton = _automaton(part, limits)
 
-    def one_pass(automaton: SuffixAutomaton) -> DataFrame:
         def scan(text: bytes) -> tuple:
             spans, items, longest = _combined([automaton.scan(normalised_words(text))])
             return spans, sorted(items), longest
 
-        text = utf8(text_col)
-        found = docs.select(F.md5(text), batched(scan, _MATCHES)(text)).toDF("digest", "matches")
-        return materialize(found.where(F.col("matches.longest") > 0))
+        found = texts.select(F.md5("text"), batched(scan, _MATCHES)("text"))
+        return materialize(found.toDF("digest", "matches").where(F.col("matches.longest") > 0))
 
-    passes = reduce(lambda earlier, later: earlier.union(later), map(one_pass, automata))
-    return passes.groupBy("digest").agg(F.collect_set("matches"))
+    passes = reduce(lambda earlier, later: earlier.union(later), map(one_pass, parts))
+    return passes.groupBy("digest").agg(F.collect_set("matches").alias("matches"))
 
 
 def _parsed(stored: dict) -> Matches:
@@ -159,7 +196,7 @@ def _combined(parts: list[Matches]) -> Matches:
     return Matches(
         _merged(span for part in parts for span in part.spans),
         set().union(*(part.items for part in parts)),
-        max(part.longest for part in parts),
+        max((part.longest for part in parts), default=0),
     )
 
 
@@ -173,12 +210,16 @@ def _merged(spans: Iterable[Span]) -> list[Span]:
     return merged
 
 
-def _without_leaks(text: bytes, spans: list[Span], automaton: SuffixAutomaton) -> str:
+def _without_leaks(text: bytes, spans: list[Span], automaton: SuffixAutomaton) -> bytes:
     """Cut out spans of words, and then any leak that the words on both sides of a cut make up."""
     while spans:
-        starts = [word.start() for word in re.finditer(rb"[^ ]+", text.translate(_NORMALISED))]
-        starts.append(len(text))
-        cuts = [(starts[first], starts[last]) for first, last in spans]
-        text = b"".join(text[start:end] for start, end in between(cuts, len(text)))
+        text = _cut_words(text, spans)
         spans = _merged(automaton.scan(normalised_words(text)).spans)
-    return text.decode(errors="replace")
+    return text
+
+
+def _cut_words(text: bytes, spans: list[Span]) -> bytes:
+    starts = [word.start() for word in re.finditer(rb"[^ ]+", text.translate(_NORMALISED))]
+    starts.append(len(text))
+    cuts = [(starts[first], starts[last]) for first, last in spans]
+    return b"".join(text[start:end] for start, end in between(cuts, len(text)))

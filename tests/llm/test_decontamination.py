@@ -82,7 +82,19 @@ def test_a_benchmark_split_over_several_automata_finds_the_same(spark):
     docs += [docs[0], (None, None)]
     whole, split = (checked(spark, docs, items, words_per_automaton=size) for size in (1000, 40))
     assert "Join" in plan_text(split)
-    assert_same_rows(split.drop("clean_text"), whole.drop("clean_text").collect())
+    assert_same_rows(split, whole.collect())
+
+
+def test_a_cut_leaves_no_new_leak_of_any_part_of_a_split_benchmark(spark, either_size):
+    items = [(number, prose(10, number)) for number in range(4)]
+
+    def interrupted(number, by):
+        item = items[number % 4][1].split()
+        return " ".join([*item[:5], by, *item[5:]])
+
+    docs = [(n, f"x {interrupted(n + 2, interrupted(n + 1, item))} y") for n, item in items]
+    result = checked(spark, docs, items, words_per_automaton=15)
+    assert_same_rows(result.select("n_hit", "clean_text"), [(10, "x y")] * 4)
 
 
 def test_odd_rows(spark):
