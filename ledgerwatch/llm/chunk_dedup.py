@@ -5,7 +5,8 @@ but nearby content, so a passage falls into the same chunks wherever insertions
 Chunks are compared by digest, and all but the first occurrence of each are removed.
 
 Chunks must be small to fit inside short passages, but in a large corpus most short phrases recur by
-chance. So a chunk is digested together with as many of the following ones as make ``min_chars``.
+chance. So a chunk is digested together with as many of the following ones as make ``min_chars`` or
+``min_words``, whichever comes first.
 """
 
 import re
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerwatch.llm.columns import DOCUMENT, characters, identity
-from ledgerwatch.llm.hashing import random_table, window_minima
+from ledgerwatch.llm.hashing import random_table
 from ledgerwatch.llm.spans import Span, between, remove_spans
 
 # Each character shifts the hash by a bit, so the hash forgets it after so many more.
@@ -29,6 +30,8 @@ GEAR_BITS = 16
 LONGEST_WORD = 32
 
 _GEAR = random_table(256, seed=2).astype(np.uint16)
+# The last entry stands for all higher code points, none of which is white space.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _REST_OF_WORD = re.compile(rf"\S{{0,{LONGEST_WORD}}}\s")
 _CHUNKS = "doc bigint, version bigint, start int, size int, digest bigint, seen boolean"
 
@@ -38,15 +41,20 @@ class Chunker:
     """Cuts where the top ``mask_bits`` of the hash are 0, and at least every ``max_chunk`` places.
 
     Forced cuts fall on the lowest hash of each ``max_chunk`` consecutive places rather than at a
-    fixed distance, so that they too resist shifts. No repeat under ``min_chars`` counts.
+    fixed distance, so that they too resist shifts. Among short words such a window ends sooner,
+    once ``max_chunk_words`` have begun in it. A repeat counts only if it has ``min_chars``, or if
+    ``min_words`` begin in it.
     """
 
     mask_bits: int = 6
     max_chunk: int = 64
     min_chars: int = 128
+    max_chunk_words: int = 10
+    min_words: int = 24
 
     def __post_init__(self) -> None:
-        if not 0 < self.mask_bits < GEAR_BITS or min(self.max_chunk, self.min_chars) < 1:
+        sizes = self.max_chunk, self.min_chars, self.max_chunk_words, self.min_words
+        if not 0 < self.mask_bits < GEAR_BITS or min(sizes) < 1:
             raise ValueError(f"Need positive sizes, and a mask of under {GEAR_BITS} bits")
 
     @property
@@ -54,20 +62,28 @@ class Chunker:
         """A repeated passage of this length is always found."""
         return GEAR_BITS + self.min_chars + 2 * self.max_chunk
 
+    @property
+    def certain_words(self) -> int:
+        """A repeated passage of so many words is always found, however short they are."""
+        return GEAR_BITS // 2 + self.min_words + 2 * self.max_chunk_words - 1
+
     def cuts(self, code_points: np.ndarray) -> np.ndarray:
         """The bounds of the chunks, from 0 to the length of the text."""
         rolled = gear_hashes(code_points)
-        passes_mask = rolled >> (GEAR_BITS - self.mask_bits) == 0
-        is_last = passes_mask | window_minima(rolled, self.max_chunk)
+        is_last = rolled >> (GEAR_BITS - self.mask_bits) == 0
+        ends = _reach(code_points, np.arange(len(rolled)), self.max_chunk, self.max_chunk_words)
+        is_last[_lowest_places(rolled, ends[ends <= len(rolled)])] = True
         is_last[-1:] = True
         return np.concatenate([[0], np.flatnonzero(is_last) + 1])
 
     def digests(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and digest of each chunk with the followers that make it long enough."""
         data = memoryview(text.encode("utf-32-le"))
-        cuts = self.cuts(np.frombuffer(data, "<u4"))
-        starts = cuts[cuts + self.min_chars <= len(text)]
-        ends = cuts[np.searchsorted(cuts, starts + self.min_chars)]
+        code_points = np.frombuffer(data, "<u4")
+        cuts = self.cuts(code_points)
+        enough = _reach(code_points, cuts, self.min_chars, self.min_words)
+        fits = enough <= len(text)
+        starts, ends = cuts[fits], cuts[np.searchsorted(cuts, enough[fits])]
         if len(ends) and ends[-1] < len(text):
             # The last chunks have too few followers, and join those before them instead.
             starts, ends = np.append(starts, starts[-1]), np.append(ends, len(text))
@@ -113,6 +129,31 @@ def remove_repeated_passages(
     return remove_spans(docs, repeats, _cut_between_words, id_col, text_col)
 
 
+def _reach(code_points: np.ndarray, starts: np.ndarray, chars: int, words: int) -> np.ndarray:
+    """Where ``chars`` have passed since each start or ``words`` have begun, whichever comes first.
+
+    If the text ends before either, the place lies beyond its end.
+    """
+    is_space = _IS_SPACE.take(code_points, mode="clip")
+    begins_word = ~is_space
+    begins_word[1:] &= is_space[:-1]
+    after_initials = np.append(np.flatnonzero(begins_word) + 1, len(code_points) + 1)
+    begun = np.concatenate([[0], np.cumsum(begins_word)])[starts]
+    return np.minimum(starts + chars, after_initials.take(begun + words - 1, mode="clip"))
+
+
+def _lowest_places(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first place of the lowest value in each window, from ``n`` to before ``ends[n]``."""
+    lowest = np.empty(len(ends), np.int64)
+    widths = ends - np.arange(len(ends))
+    minima, covered = values.astype(np.int64) << 32 | np.arange(len(values)), 1
+    while covered <= widths.max(initial=0):
+        starts = np.flatnonzero((covered <= widths) & (widths < 2 * covered))
+        lowest[starts] = np.minimum(minima[starts], minima[ends[starts] - covered])
+        minima, covered = np.minimum(minima[:-covered], minima[covered:]), 2 * covered
+    return lowest & 0xFFFFFFFF
+
+
 def _chunk_batches(batches: Iterator[pa.RecordBatch], chunker: Chunker) -> Iterator[pa.RecordBatch]:
     """The chunks of each batch's documents.
 

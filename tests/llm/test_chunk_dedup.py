@@ -1,6 +1,8 @@
 import random
+import string
 
 import numpy as np
+import pytest
 
 from ledgerwatch.llm import chunk_dedup
 from ledgerwatch.llm.chunk_dedup import Chunker, gear_hashes, remove_repeated_passages
@@ -15,6 +17,16 @@ def code_points(text):
     return np.array([*map(ord, text)], np.uint32)
 
 
+def short_words(draw, count, longest):
+    lengths = [draw.randint(1, longest) for _ in range(count)]
+    return " ".join("".join(draw.choices(string.ascii_letters, k=length)) for length in lengths)
+
+
+def surrounded(draw, passage):
+    head, tail = (short_words(draw, draw.randint(1, 20), 6) for _ in range(2))
+    return f"{head} {passage} {tail}"
+
+
 def test_the_hash_rolls_as_the_gear_recurrence_says():
     rolled, expected = 0, []
     for character in PASSAGE:
@@ -53,6 +65,25 @@ def test_passages_go_from_later_documents_and_nothing_else_does(spark, either_si
         assert set(text.split()) <= set(before.split())
 
 
+@pytest.mark.parametrize("longest", [1, 2, 4, 6, 9])
+def test_any_two_copies_of_51_words_share_a_digest(longest):
+    draw = random.Random(longest)
+    for _ in range(300):
+        passage = short_words(draw, 51, longest)
+        first, second = (set(Chunker().digests(surrounded(draw, passage))[2]) for _ in range(2))
+        assert first & second
+    assert Chunker().certain_words <= 51
+
+
+def test_passages_of_short_words_go_but_short_phrases_stay(spark):
+    draw = random.Random(1)
+    shared = [short_words(draw, count, 1 + n % 4) for count in (51, 20) for n in range(12)]
+    rows = [(n, surrounded(draw, passage)) for n, passage in enumerate(shared * 2)]
+    for doc_id, _, removed in remove_repeated_passages(texts(spark, rows)).collect():
+        assert bool(removed) == (24 <= doc_id < 36)
+        assert all(rows[doc_id][1][start:end] in rows[doc_id - 24][1] for start, end in removed)
+
+
 def test_odd_rows(spark):
     unspaced = "".join(chr(0x4E00 + number * number % 9973) for number in range(400))
     kept = [(1, PASSAGE), (1, PASSAGE), (2, None), (3, ""), (4, "a b"), (5, "a b"), (6, unspaced)]
