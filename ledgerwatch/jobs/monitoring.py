@@ -61,8 +61,9 @@ def report_anomalies(warehouse: Warehouse, as_of: datetime) -> str | None:
     """Write the last month's anomalies as JSON and return the path, or ``None`` without any."""
     recent = warehouse.transactions.read_recent(as_of, anomalies.LOOKBACK_DAYS)
     with cached(anomalies.checked_rows(recent, as_of)) as checked:
-        rows = anomalies.all_anomalies(checked, as_of)
-        return export_json(rows, warehouse.output_folder("anomalies"), f"anomalies_{stamp(as_of)}")
+        folder, count = warehouse.output_folder("anomalies"), checked.count()
+        with anomalies.anomalies_from_one_shuffle(checked, count, as_of) as rows:
+            return export_json(rows, folder, f"anomalies_{stamp(as_of)}", count)
 
 
 def log_failures(warehouse: Warehouse, runs: DataFrame, as_of: datetime) -> None:

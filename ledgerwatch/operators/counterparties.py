@@ -46,12 +46,24 @@ def opening_transfers(transfers: DataFrame) -> DataFrame:
 
 
 def new_counterparties(
-    transactions: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, all_history: bool = False
+    transactions: DataFrame,
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
+    all_history: bool = False,
+    by_wallet: bool = False,
 ) -> DataFrame:
-    """First transfers to a recipient within the period, or with ``all_history`` first ever."""
+    """First transfers to a recipient within the period, or with ``all_history`` first ever.
+
+    Set ``by_wallet`` for rows that are partitioned by wallet already; they then stay in place.
+    """
     in_period = within("timestamp_utc", as_of, days)
     remembered = F.col("timestamp_utc") <= at(as_of) if all_history else in_period
     firsts = first_transfers(as_transfers(transactions.where(remembered)))
+    if by_wallet:
+        first = F.min(F.struct("timestamp_utc", "transaction_id"))
+        marked = firsts.withColumn("opening", first.over(Window.partitionBy("wallet")))
+        opens = F.col("transaction_id").eqNullSafe(F.col("opening.transaction_id"))
+        return marked.where(~opens & in_period).drop("opening")
     # Matching on the id as well keeps the recipients of a busy wallet spread over tasks. A
     # null-safe join adds no filter to either side, so both share one scan and one shuffle.
     same_row = ["wallet", "transaction_id"]

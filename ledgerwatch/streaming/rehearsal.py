@@ -12,6 +12,7 @@ from ledgerwatch.jobs.archive import read_archive
 from ledgerwatch.jobs.cycle import summarize_cycle
 from ledgerwatch.operators.pulls import with_pull_identity
 from ledgerwatch.sources.dataset import stream_pulls
+from ledgerwatch.storage.scratch import PARQUET_CODEC
 from ledgerwatch.storage.warehouse import Warehouse
 from ledgerwatch.streaming.service import Watchlist, run_service_cycle
 
@@ -28,7 +29,7 @@ def rehearse(
     arrival = F.coalesce(*in_time, at(cycle_times[-1]))
     for time in cycle_times:
         arrived = with_pull_identity(pulls).where(arrival == at(time)).select(pulls.columns)
-        arrived.write.mode("append").parquet(f"{inbox}/raw_pulls.parquet")
+        arrived.write.parquet(f"{inbox}/raw_pulls.parquet", "append", compression=PARQUET_CODEC)
         result = run_service_cycle(warehouse, stream_pulls(warehouse.spark, inbox), watchlist, time)
         figures = summarize_cycle(warehouse, result)
         reports.append(

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -131,6 +132,22 @@ def results_ahead(request, spark: SparkSession, folder: str) -> Iterator[dict[st
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """How many ``rows`` and ``bytes`` a block has shuffled, once it has ended."""
+    context = spark.sparkContext
+    scheduler, totals = context._jsc.sc().dagScheduler(), Counter()
+    first_job = scheduler.numTotalJobs()
+    yield totals
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, range(first_job, scheduler.numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session, Spark soon forgets the stages that it has skipped.
+    for number in filter(context.statusTracker().getStageInfo, stages):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def plan_text(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
