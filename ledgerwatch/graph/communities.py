@@ -7,12 +7,12 @@ a link to a group counts only as far as it exceeds what the group's sheer size w
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.graph.network import both_directions, build_network, rename_ends
-from ledgerwatch.scaling.skew import lookup, repeated_lookup
-from ledgerwatch.storage.scratch import LoopState, materialize, materialize_counted
+from ledgerwatch.scaling.skew import KeySkew, lookup, repeated_lookup
+from ledgerwatch.storage.scratch import LoopState, materialize, materialize_with
 
 # Nodes that move at the same time can undo each other's gains, so a level gets so many tries.
 PATIENCE = 4
@@ -61,9 +61,14 @@ def _move_nodes(
 
     Returns the best ``node`` to ``community`` assignment seen, its size and its gain in modularity.
     """
-    strengths, size = materialize_counted(
-        edges.groupBy("source").agg(F.sum("weight").alias("strength"))
+    by_node = edges.groupBy("source")
+    degrees, size, most_ties = materialize_with(
+        by_node.agg(F.sum("weight").alias("strength"), F.count("*").alias("ties")),
+        F.count("*"),
+        F.max("ties"),
     )
+    hubs = KeySkew.measure(degrees, "source", row_count=most_ties, counts="ties")
+    strengths = degrees.drop("ties")
     members = strengths.select(
         "strength", *(F.col("source").alias(name) for name in ("node", "community", "best"))
     )
@@ -74,15 +79,19 @@ def _move_nodes(
         .unionByName(strengths.withColumns({"target": F.col("source"), "weight": F.lit(0)}))
         .withColumnRenamed("target", "node")
     )
-    state, record = LoopState(), [0.0]
+    state, record, groups = LoopState(), [0.0], size
     with repeated_lookup(ties, "node", ["source"], size) as join_ties:
         for sweep in count():
             totals = members.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-            placed = lookup(members.drop("strength"), totals, "community", ["node"], "inner", size)
-            weighed, held, within_reach = state.advance(
-                _weigh_moves(join_ties(placed), all_weight),
+            placed = lookup(
+                members.drop("strength"), totals, "community", ["node"], side_rows=groups
+            )
+            weighed, held, within_reach, groups = state.advance(
+                _weigh_moves(join_ties(placed), hubs, all_weight),
                 _exact_sum("held"),
                 _exact_sum("offer.gain"),
+                # This estimate only decides whether the next sweep's totals are broadcast.
+                F.approx_count_distinct(_next_community(level, sweep)),
             )
             # Summed over all nodes, the gain of staying is the modularity won on this level.
             gain, promise = float(held) / all_weight, 2 * float(within_reach - held) / all_weight
@@ -97,25 +106,42 @@ def _move_nodes(
             )
 
 
-def _weigh_moves(ties: DataFrame, all_weight: int) -> DataFrame:
-    """Each node's gain ``held`` in its own ``community``, and the best ``offer`` of any."""
-    is_own, stays = F.col("source") == F.col("node"), F.col("stays")
+def _weigh_moves(ties: DataFrame, hubs: KeySkew, all_weight: int) -> DataFrame:
+    """Each node's gain ``held`` in its own ``community``, and the best ``offer`` of any.
+
+    An ordinary node's ties are shuffled once, and only the one to itself carries its own figures.
+    Those of a hub are too many for one task, and are summed by community first.
+    """
+    is_own = F.col("source") == F.col("node")
+    ties = ties.withColumn("best", F.when(is_own, F.col("best")))
+    ordinary = ties.where(~hubs.is_busy).withColumn("strength", F.when(is_own, F.col("strength")))
+    strength = F.max("strength").over(Window.partitionBy("source"))
+    options = _by_community(ordinary.repartition("source")).withColumn("strength", strength)
+    weighed = _best_offers(options, all_weight)
+    if not hubs.salts:
+        return weighed
+    return weighed.unionByName(_best_offers(_by_community(ties.where(hubs.is_busy)), all_weight))
+
+
+def _by_community(ties: DataFrame) -> DataFrame:
+    """Each node's ties summed by community. Only its tie to itself has a ``best``."""
+    return ties.groupBy("source", "community", "community_strength").agg(
+        F.sum("weight").alias("weight"),
+        F.max("strength").alias("strength"),
+        F.max("best").isNotNull().alias("stays"),
+        F.max("best").alias("best"),
+    )
+
+
+def _best_offers(options: DataFrame, all_weight: int) -> DataFrame:
+    stays = F.col("stays")
     others = F.col("community_strength") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / all_weight)
-    return (
-        ties.groupBy("source", "strength", "community", "community_strength")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.bool_or(is_own).alias("stays"),
-            F.max(F.when(is_own, F.col("best"))).alias("best"),
-        )
-        .groupBy(F.col("source").alias("node"), "strength")
-        .agg(
-            F.max(F.when(stays, F.col("community"))).alias("community"),
-            F.max(F.when(stays, gain)).alias("held"),
-            F.max(F.struct(gain.alias("gain"), stays, "community")).alias("offer"),
-            F.max("best").alias("best"),
-        )
+    return options.groupBy(F.col("source").alias("node"), "strength").agg(
+        F.max(F.when(stays, F.col("community"))).alias("community"),
+        F.max(F.when(stays, gain)).alias("held"),
+        F.max(F.struct(gain.alias("gain"), stays, "community")).alias("offer"),
+        F.max("best").alias("best"),
     )
 
 

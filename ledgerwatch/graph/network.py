@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.scaling.joins import sift
 from ledgerwatch.scaling.ranks import numbered
 from ledgerwatch.scaling.skew import lookup
 from ledgerwatch.storage.scratch import materialize, materialize_counted
@@ -24,16 +25,25 @@ def build_network(transactions: DataFrame) -> Network:
     Numbers take a fifth of the space of addresses, which pays off in every step of a loop. They
     follow the order of the addresses, and so are the same on any cluster.
     """
-    links = materialize(
-        transactions.where(F.col("from_address") != F.col("to_address"))
-        .groupBy(F.col("from_address").alias("source"), F.col("to_address").alias("target"))
-        .agg(F.count_distinct("tx_id").alias("weight"))
-    )
+    pairs = _distinct_transfers(transactions).groupBy("source", "target")
+    links = materialize(pairs.agg(F.count("tx_id").alias("weight")))
     addresses = links.select(F.explode(F.array("source", "target")).alias("address")).distinct()
     nodes, count = materialize_counted(numbered(addresses, ["address"], "node"))
     return Network(nodes, count, materialize(rename_ends(links, nodes, count)))
 
 
+def _distinct_transfers(transactions: DataFrame) -> DataFrame:
+    """Each transfer between two addresses once. Hashes tell which rows need comparing in full."""
+    transfers = (
+        transactions.where(F.col("from_address") != F.col("to_address"))
+        .select(F.col("from_address").alias("source"), F.col("to_address").alias("target"), "tx_id")
+        .withColumn("hash", F.xxhash64("source", "target", "tx_id"))
+    )
+    repeated = transfers.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    doubtful, single = sift(transfers, *materialize_counted(repeated))
+    return single.drop("hash").unionByName(doubtful.drop("hash").distinct())
+
+
 def rename_ends(edges: DataFrame, names: DataFrame, name_count: int) -> DataFrame:
     """Replace both ends of each edge, given ``names`` with the old name and then the new one."""
     for end, other_end in (("source", "target"), ("target", "source")):
